@@ -2,16 +2,18 @@
 
 A dimension is broadcast only after its row count has been measured and found
 under a bound; beyond the bound the join is left to a shuffle join, where AQE
-can still split skewed partitions (a hot CVE or host).
+can still split skewed partitions (a hot CVE or host).  Fact rows whose key is
+missing cannot match, so they bypass the join instead of piling into the one
+shuffle partition that null keys hash to.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Upper bound on rows of a dimension shipped to every executor.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_ROWS = 1_000_000
 BROADCAST_ROWS_CONF = "spark.fleetscope.broadcast.maxRows"
 
 
@@ -20,11 +22,37 @@ def broadcast_bound(df: DataFrame) -> int:
     return int(conf) if conf else DEFAULT_BROADCAST_ROWS
 
 
+def fits_broadcast(dim: DataFrame, max_rows: int | None = None) -> bool:
+    """True when ``dim`` has at most ``max_rows`` rows (reads at most bound + 1 rows)."""
+    bound = broadcast_bound(dim) if max_rows is None else max_rows
+    return dim.limit(bound + 1).count() <= bound
+
+
 def checked_broadcast(dim: DataFrame, max_rows: int | None = None) -> DataFrame:
     """``broadcast(dim)`` when it has at most ``max_rows`` rows, else ``dim`` unchanged.
 
     The count reads only the dimension (a small job); the fact side is untouched.
     """
-    bound = broadcast_bound(dim) if max_rows is None else max_rows
-    n = dim.limit(bound + 1).count()
-    return F.broadcast(dim) if n <= bound else dim
+    return F.broadcast(dim) if fits_broadcast(dim, max_rows) else dim
+
+
+def lookup_join(fact: DataFrame, fact_key: Column, dim: DataFrame, dim_key: str,
+                max_rows: int | None = None) -> DataFrame:
+    """Left join ``fact`` to ``dim`` on ``fact_key == dim[dim_key]``, keeping every fact row.
+
+    ``dim`` must be unique on ``dim_key``, so the row count never changes.  A
+    small dimension is broadcast.  Otherwise rows with a null key skip the
+    shuffle and are unioned back with null dimension columns, so a large share
+    of keyless rows cannot skew one reducer.
+    """
+    keyed = fact.withColumn("_lookup_key", fact_key)
+    if fits_broadcast(dim, max_rows):
+        joined = keyed.join(F.broadcast(dim), keyed["_lookup_key"] == dim[dim_key], "left")
+        return joined.drop("_lookup_key")
+    with_key = keyed.where(F.col("_lookup_key").isNotNull())
+    without_key = keyed.where(F.col("_lookup_key").isNull())
+    joined = with_key.join(dim, with_key["_lookup_key"] == dim[dim_key], "left")
+    filler = without_key.select(
+        *[F.col(c) for c in keyed.columns],
+        *[F.lit(None).cast(t).alias(c) for c, t in dim.dtypes])
+    return joined.unionByName(filler).drop("_lookup_key")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetscope.functions.keys import host_key, is_open
-from fleetscope.operators.joins import checked_broadcast
+from fleetscope.operators.joins import checked_broadcast, lookup_join
 from fleetscope.sources.notices import read_notice_xref
 
 NOTICE_FIELDS = ("iavm_number", "iavm_severity", "iavm_title")
@@ -48,10 +48,17 @@ def vulnerability_lookup_key() -> Column:
 
 def decorate_vulnerability_notices(vulnerabilities: DataFrame, index: DataFrame,
                                    key_col: str = "lookup_key") -> DataFrame:
-    """Add ``iavm_notices`` (null on a miss) and the ``lookup_key`` used; rows are kept as they are."""
-    idx = checked_broadcast(index.select(F.col("cve_id").alias("_k"), F.col("notices").alias("_n")))
-    keyed = vulnerabilities.withColumn(key_col, vulnerability_lookup_key())
-    joined = keyed.join(idx, keyed[key_col] == idx["_k"], "left")
+    """Add ``iavm_notices`` (null on a miss) and the ``lookup_key`` used; rows are kept as they are.
+
+    The key is ``vulnerability_id``, or ``cve.id`` only when the ID is missing.
+    The index is unique per CVE, so the row count never changes; a hot CVE
+    costs nothing extra because the index is broadcast (after a size check).
+    """
+    vid = F.col("vulnerability_id")
+    key = F.when(vid.isNull() | (vid == ""), F.col("cve.id")).otherwise(vid)
+    idx = index.select(F.col("cve_id").alias("_k"), F.col("notices").alias("_n"))
+    keyed = vulnerabilities.withColumn(key_col, key)
+    joined = lookup_join(keyed, F.nullif(F.col(key_col), F.lit("")), idx, "_k")
     return joined.withColumn("iavm_notices", F.col("_n")).drop("_k", "_n")
 
 
@@ -70,8 +77,11 @@ def list_lookup(df: DataFrame, list_col: Column, index: DataFrame, out_col: str)
     per_list = hits.groupBy("_list").agg(
         F.flatten(F.transform(F.sort_array(F.collect_list(F.struct("_pos", "_vals"))),
                               lambda x: x["_vals"])).alias(out_col))
-    per_list = checked_broadcast(per_list)
-    return with_list.drop(out_col).join(per_list, "_list", "left").drop("_list")
+    # Rows with no list (most assessments) bypass the join instead of sharing one key.
+    key = F.when(F.size("_list") > 0, F.col("_list"))
+    per_list = per_list.withColumnRenamed("_list", "_list_key")
+    joined = lookup_join(with_list.drop(out_col), key, per_list, "_list_key")
+    return joined.drop("_list", "_list_key")
 
 
 def decorate_assessment_notices(assessments: DataFrame, index: DataFrame) -> DataFrame:

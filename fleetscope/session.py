@@ -66,3 +66,34 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     path = storage.join(output_root(spark), f"{job}-{uuid.uuid4().hex[:12]}")
     storage.makedirs(path)
     return path
+
+
+_SHIPPED_CONF = "spark.fleetscope.pyfiles.shipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in executor-side Python workers.
+
+    Jobs that run Python on the executors (``mapInArrow`` writers, user record
+    steps) pickle functions of this package by reference.  The package is
+    zipped once per session into the shared output folder and added with
+    ``addPyFile``, as ``--py-files`` would do at submit time.
+    """
+    if spark.conf.get(_SHIPPED_CONF, "false") == "true":
+        return
+    import io
+    import os
+    import zipfile
+
+    root = os.path.dirname(os.path.abspath(__file__))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+    target = storage.join(output_root(spark), "_pyfiles", f"fleetscope-{uuid.uuid4().hex[:8]}.zip")
+    storage.write_bytes(target, buf.getvalue())
+    spark.sparkContext.addPyFile(target)
+    spark.conf.set(_SHIPPED_CONF, "true")

@@ -133,3 +133,8 @@ def concat(parts: Iterable[str], target: str) -> None:
                     if not chunk:
                         break
                     out.write(chunk)
+
+
+def size(path: str) -> int:
+    fs, p = _split(path)
+    return fs.get_file_info(p).size or 0
