@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetscope import session, storage
 from fleetscope.operators import notices as N
+from fleetscope.plans.lookups import XREF_SQL
 from fleetscope.operators import transforms as T
 from fleetscope.plans.inventory import DEFAULT_RUN_TIME, Inventory, enrich, scoped_datasets
 from fleetscope.plans.inventory import export_inventory as run_export
@@ -40,6 +41,32 @@ def _hits(datasets: dict[str, DataFrame], feed: DataFrame) -> DataFrame:
     return N.host_notice_summary(datasets["vulnerabilities"], datasets["assessments"], feed, open_only=False)
 
 
+# Reference SQL (DuckDB) for the counts the exports must report.
+OPEN_SQL = "lower(status) IN ('open', 'reopen')"
+HOST_MAP_COUNT_SQL = "SELECT count(DISTINCT id) FROM hosts WHERE id <> '' AND aid <> ''"
+EXPORT_COUNTS_SQL = f"""
+SELECT 'applications' AS dataset, count(*) AS records FROM applications
+UNION ALL SELECT 'vulnerabilities', count(*) FROM vulnerabilities WHERE {OPEN_SQL}
+UNION ALL SELECT 'assessments', count(*) FROM assessments
+UNION ALL SELECT 'host_map', ({HOST_MAP_COUNT_SQL})
+"""
+RAW_COUNTS_SQL = """
+SELECT 'applications' AS dataset, count(*) AS records FROM applications
+UNION ALL SELECT 'vulnerabilities', count(*) FROM vulnerabilities
+UNION ALL SELECT 'assessments', count(*) FROM assessments
+"""
+BY_HOST_ROWS_SQL = f"""
+WITH m AS (SELECT id AS hid, arg_max_null(aid, _seq) AS maid FROM hosts
+           WHERE id IS NOT NULL AND id <> '' AND aid IS NOT NULL AND aid <> '' GROUP BY id),
+rows AS (
+  SELECT 'applications' AS dataset, CASE WHEN m.hid IS NOT NULL THEN m.maid ELSE a.aid END AS aid
+  FROM applications a LEFT JOIN m ON a.host.id = m.hid
+  UNION ALL SELECT 'vulnerabilities', aid FROM vulnerabilities WHERE {OPEN_SQL}
+  UNION ALL SELECT 'assessments', aid FROM assessments)
+SELECT CASE WHEN aid IS NULL OR aid = '' THEN '_no_aid' ELSE substr(aid, 1, 32) END AS host_key, dataset FROM rows
+"""
+
+
 # --- Whole exports ------------------------------------------------------------------------
 
 def export_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +76,9 @@ def export_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_export(datasets, storage.join(out, "export"), "jsonl", RUN_TIME)
 
 
+EXPORT_INVENTORY_SQL = EXPORT_COUNTS_SQL
+
+
 def export_inventory_xml(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flat XML export: one namespaced document per dataset plus ``manifest.xml``."""
     out = session.new_run_dir(spark, "export_inventory_xml")
@@ -56,6 +86,9 @@ def export_inventory_xml(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_export(datasets, storage.join(out, "export"), "xml", RUN_TIME)
 
 
+EXPORT_INVENTORY_XML_SQL = EXPORT_COUNTS_SQL
+
+
 def export_inventory_document(spark: SparkSession, data_dir: str) -> DataFrame:
     """One JSON document; returns entries per section."""
     out = session.new_run_dir(spark, "export_inventory_document")
@@ -64,6 +97,9 @@ def export_inventory_document(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumnRenamed("dataset", "section").withColumnRenamed("records", "entries")
 
 
+EXPORT_INVENTORY_DOCUMENT_SQL = f"SELECT dataset AS section, records AS entries FROM ({EXPORT_COUNTS_SQL})"
+
+
 def export_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-host JSON Lines export with host and fleet manifests; rows per host key and dataset."""
     out = session.new_run_dir(spark, "export_by_host")
@@ -75,6 +111,9 @@ def export_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.select("host_key", "dataset", "records")
 
 
+EXPORT_BY_HOST_SQL = f"SELECT host_key, dataset, count(*) AS records FROM ({BY_HOST_ROWS_SQL}) GROUP BY 1, 2"
+
+
 def scoped_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flat export of the hosts in two named groups with the 'prod' tag."""
     out = session.new_run_dir(spark, "scoped_export")
@@ -82,6 +121,21 @@ def scoped_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_export(datasets, storage.join(out, "export"), "jsonl", RUN_TIME)
 
 
+SCOPED_EXPORT_SQL = f"""
+WITH g AS (SELECT list(id) AS ids FROM (SELECT name, arg_min(id, _seq) AS id FROM host_groups
+                                        WHERE name IN ('Cloud Lab', 'Finance') GROUP BY name))
+SELECT 'applications' AS dataset, count(*) AS records FROM applications
+WHERE coalesce(list_has_any(host.groups, ['Cloud Lab', 'Finance']), false)
+  AND coalesce(list_has_any(host.tags, ['SensorTags/prod']), false)
+UNION ALL SELECT 'vulnerabilities', count(*) FROM vulnerabilities, g
+WHERE coalesce({OPEN_SQL}, false) AND coalesce(list_has_any(host_info.groups, g.ids), false)
+  AND coalesce(list_has_any(host_info.tags, ['SensorTags/prod']), false)
+UNION ALL SELECT 'assessments', count(*) FROM assessments, g
+WHERE coalesce(list_has_any(host.groups, g.ids), false) AND coalesce(list_has_any(host.tags, ['SensorTags/prod']), false)
+UNION ALL SELECT 'host_map', ({HOST_MAP_COUNT_SQL})
+"""
+
+
 def zip_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-host export packed into one archive per host key; members per archive."""
     out = session.new_run_dir(spark, "zip_by_host")
@@ -92,6 +146,9 @@ def zip_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.groupBy("host_key").agg(F.max("members").alias("members"))
 
 
+ZIP_BY_HOST_SQL = f"SELECT host_key, count(DISTINCT dataset) + 1 AS members FROM ({BY_HOST_ROWS_SQL}) GROUP BY 1"
+
+
 def zip_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flat export whose data files are each zipped; top-level manifests stay plain."""
     out = session.new_run_dir(spark, "zip_files")
@@ -108,12 +165,18 @@ def write_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
     return flat.counts_frame(spark, counts)
 
 
+WRITE_JSONL_SQL = RAW_COUNTS_SQL
+
+
 def write_xml(spark: SparkSession, data_dir: str) -> DataFrame:
     out = session.new_run_dir(spark, "write_xml")
     counts = flat.write_xml(_raw_facts(spark, data_dir), storage.join(out, "export"), RUN_TIME)
     return flat.counts_frame(spark, counts)
 
 
+WRITE_XML_SQL = RAW_COUNTS_SQL
+
+
 def write_inventory_json(spark: SparkSession, data_dir: str) -> DataFrame:
     from fleetscope.operators.enrich import build_host_map
     out = session.new_run_dir(spark, "write_inventory_json")
@@ -122,17 +185,37 @@ def write_inventory_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(list(counts.items()), "section STRING, entries BIGINT")
 
 
+WRITE_INVENTORY_JSON_SQL = f"""
+SELECT dataset AS section, records AS entries FROM ({RAW_COUNTS_SQL})
+UNION ALL SELECT 'host_map', ({HOST_MAP_COUNT_SQL})
+"""
+
+
 def write_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
     out = session.new_run_dir(spark, "write_by_host")
     files = by_host.write_by_host(_raw_facts(spark, data_dir), storage.join(out, "by_host"), RUN_TIME, "jsonl")
     return files.select("host_key", "dataset", "records")
 
 
+WRITE_BY_HOST_SQL = f"""
+SELECT host_key, dataset, count(*) AS records FROM (
+  SELECT CASE WHEN aid IS NULL OR aid = '' THEN '_no_aid' ELSE substr(aid, 1, 32) END AS host_key, dataset
+  FROM (SELECT 'applications' AS dataset, aid FROM applications
+        UNION ALL SELECT 'vulnerabilities', aid FROM vulnerabilities
+        UNION ALL SELECT 'assessments', aid FROM assessments)) GROUP BY 1, 2
+"""
+
+
 def write_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     out = session.new_run_dir(spark, "write_fanout")
     return fanout.write_fanout(_raw_facts(spark, data_dir), storage.join(out, "export"), ["jsonl", "xml"], RUN_TIME)
 
 
+WRITE_FANOUT_SQL = f"""
+SELECT f.format, c.dataset, c.records FROM ({RAW_COUNTS_SQL}) c, (SELECT unnest(['jsonl', 'xml']) AS format) f
+"""
+
+
 def write_custom(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver the three datasets in batches to a JSON Lines folder destination."""
     out = session.new_run_dir(spark, "write_custom")
@@ -188,6 +271,17 @@ def stream_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return SE.export_summary(SE.read_stream_export(spark, target))
 
 
+STREAM_EXPORT_SQL = f"""
+WITH x AS (SELECT cve_id, count(*) AS n FROM ({XREF_SQL}) GROUP BY cve_id)
+SELECT v._seq, v.id, v.aid,
+       CASE WHEN v.aid IS NULL OR v.aid = '' THEN '_no_aid' ELSE substr(v.aid, 1, 32) END AS host_key,
+       coalesce(x.n, 0)::INT AS notice_count
+FROM vulnerabilities v LEFT JOIN x ON x.cve_id = CASE WHEN v.vulnerability_id IS NULL OR v.vulnerability_id = ''
+                                                      THEN v.cve.id ELSE v.vulnerability_id END
+WHERE {OPEN_SQL}
+"""
+
+
 def stream_host_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the running counters to completion, restart once, and return the current totals."""
     out = session.new_run_dir(spark, "stream_host_counters")
@@ -199,3 +293,18 @@ def stream_host_counters(spark: SparkSession, data_dir: str) -> DataFrame:
         q.awaitTermination()
     return SC.current_counters(spark, target)
 
+
+
+STREAM_HOST_COUNTERS_SQL = f"""
+WITH x AS ({XREF_SQL}),
+v AS (SELECT aid, CASE WHEN vulnerability_id IS NULL OR vulnerability_id = '' THEN cve.id
+                       ELSE vulnerability_id END AS cve FROM vulnerabilities WHERE {OPEN_SQL}),
+a AS (SELECT aid, unnest(finding.rule.cve_ids) AS cve FROM assessments),
+k AS (SELECT aid, 'vulnerabilities' AS kind FROM vulnerabilities WHERE {OPEN_SQL}
+      UNION ALL SELECT aid, 'assessments' FROM assessments
+      UNION ALL SELECT f.aid, 'notice:' || coalesce(x.severity, 'UNKNOWN')
+      FROM (SELECT * FROM v UNION ALL SELECT * FROM a) f JOIN x ON f.cve = x.cve_id)
+SELECT CASE WHEN aid IS NULL OR aid = '' THEN '_no_aid' ELSE substr(aid, 1, 32) END AS host_key, kind,
+       count(*) AS records
+FROM k GROUP BY 1, 2
+"""

@@ -136,7 +136,7 @@ def build_host_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BUILD_HOST_MAP_SQL = """
-SELECT id AS _host_map_id, arg_max(cid, _seq) AS cid, arg_max(aid, _seq) AS aid
+SELECT id AS _host_map_id, arg_max_null(cid, _seq) AS cid, arg_max_null(aid, _seq) AS aid
 FROM hosts WHERE id IS NOT NULL AND id <> '' AND aid IS NOT NULL AND aid <> ''
 GROUP BY id
 """
@@ -275,3 +275,22 @@ WHERE id IN (SELECT finding.rule.id FROM assessments WHERE finding.rule.id <> ''
 def evaluation_logic_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evidence IDs named by assessments and by the apps of findings, with where they came from."""
     return E.evaluation_logic_details(_t(spark, data_dir, "assessments"), _t(spark, data_dir, "vulnerabilities"))
+
+
+def strip_compliance_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assessments without compliance mappings; ``changed`` marks rows that had a rule."""
+    out = E.strip_compliance_mappings(_t(spark, data_dir, "assessments"))
+    return out.select("_seq", "id", F.col("_rule_changed").alias("changed"))
+
+
+STRIP_COMPLIANCE_MAPPINGS_SQL = "SELECT _seq, id, finding.rule IS NOT NULL AS changed FROM assessments"
+
+
+DECORATE_ASSESSMENT_NOTICES_SQL = f"""
+WITH idx AS ({INDEX_SQL}),
+a AS (SELECT row_number() OVER () AS rn, _seq, id, finding.rule.cve_ids AS cves FROM assessments),
+e AS (SELECT rn, unnest(cves) AS cve, unnest(generate_series(1, len(cves))) AS p FROM a),
+h AS (SELECT e.rn, flatten(list(idx.notices ORDER BY e.p)) AS notices
+      FROM e JOIN idx ON e.cve = idx.cve_id GROUP BY e.rn)
+SELECT a._seq, a.id, h.notices AS iavm_notices FROM a LEFT JOIN h ON a.rn = h.rn
+"""

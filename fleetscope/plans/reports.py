@@ -16,6 +16,7 @@ from fleetscope.operators import summaries as A
 from fleetscope.operators import validate as V
 from fleetscope.sources import pages as PG
 from fleetscope.sources import scans
+from fleetscope.plans.lookups import XREF_SQL
 from fleetscope.sources.tables import read_table
 
 RUN_TIME = "2026-01-01T00:00:00Z"
@@ -113,7 +114,7 @@ def export_rows(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 EXPORT_ROWS_SQL = f"""
-WITH m AS (SELECT id AS hid, arg_max(aid, _seq) AS maid FROM hosts
+WITH m AS (SELECT id AS hid, arg_max_null(aid, _seq) AS maid FROM hosts
            WHERE id IS NOT NULL AND id <> '' AND aid IS NOT NULL AND aid <> '' GROUP BY id),
 rows AS (
   SELECT 'applications' AS dataset, 0 AS rnk, a._seq, a.cid,
@@ -131,7 +132,7 @@ def host_file_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 HOST_FILE_LAYOUT_SQL = f"""
 WITH r AS ({EXPORT_ROWS_SQL}),
-f AS (SELECT host_key, coalesce(substr(nullif(arg_min(cid, (rnk, _seq)), ''), 1, 12), 'unknown') AS cid12
+f AS (SELECT host_key, coalesce(substr(nullif(arg_min_null(cid, (rnk, _seq)), ''), 1, 12), 'unknown') AS cid12
       FROM r GROUP BY host_key),
 d AS (SELECT DISTINCT host_key, dataset FROM r)
 SELECT d.host_key, d.dataset, f.cid12,
@@ -144,6 +145,14 @@ def host_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.host_manifests(A.host_dataset_counts(export_rows(spark, data_dir)), RUN_TIME)
 
 
+HOST_MANIFESTS_SQL = f"""
+WITH r AS ({EXPORT_ROWS_SQL}),
+c AS (SELECT host_key, dataset, count(*) AS n FROM r GROUP BY 1, 2)
+SELECT host_key, map_from_entries(list((dataset, n))) AS counts, '2026-01-01T00:00:00Z' AS generated_at
+FROM c GROUP BY host_key
+"""
+
+
 def fleet_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     from fleetscope.operators.notices import host_notice_summary
     rows = export_rows(spark, data_dir)
@@ -152,6 +161,23 @@ def fleet_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.fleet_manifest(A.host_dataset_counts(rows), hits)
 
 
+FLEET_MANIFEST_SQL = f"""
+WITH r AS ({EXPORT_ROWS_SQL}),
+x AS ({XREF_SQL}),
+v AS (SELECT aid, CASE WHEN vulnerability_id IS NULL OR vulnerability_id = '' THEN cve.id
+                       ELSE vulnerability_id END AS cve
+      FROM vulnerabilities WHERE lower(status) IN ('open', 'reopen')),
+a AS (SELECT aid, unnest(finding.rule.cve_ids) AS cve FROM assessments),
+h AS (SELECT {HOST_KEY_SQL} AS host_key, coalesce(x.severity, 'UNKNOWN') AS severity
+      FROM (SELECT * FROM v UNION ALL SELECT * FROM a) f JOIN x ON f.cve = x.cve_id),
+s AS (SELECT severity, count(*) AS n FROM h GROUP BY 1)
+SELECT (SELECT count(DISTINCT host_key) FROM r) AS total_aids,
+       (SELECT list(DISTINCT host_key ORDER BY host_key) FROM r) AS aid_directories,
+       (SELECT CASE WHEN count(*) > 0 THEN map_from_entries(list((severity, n))) END FROM s) AS iavm_summary,
+       (SELECT CASE WHEN count(*) > 0 THEN count(DISTINCT host_key) END FROM h) AS iavm_aids_affected
+"""
+
+
 # --- Freshness ------------------------------------------------------------------------------
 
 def landing_runs(vulnerabilities: DataFrame) -> tuple[DataFrame, str]:
@@ -198,6 +224,16 @@ def ingest_api_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return unpacked.records
 
 
+INGEST_API_PAGES_SQL = """
+WITH p AS (SELECT page_seq, body.resources AS res FROM api_pages
+           WHERE NOT (status_code <> 204 AND (status_code >= 400 OR coalesce(len(body.errors) > 0, false)))),
+r AS (SELECT page_seq, unnest(res) AS resource, unnest(generate_series(0, len(res) - 1)) AS pos FROM p)
+SELECT page_seq, pos::INT AS pos, json_extract_string(resource, '$.id') AS id,
+       json_extract_string(resource, '$.aid') AS aid, json_extract_string(resource, '$.cid') AS cid
+FROM r WHERE json_valid(resource) AND json_type(resource::JSON) = 'OBJECT'
+"""
+
+
 def run_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     unpacked = PG.unpack_pages(_t(spark, data_dir, "api_pages"))
     return PG.run_errors(unpacked.errors)
@@ -231,7 +267,7 @@ def current_vulnerabilities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CURRENT_VULNERABILITIES_SQL = """
-SELECT id, arg_max(aid, _seq) AS aid, arg_max(cid, _seq) AS cid, arg_max(vulnerability_id, _seq) AS vulnerability_id,
-       arg_max(status, _seq) AS status, arg_max(updated_timestamp, _seq) AS updated_timestamp, max(_seq) AS _seq
+SELECT id, arg_max_null(aid, _seq) AS aid, arg_max_null(cid, _seq) AS cid, arg_max_null(vulnerability_id, _seq) AS vulnerability_id,
+       arg_max_null(status, _seq) AS status, arg_max_null(updated_timestamp, _seq) AS updated_timestamp, max(_seq) AS _seq
 FROM vulnerabilities WHERE id IS NOT NULL AND id <> '' GROUP BY id
 """

@@ -114,6 +114,12 @@ def filter_since(spark: SparkSession, data_dir: str) -> DataFrame:
         "_seq", "id", parse_instant("updated_timestamp").alias("updated_at"))
 
 
+FILTER_SINCE_SQL = """
+SELECT _seq, id, try_cast(updated_timestamp AS TIMESTAMPTZ) AS updated_at FROM assessments
+WHERE try_cast(updated_timestamp AS TIMESTAMPTZ) >= TIMESTAMPTZ '2025-10-01 00:00:00+00'
+"""
+
+
 def filter_wildcard(spark: SparkSession, data_dir: str) -> DataFrame:
     hosts = _t(spark, data_dir, "hosts")
     pattern = hosts.where(P.glob("hostname", HOSTNAME_GLOB)).select("_seq", "id", F.lit("pattern").alias("match"))
@@ -184,6 +190,14 @@ def normalize_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     return hosts.select("_seq", "id", normalize_tag_array("tags", TAG_PREFIX).alias("tags"))
 
 
+NORMALIZE_TAGS_SQL = """
+SELECT _seq, id, list_transform(tags, lambda t: CASE WHEN contains(trim(t, E' \\t\\n\\r'), '/')
+                                               THEN trim(t, E' \\t\\n\\r')
+                                               ELSE 'SensorTags/' || trim(t, E' \\t\\n\\r') END) AS tags
+FROM hosts
+"""
+
+
 def scope_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fact dataset narrowed to the two groups and the 'prod' tag, on its base filter."""
     groups = _t(spark, data_dir, "host_groups")
@@ -269,6 +283,14 @@ def sort_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.ranked(vulns, "updated_timestamp", descending=True, as_instant=True)
 
 
+SORT_RECORDS_SQL = """
+SELECT row_number() OVER (ORDER BY try_cast(updated_timestamp AS TIMESTAMPTZ) DESC NULLS LAST,
+                                   id ASC NULLS LAST, _seq ASC NULLS LAST) AS pos,
+       _seq, id, updated_timestamp
+FROM vulnerabilities
+"""
+
+
 def paginate(spark: SparkSession, data_dir: str) -> DataFrame:
     apps = _t(spark, data_dir, "applications").select("_seq", "id")
     page = Q.paginate(apps, [F.col("_seq"), F.col("id")], limit=100, offset=200)

@@ -51,7 +51,7 @@ def write_bytes(path: str, data: bytes) -> None:
     if parent:
         fs.create_dir(parent, recursive=True)
     tmp = posixpath.join(parent, f".{posixpath.basename(p)}.tmp")
-    with fs.open_output_stream(tmp) as out:
+    with fs.open_output_stream(tmp, compression=None) as out:
         out.write(data)
     fs.move(tmp, p)
 
@@ -66,7 +66,7 @@ def write_json(path: str, obj) -> None:
 
 def read_bytes(path: str) -> bytes:
     fs, p = _split(path)
-    with fs.open_input_stream(p) as src:
+    with fs.open_input_stream(p, compression=None) as src:
         return src.read()
 
 
@@ -115,12 +115,12 @@ def open_output(path: str):
     parent = posixpath.dirname(p)
     if parent:
         fs.create_dir(parent, recursive=True)
-    return fs.open_output_stream(p)
+    return fs.open_output_stream(p, compression=None)
 
 
 def open_input(path: str):
     fs, p = _split(path)
-    return fs.open_input_stream(p)
+    return fs.open_input_stream(p, compression=None)
 
 
 def concat(parts: Iterable[str], target: str) -> None:
