@@ -113,7 +113,7 @@ def export_rows(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     }
 
 
-EXPORT_ROWS_SQL = f"""
+KEYED_EXPORT_ROWS_SQL = f"""
 WITH m AS (SELECT id AS hid, arg_max_null(aid, _seq) AS maid FROM hosts
            WHERE id IS NOT NULL AND id <> '' AND aid IS NOT NULL AND aid <> '' GROUP BY id),
 rows AS (
@@ -131,7 +131,7 @@ def host_file_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 HOST_FILE_LAYOUT_SQL = f"""
-WITH r AS ({EXPORT_ROWS_SQL}),
+WITH r AS ({KEYED_EXPORT_ROWS_SQL}),
 f AS (SELECT host_key, coalesce(substr(nullif(arg_min_null(cid, (rnk, _seq)), ''), 1, 12), 'unknown') AS cid12
       FROM r GROUP BY host_key),
 d AS (SELECT DISTINCT host_key, dataset FROM r)
@@ -146,7 +146,7 @@ def host_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 HOST_MANIFESTS_SQL = f"""
-WITH r AS ({EXPORT_ROWS_SQL}),
+WITH r AS ({KEYED_EXPORT_ROWS_SQL}),
 c AS (SELECT host_key, dataset, count(*) AS n FROM r GROUP BY 1, 2)
 SELECT host_key, map_from_entries(list((dataset, n))) AS counts, '2026-01-01T00:00:00Z' AS generated_at
 FROM c GROUP BY host_key
@@ -162,7 +162,7 @@ def fleet_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FLEET_MANIFEST_SQL = f"""
-WITH r AS ({EXPORT_ROWS_SQL}),
+WITH r AS ({KEYED_EXPORT_ROWS_SQL}),
 x AS ({XREF_SQL}),
 v AS (SELECT aid, CASE WHEN vulnerability_id IS NULL OR vulnerability_id = '' THEN cve.id
                        ELSE vulnerability_id END AS cve
