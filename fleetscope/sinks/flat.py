@@ -96,12 +96,18 @@ def storage_name(path: str) -> str:
     return path.rstrip("/").rsplit("/", 1)[-1]
 
 
-def read_xml_records(spark, path: str, schema=None, record_tag: str = "record") -> DataFrame:
-    """Records of an XML document folder (head and tail hold no records)."""
-    reader = spark.read.format("xml").option("rowTag", record_tag).option("ignoreNamespace", "true")
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.load(path)
+def read_xml_records(spark, path: str, schema, record_tag: str = "record") -> DataFrame:
+    """Records of an XML document folder, parsed back into ``schema`` (the written records' schema).
+
+    Every record is one line of a part file; the head and tail lines hold no
+    records.  Lines are parsed in parallel with ``from_xml``.
+    """
+    lines = spark.read.text(path).where(F.col("value").startswith(f"<{record_tag}"))
+    parsed = lines.select(F.from_xml("value", render.xml_schema(schema),
+                                     {"rowTag": record_tag, "ignoreSurroundingSpaces": "false",
+                                      **render.XML_OPTIONS}).alias("r"))
+    return parsed.select(*[render.from_xml_shape(F.col("r")[render.xml_tag(f.name)], f.dataType).alias(f.name)
+                           for f in schema.fields])
 
 
 def read_jsonl(spark, path: str, schema) -> DataFrame:

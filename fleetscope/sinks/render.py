@@ -10,11 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
 from fleetscope.functions.text import xml_clean, xml_tag
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+# Spark's XML codec treats fields starting with its attribute prefix ('_' by
+# default) as attributes; records have no attributes, so a prefix that no
+# field name starts with keeps ``_seq`` an element.
+XML_ATTRIBUTE_PREFIX = "@attr@"
 JSON_OPTIONS = {"timestampFormat": TIMESTAMP_FORMAT, "ignoreNullFields": "true"}
 
 # Namespace base of the XML documents; the dataset name and version follow it.
@@ -47,10 +51,52 @@ def _xml_ready(c: Column, dtype: DataType) -> Column:
     return c
 
 
+XML_OPTIONS = {"timestampFormat": TIMESTAMP_FORMAT, "attributePrefix": XML_ATTRIBUTE_PREFIX, "indent": ""}
+
+
 def xml_record(df: DataFrame, record_tag: str = "record") -> Column:
-    """The record as one XML element named ``record_tag``."""
+    """The record as one XML element named ``record_tag``, on a single line.
+
+    Line breaks inside text are written as character references, which XML
+    parsers read back as the same characters, so every record is one line of
+    its part file and parts can be read back line by line.
+    """
     fields = [_xml_ready(F.col(f.name), f.dataType).alias(xml_tag(f.name)) for f in df.schema.fields]
-    return F.to_xml(F.struct(*fields), {"rowTag": record_tag, "timestampFormat": TIMESTAMP_FORMAT})
+    text = F.to_xml(F.struct(*fields), {"rowTag": record_tag, **XML_OPTIONS})
+    text = F.regexp_replace(text, r"\n\z", "")
+    return F.regexp_replace(F.regexp_replace(text, "\r", "&#13;"), "\n", "&#10;")
+
+
+def xml_schema(dtype: DataType) -> DataType:
+    """The shape a record schema takes in XML: cleaned names, lists wrapped in ``item``."""
+    if isinstance(dtype, StructType):
+        return StructType([StructField(xml_tag(f.name), xml_schema(f.dataType), True) for f in dtype.fields])
+    if isinstance(dtype, ArrayType):
+        return StructType([StructField("item", ArrayType(xml_schema(dtype.elementType), True), True)])
+    if isinstance(dtype, MapType):
+        entry = StructType([StructField("key", StringType(), True),
+                            StructField("value", xml_schema(dtype.valueType), True)])
+        return StructType([StructField("item", ArrayType(entry, True), True)])
+    return dtype
+
+
+def from_xml_shape(c: Column, dtype: DataType) -> Column:
+    """Undo :func:`xml_schema` on a parsed value: original names, plain lists.
+
+    An empty list and a missing one look alike in XML; both come back as an
+    empty list when the element is present and as null when it is absent.
+    """
+    if isinstance(dtype, StructType):
+        return F.when(c.isNotNull(), F.struct(*[from_xml_shape(c[xml_tag(f.name)], f.dataType).alias(f.name)
+                                                for f in dtype.fields]))
+    if isinstance(dtype, ArrayType):
+        inner = F.transform(F.coalesce(c["item"], F.array().cast(ArrayType(xml_schema(dtype.elementType)))),
+                            lambda x: from_xml_shape(x, dtype.elementType))
+        return F.when(c.isNotNull(), inner)
+    if isinstance(dtype, MapType):
+        return F.when(c.isNotNull(), F.map_from_entries(F.transform(c["item"], lambda e: F.struct(
+            e["key"].cast(dtype.keyType), from_xml_shape(e["value"], dtype.valueType)))))
+    return c
 
 
 def xml_header(dataset: str, base: str = DEFAULT_NAMESPACE_BASE) -> str:
