@@ -11,6 +11,7 @@ from typing import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StringType, StructType
 
 from fleetscope.functions.text import missing
 from fleetscope.functions.timestamps import is_iso_date_time
@@ -43,20 +44,38 @@ def _violation(cond: Column, field: str, rule: str) -> Column:
     return F.when(cond, F.struct(F.lit(field).alias("field"), F.lit(rule).alias("rule")))
 
 
+def _field_type(schema: StructType, path: str) -> DataType | None:
+    """Type of a dotted field path in ``schema``, or None when the records do not carry it."""
+    dtype: DataType = schema
+    for part in path.split("."):
+        if not isinstance(dtype, StructType) or part not in dtype.fieldNames():
+            return None
+        dtype = dtype[part].dataType
+    return dtype
+
+
 def _is_missing(df: DataFrame, field: str) -> Column:
-    dtype = dict(df.dtypes).get(field, "string")
+    dtype = _field_type(df.schema, field)
+    if dtype is None:
+        return F.lit(True)
     c = F.col(field)
-    return c.isNull() if not dtype.startswith("string") else missing(c)
+    return missing(c) if isinstance(dtype, StringType) else c.isNull()
 
 
 def violation_checks(df: DataFrame, dataset: str) -> list[Column]:
+    """Rule columns for one table; rules on fields its records do not carry are skipped,
+    except that an absent required field is missing on every row."""
     checks = []
     for field in REQUIRED.get(dataset, ()):
         checks.append(_violation(_is_missing(df, field), field, "required"))
     for field, allowed in ENUMS.get(dataset, {}).items():
+        if _field_type(df.schema, field) is None:
+            continue
         c = F.col(field)
         checks.append(_violation(~missing(c) & ~c.isin(*allowed), field, "enum"))
     for field in TIMESTAMPS.get(dataset, ()):
+        if _field_type(df.schema, field) is None:
+            continue
         c = F.col(field)
         checks.append(_violation(~missing(c) & ~is_iso_date_time(c), field, "date-time"))
     return checks
