@@ -1,9 +1,11 @@
 """Row selections as boolean columns.
 
 Each builder returns a ``Column`` that Catalyst can merge, push to the scan
-where the predicate allows, and evaluate in generated code.  Comparisons with
-null count as false (the three-valued result is folded with ``coalesce``), so
-a negated predicate keeps rows whose field is absent.
+where the predicate allows, and evaluate in generated code.  A comparison with
+null yields null, which a filter treats like false, so positive predicates are
+left bare (a ``coalesce`` around them would stop Parquet pushdown).  Negations
+state their null handling explicitly, so a negated predicate keeps rows whose
+field is absent.
 """
 
 from __future__ import annotations
@@ -24,17 +26,18 @@ def _false_if_null(c: Column) -> Column:
 
 def in_set(c: str | Column, values: Iterable) -> Column:
     """Exact membership; a null field never matches."""
-    return _false_if_null(col_of(c).isin(*list(values)))
+    return col_of(c).isin(*list(values))
 
 
 def not_in_set(c: str | Column, values: Iterable) -> Column:
     """Negated membership that keeps rows where the field is absent."""
-    return ~in_set(c, values)
+    c = col_of(c)
+    return c.isNull() | ~c.isin(*list(values))
 
 
 def since(c: str | Column, bound: str) -> Column:
     """ISO text at or after ``bound``; missing or unparsable text never matches."""
-    return _false_if_null(parse_instant(c) >= F.to_timestamp(F.lit(bound)))
+    return parse_instant(c) >= F.to_timestamp(F.lit(bound))
 
 
 def glob_to_like(pattern: str) -> str:
@@ -52,7 +55,7 @@ def glob_to_like(pattern: str) -> str:
 
 def glob(c: str | Column, pattern: str) -> Column:
     """Case-sensitive glob match ('*' = any run of characters); null never matches."""
-    return _false_if_null(col_of(c).like(glob_to_like(pattern)))
+    return col_of(c).like(glob_to_like(pattern))
 
 
 def glob_any(arr: str | Column, pattern: str) -> Column:
@@ -101,12 +104,19 @@ def in_cidr(c: str | Column, block: str) -> Column:
 
 
 def all_of(*clauses: Column | None) -> Column:
-    """AND of the clauses; ``None`` clauses (empty filters) are skipped."""
-    kept = [_false_if_null(c) for c in clauses if c is not None]
+    """AND of the clauses; ``None`` clauses (empty filters) are skipped.
+
+    As a filter, a clause that is null on a row rejects it, exactly as false.
+    """
+    kept = [c for c in clauses if c is not None]
     return reduce(lambda a, b: a & b, kept) if kept else F.lit(True)
 
 
 def any_of(*clauses: Column | None) -> Column:
-    """OR of the clauses; ``None`` clauses are skipped (none left selects everything)."""
-    kept = [_false_if_null(c) for c in clauses if c is not None]
+    """OR of the clauses; ``None`` clauses are skipped (none left selects everything).
+
+    Null clauses count as false: ``null OR true`` is true and ``null OR false``
+    rejects the row in a filter.
+    """
+    kept = [c for c in clauses if c is not None]
     return reduce(lambda a, b: a | b, kept) if kept else F.lit(True)
