@@ -54,8 +54,15 @@ def equals_ci(c: str | Column, value: str) -> Column:
 XML_ILLEGAL = r"[\x{00}-\x{08}\x{0b}\x{0c}\x{0e}-\x{1f}\x{7f}-\x{84}\x{86}-\x{9f}]"
 
 
+# The same characters as one string, for ``translate`` (a per-character map,
+# much cheaper than a regular expression on every text value).
+XML_ILLEGAL_CHARS = "".join(
+    chr(i) for i in [*range(0x00, 0x09), 0x0B, 0x0C, *range(0x0E, 0x20), *range(0x7F, 0x85), *range(0x86, 0xA0)])
+
+
 def xml_clean(c: str | Column) -> Column:
-    return F.regexp_replace(col_of(c), XML_ILLEGAL, "")
+    """Remove the characters XML 1.0 text may not carry (tab, LF, CR and U+0085 stay)."""
+    return F.translate(col_of(c), XML_ILLEGAL_CHARS, "")
 
 
 def xml_tag(name: str) -> str:

@@ -97,3 +97,17 @@ def ship_package(spark: SparkSession) -> None:
     storage.write_bytes(target, buf.getvalue())
     spark.sparkContext.addPyFile(target)
     spark.conf.set(_SHIPPED_CONF, "true")
+
+
+def spread(df):
+    """Give CPU-heavy per-row work at least one partition per core.
+
+    A scan of few, large files can yield fewer partitions than there are
+    cores.  Then rows are dealt round-robin to ``defaultParallelism``
+    partitions; a plan that already has enough partitions (any large input)
+    is returned unchanged, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

@@ -63,8 +63,8 @@ def xml_record(df: DataFrame, record_tag: str = "record") -> Column:
     """
     fields = [_xml_ready(F.col(f.name), f.dataType).alias(xml_tag(f.name)) for f in df.schema.fields]
     text = F.to_xml(F.struct(*fields), {"rowTag": record_tag, **XML_OPTIONS})
-    text = F.regexp_replace(text, r"\n\z", "")
-    return F.regexp_replace(F.regexp_replace(text, "\r", "&#13;"), "\n", "&#10;")
+    text = text.substr(F.lit(1), F.length(text) - 1)
+    return F.replace(F.replace(text, F.lit("\r"), F.lit("&#13;")), F.lit("\n"), F.lit("&#10;"))
 
 
 def xml_schema(dtype: DataType) -> DataType:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetscope import storage
+from fleetscope.session import spread
 from fleetscope.sources import schemas
 
 
@@ -17,9 +18,21 @@ def table_path(base_dir: str, name: str) -> str:
     return storage.join(base_dir, f"{name}.parquet")
 
 
+# Tables that grow with the fleet; reference tables stay small at any scale.
+GROWING_TABLES = ("hosts", "applications", "vulnerabilities", "assessments", "api_pages")
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Columnar read of one landed table; Catalyst prunes columns and pushes filters."""
-    return spark.read.parquet(table_path(base_dir, name))
+    """Columnar read of one landed table; Catalyst prunes columns and pushes filters.
+
+    A growing table whose files give fewer splits than there are cores (a few
+    large single-row-group files) is dealt round-robin over the cores, so the
+    per-row work (regexes, rendering) runs on all of them.  Filters and column
+    pruning still reach the scan below that exchange, and an input with enough
+    splits, as any large one has, is read without it.
+    """
+    df = spark.read.parquet(table_path(base_dir, name))
+    return spread(df) if name in GROWING_TABLES else df
 
 
 def stream_table(spark: SparkSession, base_dir: str, name: str,
