@@ -114,6 +114,19 @@ def export_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
 EXPORT_BY_HOST_SQL = f"SELECT host_key, dataset, count(*) AS records FROM ({BY_HOST_ROWS_SQL}) GROUP BY 1, 2"
 
 
+def export_by_host_xml(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-host XML export (one namespaced document per host and dataset) with XML manifests."""
+    out = session.new_run_dir(spark, "export_by_host_xml")
+    inv = Inventory.load(spark, data_dir)
+    facts = {k: v for k, v in enrich(inv).items() if k != "host_map"}
+    files = by_host.write_by_host(facts, storage.join(out, "by_host"), RUN_TIME, "xml",
+                                  hits=_hits(facts, inv.notice_feed))
+    return files.select("host_key", "dataset", "records")
+
+
+EXPORT_BY_HOST_XML_SQL = EXPORT_BY_HOST_SQL
+
+
 def scoped_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flat export of the hosts in two named groups with the 'prod' tag."""
     out = session.new_run_dir(spark, "scoped_export")
