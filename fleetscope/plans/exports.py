@@ -72,8 +72,9 @@ SELECT CASE WHEN aid IS NULL OR aid = '' THEN '_no_aid' ELSE substr(aid, 1, 32)
 def export_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flat JSON Lines export of the four datasets plus ``manifest.json``."""
     out = session.new_run_dir(spark, "export_inventory")
-    datasets = enrich(Inventory.load(spark, data_dir))
-    return run_export(datasets, storage.join(out, "export"), "jsonl", RUN_TIME)
+    errors: list[dict] = []
+    datasets = enrich(Inventory.load(spark, data_dir), errors=errors)
+    return run_export(datasets, storage.join(out, "export"), "jsonl", RUN_TIME, errors=errors)
 
 
 EXPORT_INVENTORY_SQL = EXPORT_COUNTS_SQL
@@ -82,8 +83,9 @@ EXPORT_INVENTORY_SQL = EXPORT_COUNTS_SQL
 def export_inventory_xml(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flat XML export: one namespaced document per dataset plus ``manifest.xml``."""
     out = session.new_run_dir(spark, "export_inventory_xml")
-    datasets = enrich(Inventory.load(spark, data_dir))
-    return run_export(datasets, storage.join(out, "export"), "xml", RUN_TIME)
+    errors: list[dict] = []
+    datasets = enrich(Inventory.load(spark, data_dir), errors=errors)
+    return run_export(datasets, storage.join(out, "export"), "xml", RUN_TIME, errors=errors)
 
 
 EXPORT_INVENTORY_XML_SQL = EXPORT_COUNTS_SQL
@@ -92,8 +94,9 @@ EXPORT_INVENTORY_XML_SQL = EXPORT_COUNTS_SQL
 def export_inventory_document(spark: SparkSession, data_dir: str) -> DataFrame:
     """One JSON document; returns entries per section."""
     out = session.new_run_dir(spark, "export_inventory_document")
-    datasets = enrich(Inventory.load(spark, data_dir))
-    counts = run_export(datasets, storage.join(out, "document"), "document", RUN_TIME)
+    errors: list[dict] = []
+    datasets = enrich(Inventory.load(spark, data_dir), errors=errors)
+    counts = run_export(datasets, storage.join(out, "document"), "document", RUN_TIME, errors=errors)
     return counts.withColumnRenamed("dataset", "section").withColumnRenamed("records", "entries")
 
 
@@ -131,7 +134,7 @@ def scoped_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flat export of the hosts in two named groups with the 'prod' tag."""
     out = session.new_run_dir(spark, "scoped_export")
     datasets = scoped_datasets(Inventory.load(spark, data_dir), SCOPE_GROUP_NAMES, SCOPE_TAGS)
-    return run_export(datasets, storage.join(out, "export"), "jsonl", RUN_TIME)
+    return run_export(datasets, storage.join(out, "export"), "jsonl", RUN_TIME, errors=[])
 
 
 SCOPED_EXPORT_SQL = f"""

@@ -26,6 +26,7 @@ from fleetscope.operators import enrich as E
 from fleetscope.operators import notices as N
 from fleetscope.operators import software_ids as S
 from fleetscope.operators.filters import scope_hosts
+from fleetscope.operators.joins import fits_broadcast
 from fleetscope.sinks import by_host, document, fanout, flat, render
 from fleetscope.sources import scans
 from fleetscope.sources.tables import read_table
@@ -68,8 +69,13 @@ class EnrichOptions:
     extra: dict = field(default_factory=dict)
 
 
-def enrich(inv: Inventory, options: EnrichOptions | None = None) -> dict[str, DataFrame]:
-    """The export datasets, in export order; ``host_map`` is absent when skipped."""
+def enrich(inv: Inventory, options: EnrichOptions | None = None,
+           errors: list[dict] | None = None) -> dict[str, DataFrame]:
+    """The export datasets, in export order; ``host_map`` is absent when skipped.
+
+    With an ``errors`` list, a host map that cannot be built is reported there
+    and applications go out undecorated, as when the host map is skipped.
+    """
     opt = options or EnrichOptions()
     apps, vulns, assess = inv.applications, inv.vulnerabilities, inv.assessments
     if opt.groups or opt.group_names or opt.tags:
@@ -78,6 +84,12 @@ def enrich(inv: Inventory, options: EnrichOptions | None = None) -> dict[str, Da
         vulns = scope_hosts(vulns, "vulnerabilities", opt.groups, opt.tags, base=None)
         assess = scope_hosts(assess, "assessments", opt.groups, opt.tags)
     host_map = None if opt.skip_host_map else E.build_host_map(inv.hosts)
+    if host_map is not None and errors is not None:
+        try:
+            fits_broadcast(host_map)
+        except Exception as exc:
+            errors.append({"dataset": "host_map", "error": f"{type(exc).__name__}: {str(exc).splitlines()[0][:500]}"})
+            host_map = None
     if host_map is not None:
         apps = E.decorate_aid(apps, host_map).drop("_aid_matched")
     if opt.cpe_mode == "raw":
@@ -98,7 +110,7 @@ def enrich(inv: Inventory, options: EnrichOptions | None = None) -> dict[str, Da
 def export_inventory(datasets: Mapping[str, DataFrame], out_dir: str, fmt: str = "jsonl",
                      run_time: str = DEFAULT_RUN_TIME, base: str = render.DEFAULT_NAMESPACE_BASE,
                      metadata: Mapping | None = None, hits: DataFrame | None = None,
-                     zip_mode: str | None = None) -> DataFrame:
+                     zip_mode: str | None = None, errors: list[dict] | None = None) -> DataFrame:
     """Write the datasets in one layout and return ``(dataset, records)`` rows.
 
     ``fmt``: ``jsonl`` or ``xml`` (flat), ``document`` (one JSON document),
@@ -107,12 +119,12 @@ def export_inventory(datasets: Mapping[str, DataFrame], out_dir: str, fmt: str =
     """
     spark = next(iter(datasets.values())).sparkSession
     if fmt == "jsonl":
-        return flat.counts_frame(spark, flat.write_jsonl(datasets, out_dir, run_time, metadata))
+        return flat.counts_frame(spark, flat.write_jsonl(datasets, out_dir, run_time, metadata, errors))
     if fmt == "xml":
-        return flat.counts_frame(spark, flat.write_xml(datasets, out_dir, run_time, base, metadata))
+        return flat.counts_frame(spark, flat.write_xml(datasets, out_dir, run_time, base, metadata, errors))
     if fmt == "document":
         facts = {k: v for k, v in datasets.items() if k != "host_map"}
-        counts = document.write_inventory_json(facts, datasets.get("host_map"), out_dir, run_time)
+        counts = document.write_inventory_json(facts, datasets.get("host_map"), out_dir, run_time, errors)
         return flat.counts_frame(spark, counts)
     if fmt in ("by_host_jsonl", "by_host_xml"):
         facts = {k: v for k, v in datasets.items() if k != "host_map"}

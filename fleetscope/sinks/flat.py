@@ -67,21 +67,41 @@ def manifest_body(counts: Mapping[str, int], run_time: str, metadata: Mapping |
     return body
 
 
+def _write_each(datasets: Mapping[str, DataFrame], write_one, errors: list[dict] | None) -> dict[str, int]:
+    """Write every dataset; one that fails is reported and does not stop the others.
+
+    A failed dataset has no committed output (Spark's commit protocol), so its
+    count is 0 and it is listed in ``errors``.  Without an ``errors`` list the
+    first failure is raised.
+    """
+    counts = {}
+    for name, df in datasets.items():
+        try:
+            counts[name] = write_one(name, df)
+        except Exception as exc:
+            if errors is None:
+                raise
+            counts[name] = 0
+            errors.append({"dataset": name, "error": f"{type(exc).__name__}: {str(exc).splitlines()[0][:500]}"})
+    return counts
+
+
 def write_jsonl(datasets: Mapping[str, DataFrame], out_dir: str, run_time: str,
-                metadata: Mapping | None = None) -> dict[str, int]:
-    """``{dataset}.jsonl`` per dataset, then ``manifest.json`` with the counts."""
-    counts = {name: write_jsonl_dataset(df, storage.join(out_dir, f"{name}.jsonl"))
-              for name, df in datasets.items()}
+                metadata: Mapping | None = None, errors: list[dict] | None = None) -> dict[str, int]:
+    """``{dataset}.jsonl`` per dataset, then ``manifest.json`` with the counts (and errors, if any)."""
+    counts = _write_each(datasets, lambda name, df: write_jsonl_dataset(df, storage.join(out_dir, f"{name}.jsonl")),
+                         errors)
     storage.write_text(storage.join(out_dir, MANIFEST_JSON),
-                       json.dumps(manifest_body(counts, run_time, metadata), ensure_ascii=False) + "\n")
+                       json.dumps(manifest_body(counts, run_time, metadata, errors), ensure_ascii=False) + "\n")
     return counts
 
 
 def write_xml(datasets: Mapping[str, DataFrame], out_dir: str, run_time: str,
-              base: str = render.DEFAULT_NAMESPACE_BASE, metadata: Mapping | None = None) -> dict[str, int]:
-    """``{dataset}.xml`` documents, then ``manifest.xml``."""
-    counts = {name: write_xml_dataset(df, storage.join(out_dir, f"{name}.xml"), name, base)
-              for name, df in datasets.items()}
+              base: str = render.DEFAULT_NAMESPACE_BASE, metadata: Mapping | None = None,
+              errors: list[dict] | None = None) -> dict[str, int]:
+    """``{dataset}.xml`` documents, then ``manifest.xml`` (errors are left out of the XML manifest)."""
+    counts = _write_each(datasets, lambda name, df: write_xml_dataset(df, storage.join(out_dir, f"{name}.xml"),
+                                                                       name, base), errors)
     storage.write_text(storage.join(out_dir, MANIFEST_XML),
                        render.xml_manifest(manifest_body(counts, run_time, metadata), base))
     return counts

@@ -150,3 +150,17 @@ def test_custom_destination(spark, facts, tmp_path):
     lines = sum(len(open(os.path.join(d, f)).read().splitlines())
                 for d, _, fs in os.walk(os.path.join(out, "assessments")) for f in fs)
     assert lines == facts["assessments"].count()
+
+
+def test_failed_dataset_does_not_stop_the_others(spark, facts, tmp_path):
+    out = str(tmp_path / "partial")
+    broken = facts["assessments"].select(F.raise_error(F.lit("made-up failure")).alias("x"))
+    errors = []
+    counts = flat.write_jsonl({"applications": facts["applications"], "assessments": broken}, out, RUN,
+                              errors=errors)
+    manifest = json.loads(open(os.path.join(out, "manifest.json")).read())
+    assert counts["applications"] == facts["applications"].count() and counts["assessments"] == 0
+    assert manifest["partial"] == ["assessments"] and manifest["errors"][0]["dataset"] == "assessments"
+    clean = str(tmp_path / "clean")
+    flat.write_jsonl({"applications": facts["applications"]}, clean, RUN, errors=[])
+    assert "errors" not in json.loads(open(os.path.join(clean, "manifest.json")).read())
