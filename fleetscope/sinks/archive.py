@@ -9,6 +9,7 @@ fails the job.
 
 from __future__ import annotations
 
+import uuid
 import zipfile
 from typing import Iterator
 
@@ -21,15 +22,25 @@ TOP_LEVEL_MANIFESTS = ("manifest.json", "manifest.xml")
 
 
 def _zip_one(path: str) -> str:
+    """Archive one file next to itself, then remove it; safe to run again after a lost task.
+
+    The archive is written under a temporary name and renamed when complete;
+    a source that is already gone with its archive in place was finished by
+    an earlier attempt.
+    """
     target = path + ".zip"
+    if not storage.exists(path) and storage.exists(target):
+        return target
     member = path.rstrip("/").rsplit("/", 1)[-1]
-    with storage.open_output(target) as raw, zipfile.ZipFile(raw, "w", zipfile.ZIP_DEFLATED) as zf, \
+    tmp = target + f".tmp-{uuid.uuid4().hex[:8]}"
+    with storage.open_output(tmp) as raw, zipfile.ZipFile(raw, "w", zipfile.ZIP_DEFLATED) as zf, \
             storage.open_input(path) as src, zf.open(member, "w", force_zip64=True) as dst:
         while True:
             chunk = src.read(1 << 20)
             if not chunk:
                 break
             dst.write(chunk)
+    storage.move(tmp, target)
     storage.delete_file(path)
     return target
 
