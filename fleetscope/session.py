@@ -111,3 +111,20 @@ def spread(df):
     if df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores)
+
+
+def sizing_conf(input_bytes: int, cores: int, partition_bytes: int = 128 << 20) -> dict:
+    """Settings that keep each task's share of an input of ``input_bytes`` near ``partition_bytes``.
+
+    Shuffle partitions follow the data (at least two per core), file splits
+    and AQE's advisory size use the same target, and skewed partitions above
+    four times the target are split at run time.  For 100 TB at 128 MiB this
+    gives about 800,000 shuffle partitions before AQE coalesces small ones.
+    """
+    partitions = max(2 * cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
+    }
