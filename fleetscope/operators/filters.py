@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetscope.functions.keys import is_open
+from fleetscope.session import checkpoint_dir
 from fleetscope.functions.predicates import all_of, array_any
 from fleetscope.functions.tags import DEFAULT_TAG_PREFIX, normalize_tag_value
 from fleetscope.functions.text import contains_ci, equals_ci
@@ -202,6 +203,7 @@ def ranked(df: DataFrame, field: str, descending: bool = True, as_instant: bool
     only one count per partition reaches the driver, never a row.
     """
     ordered = sort_records(df, field, descending, as_instant, tie_breakers)
+    checkpoint_dir(df.sparkSession)
     with_id = ordered.withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
     part = F.shiftright("_mid", _PARTITION_SHIFT)
     local = F.col("_mid") - F.shiftleft(part, _PARTITION_SHIFT)
