@@ -164,3 +164,12 @@ def test_failed_dataset_does_not_stop_the_others(spark, facts, tmp_path):
     clean = str(tmp_path / "clean")
     flat.write_jsonl({"applications": facts["applications"]}, clean, RUN, errors=[])
     assert "errors" not in json.loads(open(os.path.join(clean, "manifest.json")).read())
+
+
+def test_by_host_file_names_match_layout(spark, facts, tmp_path):
+    from fleetscope.operators.summaries import host_file_layout
+    out = str(tmp_path / "names")
+    files = by_host.write_by_host(facts, out, RUN, "jsonl", rows_per_part=25)
+    written = {(r["host_key"], r["dataset"], r["file_name"]) for r in files.collect()}
+    expected = {(r["host_key"], r["dataset"], r["file_name"]) for r in host_file_layout(facts, RUN).collect()}
+    assert written == expected
