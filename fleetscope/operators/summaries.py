@@ -12,17 +12,11 @@ from typing import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetscope.functions.buckets import (OTHER_SEV, OTHER_STATUS, RULE_SEVERITY_BUCKETS, STATUS_BUCKETS,
+                                          mac_bucket, severity_bucket, status_bucket)
 from fleetscope.functions.keys import host_key
-from fleetscope.functions.text import strip
 from fleetscope.functions.timestamps import epoch_seconds, iso_text
 
-SEVERITY_BUCKETS = ("CRITICAL", "HIGH", "MEDIUM", "LOW")
-RULE_SEVERITY_BUCKETS = (*SEVERITY_BUCKETS, "INFORMATIONAL")
-STATUS_BUCKETS = ("fail", "pass", "manual", "unsupported")
-OTHER = "OTHER"
-OTHER_STATUS = "OTHER_STATUS"
-OTHER_SEV = "OTHER_SEV"
-NO_MAC = "NO_MAC"
 
 DATASET_ORDER = ("applications", "vulnerabilities", "assessments")
 
@@ -31,24 +25,10 @@ def _counted(df: DataFrame, *keys: Column) -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("records"))
 
 
-def mac_bucket(mac: str | Column = "host.current_mac_address") -> Column:
-    """'AB-' for a MAC starting with two hex digits and a hyphen, NO_MAC if missing, else OTHER."""
-    m = strip(F.col(mac) if isinstance(mac, str) else mac)
-    return (F.when(m.isNull() | (m == ""), F.lit(NO_MAC))
-            .when(m.rlike(r"^[0-9A-Fa-f]{2}-"), F.concat(F.upper(F.substring(m, 1, 2)), F.lit("-")))
-            .otherwise(F.lit(OTHER)))
-
-
 def application_mac_buckets(applications: DataFrame) -> DataFrame:
     return _counted(applications, mac_bucket().alias("bucket"))
 
 
-def severity_bucket(severity: str | Column = "cve.severity",
-                    buckets: tuple[str, ...] = SEVERITY_BUCKETS, other: str = OTHER) -> Column:
-    s = F.upper(F.col(severity) if isinstance(severity, str) else severity)
-    return F.when(s.isin(*buckets), s).otherwise(F.lit(other))
-
-
 def vulnerability_severity_buckets(vulnerabilities: DataFrame) -> DataFrame:
     """Findings per CVE severity bucket (callers pass the open findings)."""
     return _counted(vulnerabilities, severity_bucket().alias("bucket"))
@@ -59,11 +39,6 @@ def assessment_severity_buckets(assessments: DataFrame) -> DataFrame:
                     severity_bucket("finding.rule.severity", RULE_SEVERITY_BUCKETS).alias("bucket"))
 
 
-def status_bucket(status: str | Column = "finding.status") -> Column:
-    s = F.lower(F.col(status) if isinstance(status, str) else status)
-    return F.when(s.isin(*STATUS_BUCKETS), s).otherwise(F.lit(OTHER_STATUS))
-
-
 def assessment_status_severity_matrix(assessments: DataFrame) -> DataFrame:
     """All 30 (status, severity) cells with their counts, zero cells included."""
     spark = assessments.sparkSession

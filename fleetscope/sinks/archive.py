@@ -74,11 +74,3 @@ def zip_files(spark: SparkSession, export_dir: str, files_per_task: int = 64) ->
     out = listing.repartition(slices).mapInArrow(_zip_task, "path STRING, archive STRING")
     # The job runs once here; its result is one pair of file names per file.
     return spark.createDataFrame(out.collect(), out.schema)
-
-
-def archive_members(path: str) -> list[str]:
-    with storage.open_input(path) as raw:
-        data = raw.read()
-    import io
-    with zipfile.ZipFile(io.BytesIO(data)) as zf:
-        return zf.namelist()

@@ -119,11 +119,3 @@ class JsonLinesFolder(RecordDestination):
     def close(self) -> None:
         if self._out is not None:
             self._out.close()
-
-
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    out = None
-    for f in frames:
-        out = f if out is None else out.unionByName(f, allowMissingColumns=True)
-    return out
-

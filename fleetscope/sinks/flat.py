@@ -130,9 +130,5 @@ def read_xml_records(spark, path: str, schema, record_tag: str = "record") -> Da
                            for f in schema.fields])
 
 
-def read_jsonl(spark, path: str, schema) -> DataFrame:
-    return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
-
-
 def counts_frame(spark, counts: Mapping[str, int], label: str = "dataset") -> DataFrame:
     return spark.createDataFrame([(k, int(v)) for k, v in counts.items()], f"{label} STRING, records BIGINT")

@@ -10,12 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetscope.functions.buckets import OTHER, SEVERITY_BUCKETS, severity_bucket
 from fleetscope.functions.keys import is_open
 from fleetscope.sources.tables import read_table
 
-# Bucket names used to split findings by CVE severity.
-SEVERITY_BUCKETS = ("CRITICAL", "HIGH", "MEDIUM", "LOW")
-OTHER = "OTHER"
 
 
 def _apply(df: DataFrame, where: Column | str | None) -> DataFrame:
@@ -57,12 +55,6 @@ def scan_host_groups(spark: SparkSession, base_dir: str, name: str | None = None
     return df
 
 
-def severity_bucket(severity: str | Column = "cve.severity") -> Column:
-    """CRITICAL, HIGH, MEDIUM or LOW after upper-casing, else OTHER."""
-    s = F.upper(F.col(severity) if isinstance(severity, str) else severity)
-    return F.when(s.isin(*SEVERITY_BUCKETS), s).otherwise(F.lit(OTHER))
-
-
 def severity_slices(vulnerabilities: DataFrame) -> dict[str, DataFrame]:
     """Split findings into one slice per severity bucket, as extracts are landed."""
     bucket = severity_bucket()

@@ -105,7 +105,3 @@ ENRICHED = {
     + f", iavm_notices ARRAY<{NOTICE}>",
     "host_map": HOST_MAP,
 }
-
-
-def struct_type(ddl: str) -> StructType:
-    return StructType.fromDDL(ddl)
