@@ -63,19 +63,6 @@ def scan_host_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 SCAN_HOST_GROUPS_SQL = "SELECT id, name, group_type, _seq FROM host_groups"
 
 
-def union_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Findings split into severity slices, then put back together with a plain union."""
-    vulns = _t(spark, data_dir, "vulnerabilities")
-    slices = scans.severity_slices(vulns)
-    return scans.union_extracts(list(slices.values())).select("_seq", "id", "bucket")
-
-
-UNION_EXTRACTS_SQL = """
-SELECT _seq, id, CASE WHEN upper(cve.severity) IN ('CRITICAL', 'HIGH', 'MEDIUM', 'LOW')
-                      THEN upper(cve.severity) ELSE 'OTHER' END AS bucket
-FROM vulnerabilities
-"""
-
 
 # --- Predicates -------------------------------------------------------------------------------
 

@@ -66,3 +66,12 @@ def test_scan_defaults(spark, sf0001):
     assert scans.scan_assessments(spark, sf0001).count() == read_table(spark, sf0001, "assessments").count()
     groups = scans.scan_host_groups(spark, sf0001, name="Cloud Lab", group_type="static")
     assert all(r["name"] == "Cloud Lab" and r["group_type"] == "static" for r in groups.collect())
+
+
+def test_union_of_slices_keeps_every_row(spark, sf0001):
+    from helpers import rows
+    vulns = read_table(spark, sf0001, "vulnerabilities")
+    slices = scans.severity_slices(vulns)
+    assert sorted(slices) == ["CRITICAL", "HIGH", "LOW", "MEDIUM", "OTHER"]
+    union = scans.union_extracts(list(slices.values()))
+    assert rows(union.drop("bucket")) == rows(vulns)
