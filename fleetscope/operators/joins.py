@@ -9,6 +9,8 @@ shuffle partition that null keys hash to.
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,10 +24,18 @@ def broadcast_bound(df: DataFrame) -> int:
     return int(conf) if conf else DEFAULT_BROADCAST_ROWS
 
 
+# Answers per DataFrame object: one object is one plan over one listing of files,
+# so checking it again within a job would only repeat the same count.
+_CHECKED: "weakref.WeakKeyDictionary[DataFrame, dict[int, bool]]" = weakref.WeakKeyDictionary()
+
+
 def fits_broadcast(dim: DataFrame, max_rows: int | None = None) -> bool:
     """True when ``dim`` has at most ``max_rows`` rows (reads at most bound + 1 rows)."""
     bound = broadcast_bound(dim) if max_rows is None else max_rows
-    return dim.limit(bound + 1).count() <= bound
+    known = _CHECKED.setdefault(dim, {})
+    if bound not in known:
+        known[bound] = dim.limit(bound + 1).count() <= bound
+    return known[bound]
 
 
 def checked_broadcast(dim: DataFrame, max_rows: int | None = None) -> DataFrame:
@@ -36,8 +46,13 @@ def checked_broadcast(dim: DataFrame, max_rows: int | None = None) -> DataFrame:
     return F.broadcast(dim) if fits_broadcast(dim, max_rows) else dim
 
 
+def broadcast_like(source: DataFrame, derived: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """``derived`` (a projection of ``source``, no larger) broadcast when ``source`` fits."""
+    return F.broadcast(derived) if fits_broadcast(source, max_rows) else derived
+
+
 def lookup_join(fact: DataFrame, fact_key: Column, dim: DataFrame, dim_key: str,
-                max_rows: int | None = None) -> DataFrame:
+                max_rows: int | None = None, small: bool | None = None) -> DataFrame:
     """Left join ``fact`` to ``dim`` on ``fact_key == dim[dim_key]``, keeping every fact row.
 
     ``dim`` must be unique on ``dim_key``, so the row count never changes.  A
@@ -46,7 +61,9 @@ def lookup_join(fact: DataFrame, fact_key: Column, dim: DataFrame, dim_key: str,
     of keyless rows cannot skew one reducer.
     """
     keyed = fact.withColumn("_lookup_key", fact_key)
-    if fits_broadcast(dim, max_rows):
+    if small is None:
+        small = fits_broadcast(dim, max_rows)
+    if small:
         joined = keyed.join(F.broadcast(dim), keyed["_lookup_key"] == dim[dim_key], "left")
         return joined.drop("_lookup_key")
     with_key = keyed.where(F.col("_lookup_key").isNotNull())

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetscope.functions.keys import host_key, is_open
-from fleetscope.operators.joins import checked_broadcast, lookup_join
+from fleetscope.operators.joins import broadcast_like, checked_broadcast, fits_broadcast, lookup_join
 from fleetscope.sources.notices import read_notice_xref
 
 NOTICE_FIELDS = ("iavm_number", "iavm_severity", "iavm_title")
@@ -58,7 +58,7 @@ def decorate_vulnerability_notices(vulnerabilities: DataFrame, index: DataFrame,
     key = F.when(vid.isNull() | (vid == ""), F.col("cve.id")).otherwise(vid)
     idx = index.select(F.col("cve_id").alias("_k"), F.col("notices").alias("_n"))
     keyed = vulnerabilities.withColumn(key_col, key)
-    joined = lookup_join(keyed, F.nullif(F.col(key_col), F.lit("")), idx, "_k")
+    joined = lookup_join(keyed, F.nullif(F.col(key_col), F.lit("")), idx, "_k", small=fits_broadcast(index))
     return joined.withColumn("iavm_notices", F.col("_n")).drop("_k", "_n")
 
 
@@ -72,7 +72,7 @@ def list_lookup(df: DataFrame, list_col: Column, index: DataFrame, out_col: str)
     with_list = df.withColumn("_list", list_col)
     lists = with_list.select("_list").where(F.size("_list") > 0).distinct()
     entries = lists.select("_list", F.posexplode("_list").alias("_pos", "_entry"))
-    idx = checked_broadcast(index.select(F.col("cve_id").alias("_entry"), F.col("notices").alias("_vals")))
+    idx = broadcast_like(index, index.select(F.col("cve_id").alias("_entry"), F.col("notices").alias("_vals")))
     hits = entries.join(idx, "_entry")
     per_list = hits.groupBy("_list").agg(
         F.flatten(F.transform(F.sort_array(F.collect_list(F.struct("_pos", "_vals"))),
