@@ -306,6 +306,22 @@ FROM vulnerabilities WHERE aid = (SELECT aid FROM a) ORDER BY _seq, id LIMIT 100
 """
 
 
+def records_by_aid_bucketed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``records_by_aid`` served from the host-bucketed layout: write it, then read one bucket."""
+    from fleetscope import session, storage
+    from fleetscope.sinks.host_buckets import read_host_rows, write_host_buckets
+    vulns = _t(spark, data_dir, "vulnerabilities")
+    first = vulns.orderBy("_seq").select("aid").limit(1).collect()
+    aid = first[0]["aid"] if first else ""
+    layout = storage.join(session.new_run_dir(spark, "host_buckets"), "vulnerabilities")
+    write_host_buckets(vulns, layout)
+    page = Q.paginate(read_host_rows(spark, layout, aid).select("_seq", "id"), [F.col("_seq"), F.col("id")], 100, 0)
+    return page.rows.select("_seq", "id", F.lit(page.total).cast("bigint").alias("total"))
+
+
+RECORDS_BY_AID_BUCKETED_SQL = RECORDS_BY_AID_SQL
+
+
 def query_vulnerabilities_page(spark: SparkSession, data_dir: str) -> DataFrame:
     vulns = _t(spark, data_dir, "vulnerabilities")
     matched = Q.filter_vulnerabilities(vulns, is_suppressed=False, q="critical")

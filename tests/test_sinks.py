@@ -173,3 +173,16 @@ def test_by_host_file_names_match_layout(spark, facts, tmp_path):
     written = {(r["host_key"], r["dataset"], r["file_name"]) for r in files.collect()}
     expected = {(r["host_key"], r["dataset"], r["file_name"]) for r in host_file_layout(facts, RUN).collect()}
     assert written == expected
+
+
+def test_host_bucket_lookup_reads_one_bucket(spark, facts, tmp_path):
+    from fleetscope.sinks.host_buckets import read_host_rows, write_host_buckets
+    path = str(tmp_path / "buckets")
+    vulns = facts["vulnerabilities"]
+    write_host_buckets(vulns, path, buckets=16)
+    aid = vulns.where("aid <> ''").select("aid").first()["aid"]
+    got = read_host_rows(spark, path, aid, buckets=16)
+    assert rows(got.select(*vulns.columns)) == rows(vulns.where(F.col("aid") == aid))
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(host_bucket" in plan and "= " in plan.split("PartitionFilters: ")[1].split("]")[0]
+    assert len({r["host_bucket"] for r in spark.read.parquet(path).select("host_bucket").distinct().collect()}) > 1
