@@ -16,7 +16,7 @@ from fleetscope import session, storage
 from fleetscope.operators import notices as N
 from fleetscope.plans.lookups import XREF_SQL
 from fleetscope.operators import transforms as T
-from fleetscope.plans.inventory import DEFAULT_RUN_TIME, Inventory, enrich, scoped_datasets
+from fleetscope.plans.inventory import DEFAULT_RUN_TIME, Inventory, enrich, run_metadata, scoped_datasets
 from fleetscope.plans.inventory import export_inventory as run_export
 from fleetscope.sinks import by_host, document, fanout, flat, render
 from fleetscope.sinks.archive import zip_files as zip_export_files
@@ -73,8 +73,10 @@ def export_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flat JSON Lines export of the four datasets plus ``manifest.json``."""
     out = session.new_run_dir(spark, "export_inventory")
     errors: list[dict] = []
-    datasets = enrich(Inventory.load(spark, data_dir), errors=errors)
-    return run_export(datasets, storage.join(out, "export"), "jsonl", RUN_TIME, errors=errors)
+    inv = Inventory.load(spark, data_dir)
+    datasets = enrich(inv, errors=errors)
+    return run_export(datasets, storage.join(out, "export"), "jsonl", RUN_TIME,
+                      metadata=run_metadata(inv, "export_inventory"), errors=errors)
 
 
 EXPORT_INVENTORY_SQL = EXPORT_COUNTS_SQL
@@ -84,8 +86,10 @@ def export_inventory_xml(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flat XML export: one namespaced document per dataset plus ``manifest.xml``."""
     out = session.new_run_dir(spark, "export_inventory_xml")
     errors: list[dict] = []
-    datasets = enrich(Inventory.load(spark, data_dir), errors=errors)
-    return run_export(datasets, storage.join(out, "export"), "xml", RUN_TIME, errors=errors)
+    inv = Inventory.load(spark, data_dir)
+    datasets = enrich(inv, errors=errors)
+    return run_export(datasets, storage.join(out, "export"), "xml", RUN_TIME,
+                      metadata=run_metadata(inv, "export_inventory_xml"), errors=errors)
 
 
 EXPORT_INVENTORY_XML_SQL = EXPORT_COUNTS_SQL
@@ -110,7 +114,7 @@ def export_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
     datasets = enrich(inv)
     facts = {k: v for k, v in datasets.items() if k != "host_map"}
     files = by_host.write_by_host(facts, storage.join(out, "by_host"), RUN_TIME, "jsonl",
-                                  hits=_hits(facts, inv.notice_feed))
+                                  hits=_hits(facts, inv.notice_feed), metadata=run_metadata(inv, "export_by_host"))
     return files.select("host_key", "dataset", "records")
 
 
@@ -123,7 +127,7 @@ def export_by_host_xml(spark: SparkSession, data_dir: str) -> DataFrame:
     inv = Inventory.load(spark, data_dir)
     facts = {k: v for k, v in enrich(inv).items() if k != "host_map"}
     files = by_host.write_by_host(facts, storage.join(out, "by_host"), RUN_TIME, "xml",
-                                  hits=_hits(facts, inv.notice_feed))
+                                  hits=_hits(facts, inv.notice_feed), metadata=run_metadata(inv, "export_by_host_xml"))
     return files.select("host_key", "dataset", "records")
 
 

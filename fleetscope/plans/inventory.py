@@ -21,6 +21,7 @@ from dataclasses import dataclass, field
 from typing import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetscope.operators import enrich as E
 from fleetscope.operators import notices as N
@@ -69,6 +70,22 @@ class EnrichOptions:
     extra: dict = field(default_factory=dict)
 
 
+def run_metadata(inv: Inventory, command: str) -> dict:
+    """Provenance written into manifests: application, version, job and the feed's generation date.
+
+    The generation date is the latest one the feed files carry (one aggregate value), left out
+    when no file carries one.
+    """
+    from fleetscope import APP_NAME, __version__
+    from fleetscope.sources.notices import read_notice_metadata
+    meta = {"app_name": APP_NAME, "app_version": __version__, "command": command}
+    if inv.notice_feed is not None:
+        latest = read_notice_metadata(inv.notice_feed).agg(F.max("date_generated").alias("d")).first()["d"]
+        if latest:
+            meta["iavm_date_generated"] = latest
+    return meta
+
+
 def enrich(inv: Inventory, options: EnrichOptions | None = None,
            errors: list[dict] | None = None) -> dict[str, DataFrame]:
     """The export datasets, in export order; ``host_map`` is absent when skipped.

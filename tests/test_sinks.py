@@ -186,3 +186,16 @@ def test_host_bucket_lookup_reads_one_bucket(spark, facts, tmp_path):
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(host_bucket" in plan and "= " in plan.split("PartitionFilters: ")[1].split("]")[0]
     assert len({r["host_bucket"] for r in spark.read.parquet(path).select("host_bucket").distinct().collect()}) > 1
+
+
+def test_export_manifest_carries_provenance(spark, sf0001, tmp_path):
+    from fleetscope.plans.inventory import Inventory, enrich, export_inventory, run_metadata
+    inv = Inventory.load(spark, sf0001)
+    meta = run_metadata(inv, "export_inventory")
+    out = str(tmp_path / "prov")
+    export_inventory(enrich(inv), out, "jsonl", metadata=meta, errors=[])
+    manifest = json.loads(open(os.path.join(out, "manifest.json")).read())
+    assert manifest["app_name"] == "fleetscope" and manifest["command"] == "export_inventory"
+    assert manifest["iavm_date_generated"] == max(r["date_generated"] for r in inv.notice_feed.collect()
+                                                 if r["date_generated"] and r["date_generated"].strip()).strip()
+    assert set(manifest["counts"]) == {"applications", "vulnerabilities", "assessments", "host_map"}
