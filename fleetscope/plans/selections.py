@@ -102,7 +102,7 @@ def filter_since(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FILTER_SINCE_SQL = """
-SELECT _seq, id, try_cast(updated_timestamp AS TIMESTAMPTZ) AS updated_at FROM assessments
+SELECT _seq, id, try_cast(updated_timestamp AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS updated_at FROM assessments
 WHERE try_cast(updated_timestamp AS TIMESTAMPTZ) >= TIMESTAMPTZ '2025-10-01 00:00:00+00'
 """
 
