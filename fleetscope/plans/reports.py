@@ -203,6 +203,31 @@ def validate_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.validate_all(datasets)
 
 
+def _validation_sql() -> str:
+    """One UNION ALL branch per record rule, in DuckDB."""
+    iso = r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})"
+    branches = []
+    for table, fields in V.REQUIRED.items():
+        for f in fields:
+            cond = f"{f} IS NULL" if f == "finding" else f"({f} IS NULL OR {f} = '')"
+            branches.append(f"SELECT '{table}' AS dataset, _seq, id, '{f}' AS field, 'required' AS rule "
+                            f"FROM {table} WHERE {cond}")
+    for table, enums in V.ENUMS.items():
+        for f, allowed in enums.items():
+            values = ", ".join(f"'{v}'" for v in allowed)
+            branches.append(f"SELECT '{table}', _seq, id, '{f}', 'enum' FROM {table} "
+                            f"WHERE {f} IS NOT NULL AND {f} <> '' AND {f} NOT IN ({values})")
+    for table, fields in V.TIMESTAMPS.items():
+        for f in fields:
+            branches.append(f"SELECT '{table}', _seq, id, '{f}', 'date-time' FROM {table} "
+                            f"WHERE {f} IS NOT NULL AND {f} <> '' AND NOT (regexp_full_match({f}, '{iso}') "
+                            f"AND try_cast({f} AS TIMESTAMPTZ) IS NOT NULL)")
+    return "\nUNION ALL\n".join(branches)
+
+
+VALIDATE_RECORDS_SQL = _validation_sql()
+
+
 def write_validation(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Write the violations table and each table's quarantined rows; returns the violations."""
     violations = validate_records(spark, data_dir)
