@@ -40,13 +40,17 @@ def build_session(master: str | None = None, app_name: str = "fleetscope",
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the setting is absent (a local test session) a private folder is
-    created and registered, so ``DataFrame.checkpoint`` works as well.
+    When the setting is absent in a local session (tests, a laptop) a private
+    folder is created and registered, so ``DataFrame.checkpoint`` works as
+    well; on a cluster the setting is required.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            # A folder on the driver's disk would not be shared with the executors.
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         base = tempfile.mkdtemp(prefix="fleetscope-ckpt-")
         spark.sparkContext.setCheckpointDir(base)
         spark.conf.set("spark.checkpoint.dir", base)
