@@ -178,23 +178,6 @@ SELECT (SELECT count(DISTINCT host_key) FROM r) AS total_aids,
 """
 
 
-# --- Freshness ------------------------------------------------------------------------------
-
-def landing_runs(vulnerabilities: DataFrame) -> tuple[DataFrame, str]:
-    """Run manifests per landing day of the findings plus an unknown run, and ``as_of``.
-
-    ``as_of`` is the latest landing plus one hour (one aggregate value).
-    """
-    spark = vulnerabilities.sparkSession
-    runs = vulnerabilities.groupBy(F.date_format("landed_at", "yyyy-MM-dd").alias("run_id")).agg(
-        F.max("landed_at").alias("loaded_at"))
-    unknown = spark.createDataFrame([("unknown", None)], "run_id STRING, loaded_at TIMESTAMP")
-    latest = vulnerabilities.agg(F.max("landed_at").alias("m")).first()["m"]
-    from datetime import timedelta, timezone
-    as_of = (latest.astimezone(timezone.utc) if latest.tzinfo else latest.replace(tzinfo=timezone.utc)) \
-        + timedelta(hours=1)
-    return runs.unionByName(unknown), as_of.strftime("%Y-%m-%dT%H:%M:%S.%fZ")
-
 
 # --- Quality ---------------------------------------------------------------------------------
 

@@ -54,7 +54,8 @@ def _zip_task(batches: Iterator[pa.RecordBatch]):
 def zip_files(spark: SparkSession, export_dir: str, files_per_task: int = 64) -> DataFrame:
     """Zip every data file under ``export_dir`` (written by this job) into its own archive.
 
-    Returns ``(path, archive)`` rows.  Hidden and bookkeeping files (names
+    Returns ``(path, archive)`` rows, kept as a small Parquet table in a
+    bookkeeping folder of the export.  Hidden and bookkeeping files (names
     starting with '_' or '.') and the top-level manifests are left as they are.
     """
     files = []
@@ -72,5 +73,7 @@ def zip_files(spark: SparkSession, export_dir: str, files_per_task: int = 64) ->
     listing = spark.createDataFrame([(f,) for f in files], "path STRING")
     slices = max(1, (len(files) + files_per_task - 1) // files_per_task)
     out = listing.repartition(slices).mapInArrow(_zip_task, "path STRING, archive STRING")
-    # The job runs once here; its result is one pair of file names per file.
-    return spark.createDataFrame(out.collect(), out.schema)
+    # The job runs once, here; its (path, archive) rows stay a table beside the export.
+    result = storage.join(export_dir, f"_archives-{uuid.uuid4().hex[:8]}")
+    out.write.parquet(result)
+    return spark.read.parquet(result)
