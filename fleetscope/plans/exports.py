@@ -242,6 +242,9 @@ def write_custom(spark: SparkSession, data_dir: str) -> DataFrame:
     return fanout.write_custom(_raw_facts(spark, data_dir), fanout.JsonLinesFolder(storage.join(out, "delivered")))
 
 
+WRITE_CUSTOM_SQL = RAW_COUNTS_SQL
+
+
 def render_xml_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record of the three datasets as its XML element text."""
     parts = []
@@ -278,6 +281,13 @@ def apply_transforms(spark: SparkSession, data_dir: str) -> DataFrame:
             .unionByName(assess.select(F.lit("assessments").alias("dataset"), "_seq", "id")))
 
 
+APPLY_TRANSFORMS_SQL = """
+SELECT 'applications' AS dataset, _seq, id FROM applications WHERE coalesce(is_suspicious, false)
+UNION ALL SELECT 'vulnerabilities', _seq, id FROM vulnerabilities
+UNION ALL SELECT 'assessments', _seq, id FROM assessments
+"""
+
+
 # --- Streaming -------------------------------------------------------------------------------------
 
 def stream_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -277,6 +277,15 @@ def evaluation_logic_details(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.evaluation_logic_details(_t(spark, data_dir, "assessments"), _t(spark, data_dir, "vulnerabilities"))
 
 
+EVALUATION_LOGIC_DETAILS_SQL = """
+SELECT DISTINCT id, source FROM (
+  SELECT finding.evaluation_logic.id AS id, 'assessments' AS source FROM assessments
+  UNION ALL
+  SELECT app.evaluation_logic.id, 'vulnerabilities' FROM (SELECT unnest(apps) AS app FROM vulnerabilities))
+WHERE id IS NOT NULL AND id <> ''
+"""
+
+
 def strip_compliance_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assessments without compliance mappings; ``changed`` marks rows that had a rule."""
     out = E.strip_compliance_mappings(_t(spark, data_dir, "assessments"))
