@@ -199,3 +199,19 @@ def test_export_manifest_carries_provenance(spark, sf0001, tmp_path):
     assert manifest["iavm_date_generated"] == max(r["date_generated"] for r in inv.notice_feed.collect()
                                                  if r["date_generated"] and r["date_generated"].strip()).strip()
     assert set(manifest["counts"]) == {"applications", "vulnerabilities", "assessments", "host_map"}
+
+
+def test_finalize_skips_hosts_an_earlier_attempt_published(spark, tmp_path):
+    from fleetscope.sinks.by_host import _finalize
+    import pyarrow as pa
+    out = str(tmp_path / "retry")
+    os.makedirs(os.path.join(out, "aaa"))
+    # The host "aaa" is already published and its staged parts are gone.
+    run = _finalize(str(tmp_path / "stage"), str(tmp_path / "final"), out, 1, "jsonl", "jsonl",
+                    render.DEFAULT_NAMESPACE_BASE, {"generated_at": "x"}, None)
+    batch = pa.RecordBatch.from_pylist([{"host_key": "aaa", "cid12": "c",
+                                         "files": [{"dataset": "applications", "records": 3, "salts": [0], "rank": 0}],
+                                         "iavm": None}])
+    out_rows = list(run(iter([batch])))[0].to_pylist()
+    assert out_rows == [{"host_key": "aaa", "dataset": "applications", "records": 3,
+                         "file_name": "applications--c--aaa--1.jsonl", "members": 2}]
