@@ -1,6 +1,6 @@
 """A current-state table of findings, kept up to date by idempotent merges.
 
-The table is a folder of immutable versions (``v00000001/`` ...) plus a
+The table is a folder of immutable versions (``v00000001-<id>/`` ...) plus a
 ``_current`` pointer naming the live one.  A merge reads the live version,
 unions the new deliveries, keeps the row with the largest ``_seq`` per ``id``
 (``max_by`` with partial aggregation, so the shuffle carries one row per id and
@@ -12,6 +12,8 @@ split yields the same table as one merge of everything.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,8 +53,9 @@ def merge_latest(spark: SparkSession, table_dir: str, updates: DataFrame, key: s
     merged_input = incoming if existing is None else existing.select(*cols).unionByName(incoming)
     merged = latest_rows(merged_input, key, order_col)
     version = current_version(spark, table_dir)
-    number = int(version[1:]) + 1 if version else 1
-    target = f"v{number:08d}"
-    merged.write.mode("overwrite").parquet(storage.join(table_dir, target))
+    number = int(version[1:9]) + 1 if version else 1
+    # A fresh folder per attempt: a failed merge leaves its folder unreferenced and nothing is overwritten.
+    target = f"v{number:08d}-{uuid.uuid4().hex[:8]}"
+    merged.write.mode("errorifexists").parquet(storage.join(table_dir, target))
     storage.write_text(storage.join(table_dir, POINTER), target + "\n")
     return spark.read.parquet(storage.join(table_dir, target))
