@@ -19,7 +19,6 @@ from fleetscope.operators import transforms as T
 from fleetscope.plans.inventory import DEFAULT_RUN_TIME, Inventory, enrich, run_metadata, scoped_datasets
 from fleetscope.plans.inventory import export_inventory as run_export
 from fleetscope.sinks import by_host, document, fanout, flat, render
-from fleetscope.sinks.archive import zip_files as zip_export_files
 from fleetscope.sources.tables import read_table, stream_table
 from fleetscope.streaming import counters as SC
 from fleetscope.streaming import export as SE
@@ -170,11 +169,12 @@ ZIP_BY_HOST_SQL = f"SELECT host_key, count(DISTINCT dataset) + 1 AS members FROM
 
 
 def zip_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flat export whose data files are each zipped; top-level manifests stay plain."""
+    """Flat JSON Lines export whose data files are each zipped; the manifest stays plain."""
     out = session.new_run_dir(spark, "zip_files")
     target = storage.join(out, "export")
-    run_export(enrich(Inventory.load(spark, data_dir)), target, "jsonl", RUN_TIME)
-    return zip_export_files(spark, target)
+    inv = Inventory.load(spark, data_dir)
+    flat.write_jsonl(enrich(inv), target, RUN_TIME, run_metadata(inv, "zip_files"), errors=[], archive=True)
+    return spark.read.parquet(storage.join(target, flat.ARCHIVES))
 
 
 # --- Writers over the tables as given -------------------------------------------------------------

@@ -1,10 +1,9 @@
 """Archives of written export files, made on the executors.
 
-``zip_files`` turns every data file of an export into its own one-member
-``name.zip`` (top-level manifests stay plain).  The file list is metadata; the
-compression itself runs as a Spark job, one task per slice of files, each
-streaming bytes from the source into the archive.  A failure in any archive
-fails the job.
+``zip_each`` turns files a writer has just produced into one-member
+``name.zip`` archives.  The file list is metadata; the compression itself runs
+as a Spark job, one task per slice of files, each streaming bytes from the
+source into the archive.  A failure in any archive fails the job.
 """
 
 from __future__ import annotations
@@ -18,8 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetscope import session, storage
 
-TOP_LEVEL_MANIFESTS = ("manifest.json", "manifest.xml")
-
 
 def _zip_one(path: str) -> str:
     """Archive one file next to itself, then remove it; safe to run again after a lost task.
@@ -51,29 +48,17 @@ def _zip_task(batches: Iterator[pa.RecordBatch]):
         yield pa.RecordBatch.from_pydict({"path": paths, "archive": [_zip_one(p) for p in paths]})
 
 
-def zip_files(spark: SparkSession, export_dir: str, files_per_task: int = 64) -> DataFrame:
-    """Zip every data file under ``export_dir`` (written by this job) into its own archive.
+def zip_each(spark: SparkSession, files: list[str], result_dir: str, files_per_task: int = 64) -> DataFrame:
+    """Zip each of ``files`` (written by the caller in this run) into its own archive, in parallel.
 
-    Returns ``(path, archive)`` rows, kept as a small Parquet table in a
-    bookkeeping folder of the export.  Hidden and bookkeeping files (names
-    starting with '_' or '.') and the top-level manifests are left as they are.
+    The originals are removed once their archive is complete.  Returns
+    ``(path, archive)`` rows, kept as a small Parquet table in ``result_dir``.
     """
-    files = []
-    for p in storage.list_files(export_dir):
-        rel = p[len(export_dir):].lstrip("/")
-        name = rel.rsplit("/", 1)[-1]
-        if rel in TOP_LEVEL_MANIFESTS or name.endswith(".zip"):
-            continue
-        if any(part.startswith(("_", ".")) for part in rel.split("/")):
-            continue
-        files.append(p)
     if not files:
         return spark.createDataFrame([], "path STRING, archive STRING")
     session.ship_package(spark)
     listing = spark.createDataFrame([(f,) for f in files], "path STRING")
     slices = max(1, (len(files) + files_per_task - 1) // files_per_task)
     out = listing.repartition(slices).mapInArrow(_zip_task, "path STRING, archive STRING")
-    # The job runs once, here; its (path, archive) rows stay a table beside the export.
-    result = storage.join(export_dir, f"_archives-{uuid.uuid4().hex[:8]}")
-    out.write.parquet(result)
-    return spark.read.parquet(result)
+    out.write.parquet(result_dir)
+    return spark.read.parquet(result_dir)

@@ -86,11 +86,26 @@ def _write_each(datasets: Mapping[str, DataFrame], write_one, errors: list[dict]
     return counts
 
 
+ARCHIVES = "_archives"
+
+
 def write_jsonl(datasets: Mapping[str, DataFrame], out_dir: str, run_time: str,
-                metadata: Mapping | None = None, errors: list[dict] | None = None) -> dict[str, int]:
-    """``{dataset}.jsonl`` per dataset, then ``manifest.json`` with the counts (and errors, if any)."""
+                metadata: Mapping | None = None, errors: list[dict] | None = None,
+                archive: bool = False) -> dict[str, int]:
+    """``{dataset}.jsonl`` per dataset, then ``manifest.json`` with the counts (and errors, if any).
+
+    With ``archive``, every data file just written is replaced by a one-member
+    zip archive before the manifest is written (the manifest stays plain); the
+    ``(path, archive)`` pairs are kept in ``{out_dir}/_archives``.
+    """
     counts = _write_each(datasets, lambda name, df: write_jsonl_dataset(df, storage.join(out_dir, f"{name}.jsonl")),
                          errors)
+    if archive:
+        from fleetscope.sinks.archive import zip_each
+        written = [f for name in datasets for f in storage.list_files(storage.join(out_dir, f"{name}.jsonl"))
+                   if not storage_name(f).startswith(("_", "."))]
+        spark = next(iter(datasets.values())).sparkSession
+        zip_each(spark, written, storage.join(out_dir, ARCHIVES))
     storage.write_text(storage.join(out_dir, MANIFEST_JSON),
                        json.dumps(manifest_body(counts, run_time, metadata, errors), ensure_ascii=False) + "\n")
     return counts

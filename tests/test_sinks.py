@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from fleetscope import storage
 from fleetscope.sinks import by_host, document, fanout, flat, render
-from fleetscope.sinks.archive import zip_files
 from fleetscope.sources.tables import read_table
 from helpers import rows
 
@@ -122,14 +121,18 @@ def test_zip_by_host_and_unsafe_keys(spark, tmp_path):
     assert {r["members"] for r in files.collect()} == {2}
 
 
-def test_zip_files_keeps_manifest_plain(spark, facts, tmp_path):
+def test_archived_jsonl_keeps_manifest_plain(spark, facts, tmp_path):
     out = str(tmp_path / "flat")
-    flat.write_jsonl({"assessments": facts["assessments"]}, out, RUN)
-    zipped = zip_files(spark, out).collect()
-    assert zipped and all(r["archive"].endswith(".zip") for r in zipped)
-    assert os.path.exists(os.path.join(out, "manifest.json"))
-    with zipfile.ZipFile(zipped[0]["archive"]) as zf:
-        assert len(zf.namelist()) == 1
+    counts = flat.write_jsonl({"assessments": facts["assessments"]}, out, RUN, archive=True)
+    zipped = spark.read.parquet(os.path.join(out, flat.ARCHIVES)).collect()
+    assert zipped and all(r["archive"].endswith(".zip") and not os.path.exists(r["path"]) for r in zipped)
+    assert json.loads(open(os.path.join(out, "manifest.json")).read())["counts"] == counts
+    lines = 0
+    for r in zipped:
+        with zipfile.ZipFile(r["archive"]) as zf:
+            assert len(zf.namelist()) == 1
+            lines += len(zf.read(zf.namelist()[0]).decode("utf-8").splitlines())
+    assert lines == facts["assessments"].count()
 
 
 def test_fanout_rejects_unknown_format_before_writing(spark, facts, tmp_path):
