@@ -64,7 +64,7 @@ def write_inventory_json(datasets: Mapping[str, DataFrame], host_map: DataFrame
 
     ``errors`` (``[{"dataset", "error"}]``) appear in the document only when given.
     """
-    storage.makedirs(doc_dir)
+    storage.require_empty(doc_dir)
     scratch_root = storage.join(doc_dir, f"_scratch-{uuid.uuid4().hex[:8]}")
     sections = [s for s in ARRAY_SECTIONS if s in datasets]
     frames = {s: datasets[s] for s in sections}

@@ -138,3 +138,10 @@ def concat(parts: Iterable[str], target: str) -> None:
 def size(path: str) -> int:
     fs, p = _split(path)
     return fs.get_file_info(p).size or 0
+
+
+def require_empty(path: str) -> None:
+    """Create ``path`` if needed; refuse a folder that already holds entries (a previous run's output)."""
+    if list_dir(path):
+        raise FileExistsError(f"output folder is not empty: {path}")
+    makedirs(path)

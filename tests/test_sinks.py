@@ -218,3 +218,13 @@ def test_finalize_skips_hosts_an_earlier_attempt_published(spark, tmp_path):
     out_rows = list(run(iter([batch])))[0].to_pylist()
     assert out_rows == [{"host_key": "aaa", "dataset": "applications", "records": 3,
                          "file_name": "applications--c--aaa--1.jsonl", "members": 2}]
+
+
+def test_layout_writers_refuse_a_used_folder(spark, facts, tmp_path):
+    used = tmp_path / "used"
+    used.mkdir()
+    (used / "old.txt").write_text("earlier output")
+    with pytest.raises(FileExistsError):
+        by_host.write_by_host({"assessments": facts["assessments"]}, str(used), RUN)
+    with pytest.raises(FileExistsError):
+        document.write_inventory_json({"assessments": facts["assessments"]}, None, str(used), RUN)
