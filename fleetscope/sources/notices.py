@@ -48,7 +48,7 @@ def read_notice_feed_xml(spark: SparkSession, path: str) -> DataFrame:
     """
     notices = (spark.read.format("xml").option("rowTag", "notice")
                .option("ignoreNamespace", "true").schema(NOTICE_XML_SCHEMA).load(path)
-               .withColumn("feed_file", F.input_file_name()))
+               .withColumn("feed_file", F.col("_metadata.file_path")))
     ordered = notices.withColumn("_row", F.monotonically_increasing_id())
     return ordered.select(
         F.col("_row").alias("seq"), "feed_file", F.lit(None).cast("string").alias("date_generated"),
@@ -60,5 +60,5 @@ def read_notice_feed_xml(spark: SparkSession, path: str) -> DataFrame:
 def read_notice_metadata_xml(spark: SparkSession, path: str) -> DataFrame:
     """Trimmed ``metaData/dateGenerated`` of each XML feed file, when present."""
     meta = (spark.read.format("xml").option("rowTag", "metaData").option("ignoreNamespace", "true")
-            .schema("dateGenerated STRING").load(path).withColumn("feed_file", F.input_file_name()))
+            .schema("dateGenerated STRING").load(path).withColumn("feed_file", F.col("_metadata.file_path")))
     return read_notice_metadata(meta.withColumnRenamed("dateGenerated", "date_generated"))
