@@ -157,3 +157,20 @@ def test_resolve_group_names(spark):
     with pytest.raises(E.UnresolvedGroupsError):
         E.require_resolved(E.resolve_group_names(groups, ["Cloud Lab", "Nonexistent"]))
     assert E.require_resolved(E.resolve_group_names(groups, ["Finance"])) == ["g2"]
+
+
+def test_select_facets(spark):
+    ddl = ("id STRING, cve STRUCT<id: STRING>, host_info STRUCT<hostname: STRING>, "
+           "apps ARRAY<STRUCT<product_name_version: STRING, remediation: STRUCT<ids: ARRAY<STRING>>, "
+           "evaluation_logic: STRUCT<id: STRING>>>")
+    df = spark.createDataFrame([("v1", ("CVE-1",), ("h",), [("p 1", (["r1"],), ("e1",))]), ("v2", None, None, None)], ddl)
+    out = E.select_facets(df, "vulnerabilities", ["cve", "remediation"])
+    assert out.columns == ["id", "cve", "apps"]
+    app_fields = out.schema["apps"].dataType.elementType.fieldNames()
+    assert app_fields == ["product_name_version", "remediation"]
+    got = {r["id"]: r for r in out.collect()}
+    assert got["v1"]["apps"][0]["remediation"]["ids"] == ["r1"] and got["v2"]["apps"] is None
+    with pytest.raises(ValueError):
+        E.select_facets(df, "vulnerabilities", ["system_insights"])
+    with pytest.raises(ValueError):
+        E.select_facets(df, "nope", [])
