@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope import session, storage
+from fleetscope.operators import enrich as E
 from fleetscope.operators import notices as N
-from fleetscope.plans.lookups import XREF_SQL
 from fleetscope.operators import transforms as T
 from fleetscope.plans.inventory import DEFAULT_RUN_TIME, Inventory, enrich, run_metadata, scoped_datasets
 from fleetscope.plans.inventory import export_inventory as run_export
+from fleetscope.plans.lookups import XREF_SQL
 from fleetscope.sinks import by_host, document, fanout, flat, render
 from fleetscope.sources.tables import read_table, stream_table
 from fleetscope.streaming import counters as SC
@@ -198,9 +199,8 @@ WRITE_XML_SQL = RAW_COUNTS_SQL
 
 
 def write_inventory_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    from fleetscope.operators.enrich import build_host_map
     out = session.new_run_dir(spark, "write_inventory_json")
-    counts = document.write_inventory_json(_raw_facts(spark, data_dir), build_host_map(_t(spark, data_dir, "hosts")),
+    counts = document.write_inventory_json(_raw_facts(spark, data_dir), E.build_host_map(_t(spark, data_dir, "hosts")),
                                            storage.join(out, "document"), RUN_TIME)
     return spark.createDataFrame(list(counts.items()), "section STRING, entries BIGINT")
 

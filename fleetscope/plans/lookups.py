@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.operators import enrich as E
-from fleetscope.operators import notices as N
 from fleetscope.operators import filters as Q
+from fleetscope.operators import notices as N
+from fleetscope.sources import notices as notice_sources
 from fleetscope.sources.tables import read_table
 
 NOTICE_STRUCT_SQL = "{'iavm_number': number, 'iavm_severity': severity, 'iavm_title': title}"
@@ -49,8 +50,7 @@ NOTICE_INDEX_SQL = INDEX_SQL
 
 def read_notice_xref(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per notice and listed CVE, in document order."""
-    from fleetscope.sources.notices import read_notice_xref as xref
-    return xref(_t(spark, data_dir, "notice_feed"))
+    return notice_sources.read_notice_xref(_t(spark, data_dir, "notice_feed"))
 
 
 READ_NOTICE_XREF_SQL = XREF_SQL
@@ -58,8 +58,7 @@ READ_NOTICE_XREF_SQL = XREF_SQL
 
 def read_notice_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trimmed generation date of each feed file, null when absent or blank."""
-    from fleetscope.sources.notices import read_notice_metadata as meta
-    return meta(_t(spark, data_dir, "notice_feed"))
+    return notice_sources.read_notice_metadata(_t(spark, data_dir, "notice_feed"))
 
 
 READ_NOTICE_METADATA_SQL = """

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from fleetscope import session, storage
 from fleetscope.operators import current_state as C
 from fleetscope.operators import enrich as E
+from fleetscope.operators import notices as N
 from fleetscope.operators import summaries as A
 from fleetscope.operators import validate as V
+from fleetscope.plans.lookups import XREF_SQL
 from fleetscope.sources import pages as PG
 from fleetscope.sources import scans
-from fleetscope.plans.lookups import XREF_SQL
 from fleetscope.sources.tables import read_table
 
 RUN_TIME = "2026-01-01T00:00:00Z"
@@ -154,9 +155,8 @@ FROM c GROUP BY host_key
 
 
 def fleet_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    from fleetscope.operators.notices import host_notice_summary
     rows = export_rows(spark, data_dir)
-    hits = host_notice_summary(rows["vulnerabilities"], rows["assessments"], _t(spark, data_dir, "notice_feed"),
+    hits = N.host_notice_summary(rows["vulnerabilities"], rows["assessments"], _t(spark, data_dir, "notice_feed"),
                                open_only=False)
     return A.fleet_manifest(A.host_dataset_counts(rows), hits)
 
