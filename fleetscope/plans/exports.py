@@ -25,6 +25,8 @@ from fleetscope.streaming import counters as SC
 from fleetscope.streaming import export as SE
 
 RUN_TIME = DEFAULT_RUN_TIME
+# Upper bound on landed files per micro-batch, so a backlog is drained in bounded batches.
+FILES_PER_TRIGGER = 1000
 SCOPE_GROUP_NAMES = ["Cloud Lab", "Finance"]
 SCOPE_TAGS = ["prod"]
 
@@ -296,7 +298,8 @@ def stream_export(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = _t(spark, data_dir, "notice_feed")
     target, checkpoint = storage.join(out, "export"), storage.join(out, "checkpoint")
     for _ in range(2):
-        q = SE.start_stream_export(stream_table(spark, data_dir, "vulnerabilities"), feed, target, checkpoint)
+        q = SE.start_stream_export(stream_table(spark, data_dir, "vulnerabilities", FILES_PER_TRIGGER),
+                                   feed, target, checkpoint)
         q.awaitTermination()
     return SE.export_summary(SE.read_stream_export(spark, target))
 
@@ -318,8 +321,9 @@ def stream_host_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = _t(spark, data_dir, "notice_feed")
     target, checkpoint = storage.join(out, "updates"), storage.join(out, "checkpoint")
     for _ in range(2):
-        q = SC.start_host_counters(stream_table(spark, data_dir, "vulnerabilities"),
-                                   stream_table(spark, data_dir, "assessments"), feed, target, checkpoint)
+        q = SC.start_host_counters(stream_table(spark, data_dir, "vulnerabilities", FILES_PER_TRIGGER),
+                                   stream_table(spark, data_dir, "assessments", FILES_PER_TRIGGER),
+                                   feed, target, checkpoint)
         q.awaitTermination()
     return SC.current_counters(spark, target)
 
