@@ -1,7 +1,8 @@
 """Scoping, query-service filters, free-text search, ordering and paging.
 
-Every selection is a boolean ``Column`` folded with ``coalesce(..., false)``, so
-a null field never matches a set parameter and negations keep absent values.
+Every selection is a boolean ``Column``; a comparison with a null field is
+null, which a filter rejects like false, so a null field never matches a set
+parameter, and the negations say explicitly that absent values are kept.
 Paging uses ``orderBy().offset().limit()``, which Spark plans as a top-k per
 partition (``TakeOrderedAndProject``) rather than a full sort.
 """
