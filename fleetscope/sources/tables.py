@@ -1,4 +1,11 @@
-"""Locate and read landed tables inside a data folder."""
+"""Locate and read landed tables inside a data folder.
+
+A table lands as Parquet (``{name}.parquet``, a file or a folder of parts, or a
+``{name}`` folder) or as JSON Lines (``{name}.jsonl``, plain or gzip, a file or
+a folder of parts).  JSON is always read with the table's declared schema and
+in fail-fast mode: inference would turn hex host IDs such as ``0123`` into
+numbers, and a malformed line must stop the load rather than vanish.
+"""
 
 from __future__ import annotations
 
@@ -8,22 +15,45 @@ from fleetscope import storage
 from fleetscope.session import spread
 from fleetscope.sources import schemas
 
+JSON_SUFFIXES = (".jsonl", ".jsonl.gz", ".json")
+
 
 def table_path(base_dir: str, name: str) -> str:
-    """A table is ``{name}.parquet`` (file or folder) or a ``{name}`` folder."""
-    for candidate in (f"{name}.parquet", name):
+    """The first of ``{name}.parquet``, ``{name}``, ``{name}.jsonl``, ``{name}.jsonl.gz``, ``{name}.json``."""
+    for candidate in (f"{name}.parquet", name, *(name + s for s in JSON_SUFFIXES)):
         path = storage.join(base_dir, candidate)
         if storage.exists(path):
             return path
     return storage.join(base_dir, f"{name}.parquet")
 
 
+def is_json(path: str, depth: int = 4) -> bool:
+    """A JSON Lines table: by its own suffix, or a folder whose data files are JSON.
+
+    Only the direct entries of a folder are looked at, descending into one
+    sub-folder (a partition such as ``day=...``) at a time, so the check stays
+    cheap however many files the table holds.
+    """
+    if path.endswith(JSON_SUFFIXES):
+        return True
+    if storage.is_file(path) or depth == 0:
+        return False
+    entries = [e for e in storage.list_dir(path) if not e.startswith(("_", "."))]
+    for entry in entries:
+        if entry.endswith((*JSON_SUFFIXES, ".json.gz")):
+            return True
+        if entry.endswith(".parquet"):
+            return False
+    folders = [e for e in entries if not storage.is_file(storage.join(path, e))]
+    return bool(folders) and is_json(storage.join(path, folders[0]), depth - 1)
+
+
 # Tables that grow with the fleet; reference tables stay small at any scale.
 GROWING_TABLES = ("hosts", "applications", "vulnerabilities", "assessments", "api_pages")
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Columnar read of one landed table; Catalyst prunes columns and pushes filters.
+    """Read one landed table; Catalyst prunes columns and pushes filters into the scan.
 
     A growing table whose files give fewer splits than there are cores (a few
     large single-row-group files) is dealt round-robin over the cores, so the
@@ -31,7 +61,11 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     pruning still reach the scan below that exchange, and an input with enough
     splits, as any large one has, is read without it.
     """
-    df = spark.read.parquet(table_path(base_dir, name))
+    path = table_path(base_dir, name)
+    if is_json(path):
+        df = spark.read.schema(schemas.TABLES[name]).option("mode", "FAILFAST").json(path)
+    else:
+        df = spark.read.parquet(path)
     return spread(df) if name in GROWING_TABLES else df
 
 
@@ -39,10 +73,11 @@ def stream_table(spark: SparkSession, base_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """The same table as a file stream (new files arriving in its folder are picked up)."""
     path = table_path(base_dir, name)
+    json_source = is_json(path)
     if storage.is_file(path):
         # A single landed file: a glob keeps the file source's base folder valid.
         path = path[:-1] + "[" + path[-1] + "]"
     reader = spark.readStream.schema(schemas.TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return reader.option("mode", "FAILFAST").json(path) if json_source else reader.parquet(path)

@@ -75,3 +75,28 @@ def test_union_of_slices_keeps_every_row(spark, sf0001):
     assert sorted(slices) == ["CRITICAL", "HIGH", "LOW", "MEDIUM", "OTHER"]
     union = scans.union_extracts(list(slices.values()))
     assert rows(union.drop("bucket")) == rows(vulns)
+
+
+def test_json_lines_landing_reads_like_parquet(spark, sf0001, tmp_path):
+    from fleetscope.plans import lookups
+    from helpers import rows
+    landed = str(tmp_path / "landed")
+    for name in ("hosts", "vulnerabilities", "assessments", "notice_feed"):
+        src = read_table(spark, sf0001, name)
+        target = os.path.join(landed, f"{name}.jsonl")
+        if name == "vulnerabilities":
+            src.write.option("compression", "gzip").json(target)
+        else:
+            src.write.json(target)
+    for name in ("hosts", "vulnerabilities"):
+        assert rows(read_table(spark, landed, name)) == rows(read_table(spark, sf0001, name))
+    assert rows(lookups.host_notice_summary(spark, landed)) == rows(lookups.host_notice_summary(spark, sf0001))
+
+
+def test_json_landing_keeps_hex_ids_as_text(spark, tmp_path):
+    landed = tmp_path / "hex"
+    landed.mkdir()
+    # Made up for the test: host IDs that look like numbers.
+    (landed / "hosts.jsonl").write_text('{"id": "0123", "aid": "1e5", "_seq": 1}\n')
+    row = read_table(spark, str(landed), "hosts").first()
+    assert (row["id"], row["aid"]) == ("0123", "1e5")
