@@ -228,3 +228,14 @@ def test_layout_writers_refuse_a_used_folder(spark, facts, tmp_path):
         by_host.write_by_host({"assessments": facts["assessments"]}, str(used), RUN)
     with pytest.raises(FileExistsError):
         document.write_inventory_json({"assessments": facts["assessments"]}, None, str(used), RUN)
+
+
+def test_by_host_files_mode_zips_each_file(spark, tmp_path):
+    df = spark.createDataFrame([("1", "aaa", "c", 1), ("2", "aaa", "c", 2)], "id STRING, aid STRING, cid STRING, _seq BIGINT")
+    out = str(tmp_path / "files")
+    by_host.write_by_host({"vulnerabilities": df}, out, RUN, "jsonl", zip_mode="files")
+    names = sorted(os.listdir(os.path.join(out, "aaa")))
+    assert names == ["manifest--c--aaa--1780963200.json.zip", "vulnerabilities--c--aaa--1780963200.jsonl.zip"]
+    with zipfile.ZipFile(os.path.join(out, "aaa", names[1])) as zf:
+        assert zf.read(zf.namelist()[0]).decode().count("\n") == 2
+    assert os.path.exists(os.path.join(out, "manifest.json"))
