@@ -133,13 +133,15 @@ def vendor_cleaned(raw: str | Column) -> Column:
             .otherwise(v))
 
 
-def vendor_aliased(cleaned: str | Column) -> Column:
+def vendor_aliased(cleaned: str | Column, aliases: dict | None = None) -> Column:
+    """The canonical vendor for a cleaned vendor name (``aliases`` defaults to the built-in table)."""
     cleaned = col_of(cleaned)
-    return F.coalesce(F.try_element_at(_map_literal(VENDOR_ALIASES), cleaned), cleaned)
+    return F.coalesce(F.try_element_at(_map_literal(VENDOR_ALIASES if aliases is None else aliases), cleaned),
+                      cleaned)
 
 
-def normalize_vendor(raw: str | Column) -> Column:
-    return vendor_aliased(vendor_cleaned(raw))
+def normalize_vendor(raw: str | Column, aliases: dict | None = None) -> Column:
+    return vendor_aliased(vendor_cleaned(raw), aliases)
 
 
 def product_base(raw: str | Column) -> Column:
@@ -163,15 +165,18 @@ def product_for_vendor(base: str | Column, vendor: str | Column) -> Column:
     return F.regexp_replace(p, PRODUCT_VERSION_SUFFIX, "")
 
 
-def product_aliased(product: str | Column, vendor: str | Column) -> Column:
+def product_aliased(product: str | Column, vendor: str | Column, aliases: dict | None = None) -> Column:
+    """The canonical product for a (vendor, product) pair (``aliases`` defaults to the built-in table)."""
     product, vendor = col_of(product), col_of(vendor)
-    alias = F.try_element_at(_pair_map(PRODUCT_ALIASES), _pair_key(vendor, product))
+    alias = F.try_element_at(_pair_map(PRODUCT_ALIASES if aliases is None else aliases), _pair_key(vendor, product))
     return F.when(alias.isNotNull() & (alias != ""), alias).otherwise(product)
 
 
-def vendor_overridden(vendor: str | Column, product: str | Column) -> Column:
+def vendor_overridden(vendor: str | Column, product: str | Column, overrides: dict | None = None) -> Column:
+    """The corrected vendor of products reported under another one (built-in table by default)."""
     vendor, product = col_of(vendor), col_of(product)
-    return F.coalesce(F.try_element_at(_pair_map(VENDOR_OVERRIDES), _pair_key(vendor, product)), vendor)
+    table = VENDOR_OVERRIDES if overrides is None else overrides
+    return F.coalesce(F.try_element_at(_pair_map(table), _pair_key(vendor, product)), vendor)
 
 
 def normalize_version(raw: str | Column) -> Column:

@@ -14,22 +14,24 @@ from pyspark.sql import functions as F
 from fleetscope.functions import cpe
 
 
-def normalize_vendors(df: DataFrame, vendor_col: str = "vendor", out: str = "vendor_norm") -> DataFrame:
+def normalize_vendors(df: DataFrame, vendor_col: str = "vendor", out: str = "vendor_norm",
+                      aliases: dict | None = None) -> DataFrame:
     """Canonical CPE vendor of every row (empty for maintainer lines and ``(none)``)."""
     return (df.withColumn("_vendor_clean", cpe.vendor_cleaned(vendor_col))
-            .withColumn(out, cpe.vendor_aliased("_vendor_clean"))
+            .withColumn(out, cpe.vendor_aliased("_vendor_clean", aliases))
             .drop("_vendor_clean"))
 
 
 def normalize_products(df: DataFrame, name_col: str = "name", vendor_col: str = "vendor",
-                       out: str = "product_norm", vendor_out: str | None = None) -> DataFrame:
+                       out: str = "product_norm", vendor_out: str | None = None,
+                       vendor_aliases: dict | None = None, product_aliases: dict | None = None) -> DataFrame:
     """Canonical CPE product of every row, dependent on its normalised vendor."""
     keep_vendor = vendor_out is not None
     vendor_out = vendor_out or "_vendor_norm"
-    staged = normalize_vendors(df, vendor_col, vendor_out)
+    staged = normalize_vendors(df, vendor_col, vendor_out, vendor_aliases)
     staged = (staged.withColumn("_product_base", cpe.product_base(name_col))
               .withColumn("_product_vendor", cpe.product_for_vendor("_product_base", vendor_out))
-              .withColumn(out, cpe.product_aliased("_product_vendor", vendor_out))
+              .withColumn(out, cpe.product_aliased("_product_vendor", vendor_out, product_aliases))
               .drop("_product_base", "_product_vendor"))
     return staged if keep_vendor else staged.drop(vendor_out)
 
@@ -53,10 +55,16 @@ def _finish(staged: DataFrame, vendor: str, product: str, version: str) -> DataF
             .drop(vendor, product, version))
 
 
-def decorate_cpe_normalized(df: DataFrame) -> DataFrame:
-    """Vendor -> product -> vendor override -> version -> CPE; row count unchanged."""
-    staged = normalize_products(df, out="_p", vendor_out="_v0")
-    staged = (staged.withColumn("_v", cpe.vendor_overridden("_v0", "_p")).drop("_v0")
+def decorate_cpe_normalized(df: DataFrame, vendor_aliases: dict | None = None,
+                            product_aliases: dict | None = None, overrides: dict | None = None) -> DataFrame:
+    """Vendor -> product -> vendor override -> version -> CPE; row count unchanged.
+
+    The alias and override tables default to the built-in ones; pass your own
+    to extend or replace them.
+    """
+    staged = normalize_products(df, out="_p", vendor_out="_v0", vendor_aliases=vendor_aliases,
+                                product_aliases=product_aliases)
+    staged = (staged.withColumn("_v", cpe.vendor_overridden("_v0", "_p", overrides)).drop("_v0")
               .withColumn("_ver", cpe.normalize_version("version")))
     return _finish(staged, "_v", "_p", "_ver")
 

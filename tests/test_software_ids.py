@@ -141,3 +141,12 @@ def test_every_row_matches_python_rules(spark, request, folder):
         if expected != got:
             mismatches.append((r["vendor"], r["name"], r["version"], expected, got))
     assert not mismatches, mismatches[:5]
+
+
+def test_alias_tables_are_parameters(spark):
+    df = frame(spark, [("a", "Initech LLC", "TPS Reports", "1", 1), ("b", "Microsoft", "Chrome", "2", 2)])
+    out = {r["id"]: r["cpe"] for r in S.decorate_cpe_normalized(
+        df, vendor_aliases={"initech": "initech_corp"}, product_aliases={("initech_corp", "tps_reports"): "tps"},
+        overrides={}).collect()}
+    assert out["a"] == "cpe:2.3:a:initech_corp:tps:1:*:*:*:*:*:*:*"
+    assert out["b"] == "cpe:2.3:a:microsoft:chrome:2:*:*:*:*:*:*:*"
