@@ -29,25 +29,29 @@ def write_fanout(datasets: Mapping[str, DataFrame], out_dir: str, formats: Seque
                  base: str = render.DEFAULT_NAMESPACE_BASE, metadata: Mapping | None = None) -> DataFrame:
     """Write every dataset in every format under ``out_dir/{format}``.
 
-    Each dataset is persisted once (memory, spilling to disk) so the formats
-    read the same rows without recomputing the enrichment; the cache is
-    released when all formats are written.
+    The datasets are computed once.  JSON Lines is written first; the other
+    formats read that written output back with each dataset's exact schema
+    (the round trip is lossless), so the enrichment is not recomputed and no
+    executor-side cache of the whole export is needed - a written folder on
+    shared storage also survives the loss of executors.
     """
     names = check_formats(formats)
     spark = next(iter(datasets.values())).sparkSession
-    cached = {k: v.persist() for k, v in datasets.items()}
+    order = sorted(dict.fromkeys(names), key=lambda f: f != "jsonl")
+    jsonl_dir = storage.join(out_dir, "jsonl")
     rows = []
-    try:
-        for fmt in names:
-            target = storage.join(out_dir, fmt)
-            if fmt == "jsonl":
-                counts = flat.write_jsonl(cached, target, run_time, metadata)
-            else:
-                counts = flat.write_xml(cached, target, run_time, base, metadata)
-            rows += [(fmt, k, int(v)) for k, v in counts.items()]
-    finally:
-        for v in cached.values():
-            v.unpersist()
+    for fmt in order:
+        target = storage.join(out_dir, fmt)
+        if fmt == "jsonl":
+            counts = flat.write_jsonl(datasets, target, run_time, metadata)
+        else:
+            source = datasets
+            if "jsonl" in order:
+                source = {k: spark.read.schema(v.schema).option("mode", "FAILFAST")
+                          .option("timestampFormat", render.TIMESTAMP_FORMAT)
+                          .json(storage.join(jsonl_dir, f"{k}.jsonl")) for k, v in datasets.items()}
+            counts = flat.write_xml(source, target, run_time, base, metadata)
+        rows += [(fmt, k, int(v)) for k, v in counts.items()]
     return spark.createDataFrame(rows, "format STRING, dataset STRING, records BIGINT")
 
 

@@ -239,3 +239,11 @@ def test_by_host_files_mode_zips_each_file(spark, tmp_path):
     with zipfile.ZipFile(os.path.join(out, "aaa", names[1])) as zf:
         assert zf.read(zf.namelist()[0]).decode().count("\n") == 2
     assert os.path.exists(os.path.join(out, "manifest.json"))
+
+
+def test_fanout_formats_hold_the_same_records(spark, facts, tmp_path):
+    out = str(tmp_path / "fan2")
+    fanout.write_fanout({"assessments": facts["assessments"]}, out, ["xml", "jsonl"], RUN)
+    schema = facts["assessments"].schema
+    from_xml = flat.read_xml_records(spark, os.path.join(out, "xml", "assessments.xml"), schema)
+    assert rows(from_xml) == rows(facts["assessments"])
