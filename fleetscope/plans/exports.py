@@ -39,8 +39,9 @@ def _raw_facts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {n: _t(spark, data_dir, n) for n in ("applications", "vulnerabilities", "assessments")}
 
 
-def _hits(datasets: dict[str, DataFrame], feed: DataFrame) -> DataFrame:
-    return N.host_notice_summary(datasets["vulnerabilities"], datasets["assessments"], feed, open_only=False)
+def _hits(inv: Inventory) -> DataFrame:
+    """Notice hits per host key from the scanned findings and assessments (their decorations are not needed)."""
+    return N.host_notice_summary(inv.vulnerabilities, inv.assessments, inv.notice_feed, open_only=False)
 
 
 # Reference SQL (DuckDB) for the counts the exports must report.
@@ -116,7 +117,7 @@ def export_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
     datasets = enrich(inv)
     facts = {k: v for k, v in datasets.items() if k != "host_map"}
     files = by_host.write_by_host(facts, storage.join(out, "by_host"), RUN_TIME, "jsonl",
-                                  hits=_hits(facts, inv.notice_feed), metadata=run_metadata(inv, "export_by_host"))
+                                  hits=_hits(inv), metadata=run_metadata(inv, "export_by_host"))
     return files.select("host_key", "dataset", "records")
 
 
@@ -129,7 +130,7 @@ def export_by_host_xml(spark: SparkSession, data_dir: str) -> DataFrame:
     inv = Inventory.load(spark, data_dir)
     facts = {k: v for k, v in enrich(inv).items() if k != "host_map"}
     files = by_host.write_by_host(facts, storage.join(out, "by_host"), RUN_TIME, "xml",
-                                  hits=_hits(facts, inv.notice_feed), metadata=run_metadata(inv, "export_by_host_xml"))
+                                  hits=_hits(inv), metadata=run_metadata(inv, "export_by_host_xml"))
     return files.select("host_key", "dataset", "records")
 
 
@@ -164,7 +165,7 @@ def zip_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
     inv = Inventory.load(spark, data_dir)
     facts = {k: v for k, v in enrich(inv).items() if k != "host_map"}
     files = by_host.write_by_host(facts, storage.join(out, "by_host"), RUN_TIME, "jsonl",
-                                  hits=_hits(facts, inv.notice_feed), zip_mode="by_host")
+                                  hits=_hits(inv), zip_mode="by_host")
     return files.groupBy("host_key").agg(F.max("members").alias("members"))
 
 
