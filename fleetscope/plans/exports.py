@@ -16,7 +16,7 @@ from fleetscope import session, storage
 from fleetscope.operators import enrich as E
 from fleetscope.operators import notices as N
 from fleetscope.operators import transforms as T
-from fleetscope.plans.inventory import DEFAULT_RUN_TIME, Inventory, enrich, run_metadata, scoped_datasets
+from fleetscope.plans.inventory import DEFAULT_RUN_TIME, Inventory, enrich, observed_counts, run_metadata, scoped_datasets
 from fleetscope.plans.inventory import export_inventory as run_export
 from fleetscope.plans.lookups import XREF_SQL
 from fleetscope.sinks import by_host, document, fanout, flat, render
@@ -76,10 +76,12 @@ def export_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flat JSON Lines export of the four datasets plus ``manifest.json``."""
     out = session.new_run_dir(spark, "export_inventory")
     errors: list[dict] = []
+    observations: dict = {}
     inv = Inventory.load(spark, data_dir)
-    datasets = enrich(inv, errors=errors)
-    return run_export(datasets, storage.join(out, "export"), "jsonl", RUN_TIME,
-                      metadata=run_metadata(inv, "export_inventory"), errors=errors)
+    datasets = enrich(inv, errors=errors, observations=observations)
+    metadata = {**run_metadata(inv, "export_inventory"),
+                "enrichment": lambda: observed_counts(observations, errors)}
+    return run_export(datasets, storage.join(out, "export"), "jsonl", RUN_TIME, metadata=metadata, errors=errors)
 
 
 EXPORT_INVENTORY_SQL = EXPORT_COUNTS_SQL

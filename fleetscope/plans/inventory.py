@@ -20,7 +20,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from typing import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope import APP_NAME, __version__
@@ -87,11 +87,15 @@ def run_metadata(inv: Inventory, command: str) -> dict:
 
 
 def enrich(inv: Inventory, options: EnrichOptions | None = None,
-           errors: list[dict] | None = None) -> dict[str, DataFrame]:
+           errors: list[dict] | None = None, observations: dict | None = None) -> dict[str, DataFrame]:
     """The export datasets, in export order; ``host_map`` is absent when skipped.
 
     With an ``errors`` list, a host map that cannot be built is reported there
     and applications go out undecorated, as when the host map is skipped.
+    With an ``observations`` dict, the number of applications the host map
+    decorated (``aid_decorated``) and of assessment rules whose compliance
+    mappings were removed (``rules_stripped``) are observed while the
+    datasets are written, at no extra pass over the data.
     """
     opt = options or EnrichOptions()
     apps, vulns, assess = inv.applications, inv.vulnerabilities, inv.assessments
@@ -108,12 +112,22 @@ def enrich(inv: Inventory, options: EnrichOptions | None = None,
             errors.append({"dataset": "host_map", "error": f"{type(exc).__name__}: {str(exc).splitlines()[0][:500]}"})
             host_map = None
     if host_map is not None:
-        apps = E.decorate_aid(apps, host_map).drop("_aid_matched")
+        apps = E.decorate_aid(apps, host_map)
+        if observations is not None:
+            observations["aid_decorated"] = Observation("aid_decorated")
+            apps = apps.observe(observations["aid_decorated"],
+                                F.count(F.when(F.col("_aid_matched"), F.lit(1))).alias("n"))
+        apps = apps.drop("_aid_matched")
     if opt.cpe_mode == "raw":
         apps = S.decorate_cpe_raw(apps)
     elif opt.cpe_mode == "normalized":
         apps = S.decorate_cpe_normalized(apps)
-    assess = E.strip_compliance_mappings(assess).drop("_rule_changed")
+    assess = E.strip_compliance_mappings(assess)
+    if observations is not None:
+        observations["rules_stripped"] = Observation("rules_stripped")
+        assess = assess.observe(observations["rules_stripped"],
+                                F.count(F.when(F.col("_rule_changed"), F.lit(1))).alias("n"))
+    assess = assess.drop("_rule_changed")
     if opt.notices and inv.notice_feed is not None:
         index = N.notice_index(inv.notice_feed)
         vulns = N.decorate_vulnerability_notices(vulns, index).drop("lookup_key")
@@ -153,6 +167,13 @@ def export_inventory(datasets: Mapping[str, DataFrame], out_dir: str, fmt: str =
     raise ValueError(f"unknown export format: {fmt}")
 
 
+def observed_counts(observations: dict, errors: list[dict] | None = None) -> dict:
+    """Observed enrichment counts of datasets that were written; call after the writes."""
+    failed = {e["dataset"] for e in errors or []}
+    source = {"aid_decorated": "applications", "rules_stripped": "assessments"}
+    return {name: int(obs.get["n"]) for name, obs in observations.items() if source.get(name) not in failed}
+
+
 def scoped_datasets(inv: Inventory, group_names: Sequence[str], tags: Sequence[str],
                     options: EnrichOptions | None = None) -> dict[str, DataFrame]:
     """Resolve group names (failing on any unresolved name), then scope and enrich.

@@ -60,6 +60,11 @@ def manifest_body(counts: Mapping[str, int], run_time: str, metadata: Mapping |
                   errors: list[dict] | None = None) -> dict:
     body = {"generated_at": iso_text(run_time), "counts": dict(counts)}
     for k, v in (metadata or {}).items():
+        if callable(v):
+            # Evaluated now, after the data: for example counts observed during the writes.
+            v = v()
+            if v is None or v == {}:
+                continue
         body.setdefault(k, v)
     if errors:
         body["errors"] = errors

@@ -247,3 +247,18 @@ def test_fanout_formats_hold_the_same_records(spark, facts, tmp_path):
     schema = facts["assessments"].schema
     from_xml = flat.read_xml_records(spark, os.path.join(out, "xml", "assessments.xml"), schema)
     assert rows(from_xml) == rows(facts["assessments"])
+
+
+def test_export_manifest_reports_enrichment_counts(spark, sf0001, tmp_path):
+    from fleetscope.plans.inventory import Inventory, enrich, export_inventory, observed_counts
+    inv = Inventory.load(spark, sf0001)
+    observations, errors = {}, []
+    datasets = enrich(inv, errors=errors, observations=observations)
+    out = str(tmp_path / "observed")
+    export_inventory(datasets, out, "jsonl", metadata={"enrichment": lambda: observed_counts(observations, errors)},
+                     errors=errors)
+    manifest = json.loads(open(os.path.join(out, "manifest.json")).read())
+    hm = inv.hosts.where("id <> '' AND aid <> ''").select("id").distinct()
+    decorated = inv.applications.join(hm, inv.applications["host.id"] == hm["id"], "left_semi").count()
+    assert manifest["enrichment"] == {"aid_decorated": decorated,
+                                      "rules_stripped": inv.assessments.where("finding.rule IS NOT NULL").count()}
