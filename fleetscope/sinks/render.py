@@ -99,8 +99,14 @@ def from_xml_shape(c: Column, dtype: DataType) -> Column:
     return c
 
 
+# Datasets and manifests whose documents carry a namespace; other names get a plain root.
+NAMESPACED = ("host_map", "applications", "vulnerabilities", "assessments", "manifest",
+              "manifest-by-host", "manifest-aggregate")
+
+
 def xml_header(dataset: str, base: str = DEFAULT_NAMESPACE_BASE) -> str:
-    return f'<?xml version="1.0" encoding="UTF-8"?>\n<{dataset} xmlns="{namespace(dataset, base)}">\n'
+    root = f'{dataset} xmlns="{namespace(dataset, base)}"' if dataset in NAMESPACED else dataset
+    return f'<?xml version="1.0" encoding="UTF-8"?>\n<{root}>\n'
 
 
 def xml_footer(dataset: str) -> str:

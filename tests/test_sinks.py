@@ -262,3 +262,8 @@ def test_export_manifest_reports_enrichment_counts(spark, sf0001, tmp_path):
     decorated = inv.applications.join(hm, inv.applications["host.id"] == hm["id"], "left_semi").count()
     assert manifest["enrichment"] == {"aid_decorated": decorated,
                                       "rules_stripped": inv.assessments.where("finding.rule IS NOT NULL").count()}
+
+
+def test_xml_namespace_only_for_known_datasets():
+    assert 'xmlns="urn:fleetscope:schema:assessments:1.0.0"' in render.xml_header("assessments")
+    assert render.xml_header("custom_set").endswith("<custom_set>\n")
