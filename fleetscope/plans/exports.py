@@ -116,10 +116,10 @@ def export_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-host JSON Lines export with host and fleet manifests; rows per host key and dataset."""
     out = session.new_run_dir(spark, "export_by_host")
     inv = Inventory.load(spark, data_dir)
-    datasets = enrich(inv)
-    facts = {k: v for k, v in datasets.items() if k != "host_map"}
+    errors: list[dict] = []
+    facts = {k: v for k, v in enrich(inv, errors=errors).items() if k != "host_map"}
     files = by_host.write_by_host(facts, storage.join(out, "by_host"), RUN_TIME, "jsonl",
-                                  hits=_hits(inv), metadata=run_metadata(inv, "export_by_host"))
+                                  hits=_hits(inv), metadata=run_metadata(inv, "export_by_host"), errors=errors)
     return files.select("host_key", "dataset", "records")
 
 
@@ -130,9 +130,10 @@ def export_by_host_xml(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-host XML export (one namespaced document per host and dataset) with XML manifests."""
     out = session.new_run_dir(spark, "export_by_host_xml")
     inv = Inventory.load(spark, data_dir)
-    facts = {k: v for k, v in enrich(inv).items() if k != "host_map"}
+    errors: list[dict] = []
+    facts = {k: v for k, v in enrich(inv, errors=errors).items() if k != "host_map"}
     files = by_host.write_by_host(facts, storage.join(out, "by_host"), RUN_TIME, "xml",
-                                  hits=_hits(inv), metadata=run_metadata(inv, "export_by_host_xml"))
+                                  hits=_hits(inv), metadata=run_metadata(inv, "export_by_host_xml"), errors=errors)
     return files.select("host_key", "dataset", "records")
 
 

@@ -267,3 +267,11 @@ def test_export_manifest_reports_enrichment_counts(spark, sf0001, tmp_path):
 def test_xml_namespace_only_for_known_datasets():
     assert 'xmlns="urn:fleetscope:schema:assessments:1.0.0"' in render.xml_header("assessments")
     assert render.xml_header("custom_set").endswith("<custom_set>\n")
+
+
+def test_fleet_manifest_lists_errors(spark, tmp_path):
+    df = spark.createDataFrame([("1", "aaa", "c", 1)], "id STRING, aid STRING, cid STRING, _seq BIGINT")
+    out = str(tmp_path / "errs")
+    by_host.write_by_host({"vulnerabilities": df}, out, RUN, errors=[{"dataset": "host_map", "error": "made-up"}])
+    fleet = json.loads(open(os.path.join(out, "manifest.json")).read())
+    assert fleet["partial"] == ["host_map"] and fleet["errors"][0]["error"] == "made-up"
