@@ -350,3 +350,15 @@ def select_facets(spark: SparkSession, data_dir: str) -> DataFrame:
     vulns = _t(spark, data_dir, "vulnerabilities")
     return E.select_facets(vulns, "vulnerabilities", ["cve", "host_info"])
 
+
+SELECT_FACETS_SQL = """
+SELECT id, cid, aid, vulnerability_id, vulnerability_metadata_id, data_providers, created_timestamp,
+       updated_timestamp, status,
+       list_transform(apps, lambda a: CASE WHEN a IS NULL THEN NULL ELSE struct_pack(
+           vendor_normalized := a.vendor_normalized, product_name_version := a.product_name_version,
+           product_name_normalized := a.product_name_normalized, sub_status := a.sub_status,
+           remediation_info := a.remediation_info) END) AS apps,
+       suppression_info, confidence, cve, host_info, _seq, landed_at
+FROM vulnerabilities
+"""
+
