@@ -112,8 +112,8 @@ def spread(df):
     is returned unchanged, so no shuffle is added at scale.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    # Partitions of the planned scan, counted on the JVM side (no job runs).
-    if df._jdf.rdd().getNumPartitions() >= cores:
+    # Partitions of the planned scan (planning only; no job runs).
+    if df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores)
 
