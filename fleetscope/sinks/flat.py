@@ -106,22 +106,33 @@ def write_jsonl(datasets: Mapping[str, DataFrame], out_dir: str, run_time: str,
     counts = _write_each(datasets, lambda name, df: write_jsonl_dataset(df, storage.join(out_dir, f"{name}.jsonl")),
                          errors)
     if archive:
-        from fleetscope.sinks.archive import zip_each
-        written = [f for name in datasets for f in storage.list_files(storage.join(out_dir, f"{name}.jsonl"))
-                   if not storage_name(f).startswith(("_", "."))]
-        spark = next(iter(datasets.values())).sparkSession
-        zip_each(spark, written, storage.join(out_dir, ARCHIVES))
+        _archive_written(datasets, out_dir, "jsonl")
     storage.write_text(storage.join(out_dir, MANIFEST_JSON),
                        json.dumps(manifest_body(counts, run_time, metadata, errors), ensure_ascii=False) + "\n")
     return counts
 
 
+def _archive_written(datasets: Mapping[str, DataFrame], out_dir: str, ext: str) -> None:
+    """Replace the data files this call wrote under ``{dataset}.{ext}`` by one-member archives."""
+    from fleetscope.sinks.archive import zip_each
+    written = [f for name in datasets if storage.exists(storage.join(out_dir, f"{name}.{ext}"))
+               for f in storage.list_files(storage.join(out_dir, f"{name}.{ext}"))
+               if not storage_name(f).startswith(("_", "."))]
+    spark = next(iter(datasets.values())).sparkSession
+    zip_each(spark, written, storage.join(out_dir, ARCHIVES))
+
+
 def write_xml(datasets: Mapping[str, DataFrame], out_dir: str, run_time: str,
               base: str = render.DEFAULT_NAMESPACE_BASE, metadata: Mapping | None = None,
-              errors: list[dict] | None = None) -> dict[str, int]:
-    """``{dataset}.xml`` documents, then ``manifest.xml`` (errors are left out of the XML manifest)."""
+              errors: list[dict] | None = None, archive: bool = False) -> dict[str, int]:
+    """``{dataset}.xml`` documents, then ``manifest.xml`` (errors are left out of the XML manifest).
+
+    With ``archive``, each file of the documents is replaced by a one-member zip archive.
+    """
     counts = _write_each(datasets, lambda name, df: write_xml_dataset(df, storage.join(out_dir, f"{name}.xml"),
                                                                        name, base), errors)
+    if archive:
+        _archive_written(datasets, out_dir, "xml")
     storage.write_text(storage.join(out_dir, MANIFEST_XML),
                        render.xml_manifest(manifest_body(counts, run_time, metadata), base))
     return counts

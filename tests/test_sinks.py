@@ -275,3 +275,12 @@ def test_fleet_manifest_lists_errors(spark, tmp_path):
     by_host.write_by_host({"vulnerabilities": df}, out, RUN, errors=[{"dataset": "host_map", "error": "made-up"}])
     fleet = json.loads(open(os.path.join(out, "manifest.json")).read())
     assert fleet["partial"] == ["host_map"] and fleet["errors"][0]["error"] == "made-up"
+
+
+def test_archived_xml(spark, facts, tmp_path):
+    out = str(tmp_path / "xmlzip")
+    flat.write_xml({"assessments": facts["assessments"]}, out, RUN, archive=True)
+    archives = spark.read.parquet(os.path.join(out, flat.ARCHIVES)).collect()
+    names = sorted(r["path"].rsplit("/", 1)[-1] for r in archives)
+    assert names[0] == "00000-head.xml" and names[-1] == "zzzzz-tail.xml"
+    assert os.path.exists(os.path.join(out, "manifest.xml"))
