@@ -105,3 +105,25 @@ def test_merge_is_idempotent_and_split_invariant(spark, sf001, tmp_path):
         split = C.merge_latest(spark, table, part, columns=cols)
     assert rows(split) == rows(once)
     assert once.count() == vulns.where(F.col("id").isNotNull() & (F.col("id") != "")).select("id").distinct().count()
+
+
+def test_twelve_records_in_batches_of_five(spark, sf0001, tmp_path):
+    from fleetscope.sources import schemas
+    feed = read_table(spark, sf0001, "notice_feed")
+    landed = tmp_path / "landing" / "vulnerabilities.parquet"
+    rows_ = [{"id": f"v{i}", "aid": f"a{i % 3}", "status": "open", "_seq": i, "vulnerability_id": "CVE-0000-0000"}
+             for i in range(12)]
+    empty = spark.createDataFrame([], schemas.TABLES["vulnerabilities"])
+    for n, chunk in enumerate((rows_[:5], rows_[5:10], rows_[10:])):
+        part = spark.createDataFrame(chunk, "id STRING, aid STRING, status STRING, _seq BIGINT, vulnerability_id STRING")
+        full = empty.unionByName(part, allowMissingColumns=True)
+        full.coalesce(1).write.parquet(str(tmp_path / "stage" / f"s{n}"))
+        publish_slice(str(tmp_path / "stage" / f"s{n}"), str(landed))
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    q = SE.start_stream_export(stream_table(spark, str(tmp_path / "landing"), "vulnerabilities", 1), feed, out, ckpt)
+    q.awaitTermination()
+    batches = [d for d in os.listdir(out) if d.startswith("batch=")]
+    assert len(batches) == 3
+    lines = sum(len(open(os.path.join(out, b, f)).read().splitlines())
+                for b in batches for f in os.listdir(os.path.join(out, b)) if f.endswith(".json"))
+    assert lines == 12
