@@ -224,11 +224,13 @@ def write_validation(spark: SparkSession, data_dir: str, out_dir: str) -> DataFr
 # --- Pages ---------------------------------------------------------------------------------------
 
 def ingest_api_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Asset records of the good pages; bad resources, error rows and the failed list are written too."""
+    """Asset records of the good pages; bad resources, error rows with the failed list, and pages
+    that carried nothing (204 included) are written beside them."""
     unpacked = PG.unpack_pages(_t(spark, data_dir, "api_pages"))
     out_dir = session.new_run_dir(spark, "ingest_api_pages")
     unpacked.quarantine.write.parquet(storage.join(out_dir, "quarantine"))
     PG.run_errors(unpacked.errors).write.parquet(storage.join(out_dir, "errors"))
+    unpacked.empty.write.parquet(storage.join(out_dir, "empty_pages"))
     return unpacked.records
 
 

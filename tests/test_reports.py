@@ -77,6 +77,7 @@ def test_pages(spark):
     recs = sorted((r["page_seq"], r["pos"], r["id"], r["aid"]) for r in out.records.collect())
     assert recs == [(1, 0, "h1", "a1"), (1, 3, "h1", "a1")]
     assert sorted(r["pos"] for r in out.quarantine.collect()) == [1, 2]
+    assert [(r["page_seq"], r["status_code"]) for r in out.empty.collect()] == [(3, 204)]
     errs = {r["dataset"]: (r["error"], r["partial"]) for r in PG.run_errors(out.errors).collect()}
     assert errs == {"hosts": ("rate limited", ["apps", "hosts"]), "apps": ("partial failure", ["apps", "hosts"])}
     ok = spark.createDataFrame([(1, "hosts", 200, (["{}"], [], None))], PAGES_DDL)

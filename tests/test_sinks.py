@@ -284,3 +284,19 @@ def test_archived_xml(spark, facts, tmp_path):
     names = sorted(r["path"].rsplit("/", 1)[-1] for r in archives)
     assert names[0] == "00000-head.xml" and names[-1] == "zzzzz-tail.xml"
     assert os.path.exists(os.path.join(out, "manifest.xml"))
+
+
+def test_failed_host_map_sends_applications_to_no_aid(spark, sf0001, tmp_path):
+    from fleetscope.plans.inventory import Inventory, enrich
+    inv = Inventory.load(spark, sf0001)
+    # Made up for the test: a host table whose evaluation fails.
+    inv.hosts = inv.hosts.withColumn("id", F.when(F.col("_seq") >= 0, F.raise_error(F.lit("made-up host map failure")))
+                                     .otherwise(F.col("id")))
+    errors = []
+    datasets = enrich(inv, errors=errors)
+    assert "host_map" not in datasets and errors[0]["dataset"] == "host_map"
+    apps = {k: v for k, v in datasets.items() if k == "applications"}
+    files = by_host.write_by_host(apps, str(tmp_path / "nohm"), RUN)
+    landed_without_aid = inv.applications.where("aid IS NULL OR aid = ''").count()
+    got = {r["host_key"]: r["records"] for r in files.collect()}
+    assert got["_no_aid"] == landed_without_aid
