@@ -1,0 +1,22 @@
+"""Intermediate tables in the folder that the cluster shares."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame
+
+from fleetscope import storage
+from fleetscope.session import output_root
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new table under the shared folder and return the table.
+
+    Cuts the lineage: a later stage that loses an executor rereads the table
+    instead of computing it again, and values that depend on the partitioning
+    (generated ids) no longer change.
+    """
+    path = storage.join(output_root(df.sparkSession), "llm", f"{name}-{uuid.uuid4().hex[:12]}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
