@@ -75,8 +75,9 @@ def mark_copies(documents: DataFrame, id_col: str = "doc_id", text_col: str = "t
         F.col(id_col).alias("_id"), normalised(F.col(text_col)).alias("_text"))
     rows = rows.withColumns({"_length": F.length("_text"),
                              "_opening": F.expr(f"substring(_text, 1, {block_chars})")})
-    shared = rows.groupBy("_length", "_opening").count().where("count > 1").select(
-        "_length", "_opening", F.lit(True).alias("_shared"))
+    # A table of its own, so that Spark can split the partition of an opening that very many share.
+    shared = written(rows.groupBy("_length", "_opening").count().where("count > 1").select(
+        "_length", "_opening", F.lit(True).alias("_shared")), "openings")
     opened = written(
         rows.withColumn("text_sha256", F.sha2(F.col("_text").cast("binary"), 256))
         .join(shared, ["_length", "_opening"], "left")

@@ -8,8 +8,8 @@ steps at once, on word counts that one pass over the corpus has summed up.
 
 Rates are then rounded to whole copies: each document gets the whole part, and
 one more if a hash of it is under its source's threshold, which is placed where
-the words taken just stay within the target. A few single documents fill the
-rest.
+the words taken just stay within the target. A few single documents that change
+sides close the gap that is left.
 """
 
 from __future__ import annotations
@@ -23,8 +23,8 @@ from fleetscope.llm.scratch import written
 #: No document is taken more often, and no source supplies more than so many times its words.
 MAX_COPIES = 3
 NEWTON_STEPS = 100
-#: Documents per source that fill the gap between the threshold and the target.
-FILLERS = 4
+#: Documents per source that are then taken once more or less, to come closest to the target.
+CHANGES = 4
 _HASH_BITS, _STEP_BITS = 52, 13
 
 
@@ -66,14 +66,14 @@ def balanced_rates(sources: DataFrame, max_copies: int = MAX_COPIES) -> DataFram
     For the unknown x of a source, the gradient is target - size * exp(x) and the
     curvature size * exp(x).
     """
-    ratio = F.col("target") / F.col("source_size")
+    ratio = F.try_divide("target", "source_size")  # null for a source without words
     dual = F.aggregate(F.sequence(F.lit(1), F.lit(NEWTON_STEPS)), F.lit(0.0),
                        lambda x, _: x + F.least(ratio * F.exp(-x) - 1, F.lit(2.0)))
     return sources.withColumn("rate", F.when(ratio > 0, F.least(F.exp(dual), F.lit(float(max_copies)))).otherwise(0.0))
 
 
 def _thresholds(sized: DataFrame, sources: DataFrame) -> DataFrame:
-    """``sources`` with what rounds its documents' rates: ``_whole``, ``_below`` and ``_fillers``.
+    """``sources`` with what rounds its documents' rates: ``_whole``, ``_below`` and ``_changed``.
 
     The threshold is found digit by digit: sum the words by the next digit of the
     documents' draws, and go on inside the one in which the target is reached.
@@ -98,24 +98,23 @@ def _thresholds(sized: DataFrame, sources: DataFrame) -> DataFrame:
             .otherwise(F.col("_at._digit") + fits.cast("int")).alias("_below"),
             (F.col("_left") - F.when(F.col("_at").isNull(), 0).when(fits, F.col("_at._before") + F.col("_at._words"))
              .otherwise(F.col("_at._before"))).alias("_left")), "thresholds")
-    now = now.withColumn("_fillers", F.array().cast("array<bigint>"))
-    for _ in range(FILLERS):
-        fitting = sized.join(now.select("_key", "_below", "_left", "_fillers"), "_key").where(
-            (F.col("_draw") >= F.col("_below")) & (F.col("size") > 0) & (F.col("size") <= F.col("_left") + F.col("size") / 2)
-            & ~F.array_contains("_fillers", F.col("_draw")))
-        best = fitting.groupBy("_key").agg(F.min(F.struct(
-            F.abs(F.col("_left") - F.col("size")).alias("gap"), "_draw", "size")).alias("_best"))
-        closer = F.coalesce(F.col("_best.gap") < F.abs("_left"), F.lit(False))
+    now = now.withColumn("_changed", F.array().cast("array<bigint>"))
+    for _ in range(CHANGES):
+        change = F.when(F.col("_draw") < F.col("_below"), -F.col("size")).otherwise(F.col("size"))
+        closer = sized.join(now.select("_key", "_below", "_left", "_changed"), "_key").withColumn("_change", change).where(
+            (F.abs(F.col("_left") - F.col("_change")) < F.abs("_left")) & ~F.array_contains("_changed", F.col("_draw")))
+        best = closer.groupBy("_key").agg(F.min(F.struct(
+            F.abs(F.col("_left") - F.col("_change")).alias("gap"), "_draw", "_change")).alias("_best"))
         now = written(now.join(best, "_key", "left").select(
             *sources.columns, "_whole", "_below",
-            F.when(closer, F.col("_left") - F.col("_best.size")).otherwise(F.col("_left")).alias("_left"),
-            F.when(closer, F.array_append("_fillers", F.col("_best._draw"))).otherwise(F.col("_fillers")).alias("_fillers")),
-            "thresholds")
+            (F.col("_left") - F.coalesce("_best._change", F.lit(0))).alias("_left"),
+            F.when(F.col("_best").isNull(), F.col("_changed"))
+            .otherwise(F.array_append("_changed", F.col("_best._draw"))).alias("_changed")), "thresholds")
     return now
 
 
 def _copies(max_copies: int) -> Column:
-    more = (F.col("_draw") < F.col("_below")) | F.array_contains("_fillers", F.col("_draw"))
+    more = (F.col("_draw") < F.col("_below")) != F.array_contains("_changed", F.col("_draw"))
     return F.least(F.col("_whole") + more.cast("int"), F.lit(max_copies)).cast("int")
 
 
@@ -148,7 +147,7 @@ def mix(documents: DataFrame, weights: DataFrame, max_copies: int = MAX_COPIES,
         text_col: str = "text", source_col: str = "source") -> DataFrame:
     """``documents`` as the mix takes them: each as often as :func:`mix_report` says."""
     _, plan = _plan(documents, weights, max_copies, id_col, text_col, source_col)
-    plan = plan.select(F.col("_key").alias("_plan_key"), "_whole", "_below", "_fillers")
+    plan = plan.select(F.col("_key").alias("_plan_key"), "_whole", "_below", "_changed")
     rows = documents.withColumn("_draw", _draw(F.col(id_col), F.col(text_col)))
     return rows.join(plan, _key(F.col(source_col)) == F.col("_plan_key")).withColumn(
         "_copy", F.explode(F.array_repeat(F.lit(0), _copies(max_copies)))).select(*documents.columns)
