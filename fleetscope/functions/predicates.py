@@ -85,7 +85,7 @@ def array_none(arr: str | Column, values: Iterable[str]) -> Column:
 def ipv4_number(c: str | Column) -> Column:
     """Dotted IPv4 text as a number, or null unless it has four decimal octets 0-255."""
     c = col_of(c)
-    pattern = r"^(\d{1,3})\.(\d{1,3})\.(\d{1,3})\.(\d{1,3})$"
+    pattern = r"^(\d{1,3})\.(\d{1,3})\.(\d{1,3})\.(\d{1,3})\z"
     octets = [F.regexp_extract(c, pattern, i).try_cast("long") for i in range(1, 5)]
     valid = c.rlike(pattern) & reduce(lambda a, b: a & b, [o <= 255 for o in octets])
     number = reduce(lambda acc, o: acc * 256 + o, octets[1:], octets[0])

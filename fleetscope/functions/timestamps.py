@@ -8,12 +8,17 @@ from pyspark.sql import functions as F
 from fleetscope.functions.text import col_of
 
 # ISO-8601 date-time with seconds and a Z or +hh:mm offset (optional fraction).
-ISO_DATE_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$"
+ISO_DATE_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})\z"
 
 
 def parse_instant(c: str | Column) -> Column:
-    """Read text as a UTC timestamp; missing or unparsable text gives null."""
-    return F.try_to_timestamp(F.nullif(col_of(c), F.lit("")))
+    """Read text as a UTC timestamp; missing or unparsable text gives null.
+
+    The text must start with a full date: a time alone would mean today.  Without
+    an offset it is in the session's time zone, UTC in this library's sessions.
+    """
+    c = col_of(c)
+    return F.when(c.rlike(r"^\s*\d{4}-\d{1,2}-\d{1,2}"), F.try_to_timestamp(c))
 
 
 def is_iso_date_time(c: str | Column) -> Column:

@@ -134,9 +134,10 @@ def rows_with_ids(df: DataFrame, ids: DataFrame, id_col: str = "id") -> DataFram
     """Every row of ``df`` whose ``id_col`` is in ``ids`` (repeats of ``df`` kept).
 
     A left semi join: each fact row appears at most once whatever the ID set
-    holds, and the ID set is broadcast only under the size bound.
+    holds.  The set often comes from a fact table, so it is not measured first:
+    adaptive execution broadcasts it if it turns out small.
     """
-    wanted = checked_broadcast(ids.select(F.col(ids.columns[0]).alias("_want")).distinct())
+    wanted = ids.select(F.col(ids.columns[0]).alias("_want")).distinct()
     return df.join(wanted, df[id_col] == wanted["_want"], "left_semi")
 
 
@@ -147,15 +148,25 @@ def remediation_ids(vulnerabilities: DataFrame) -> DataFrame:
             .where(F.col("id").isNotNull()).distinct())
 
 
+def _named(reference: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of a reference table whose ``id`` is among ``ids``, which a fact table names again and again.
+
+    The size check reads the reference table, and the fact table is read once:
+    IDs that no reference row has are gone before the shuffle.
+    """
+    known = reference.select("id").where("id IS NOT NULL").distinct()
+    return reference.join(ids.join(checked_broadcast(known), "id", "left_semi").distinct(), "id", "left_semi")
+
+
 def remediation_details(vulnerabilities: DataFrame, remediations: DataFrame) -> DataFrame:
     """Remediation rows named by affected apps; dangling references are ignored."""
-    return rows_with_ids(remediations, remediation_ids(vulnerabilities))
+    return _named(remediations, remediation_ids(vulnerabilities))
 
 
 def rule_details(assessments: DataFrame, rules: DataFrame) -> DataFrame:
     """Rule rows named by ``finding.rule.id``."""
     ids = assessments.select(blank_to_null(F.col("finding.rule.id")).alias("id")).where("id IS NOT NULL")
-    return rows_with_ids(rules, ids.distinct())
+    return _named(rules, ids)
 
 
 def evaluation_logic_ids(assessments: DataFrame, vulnerabilities: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from typing import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from fleetscope.functions.keys import is_open
 from fleetscope.session import checkpoint_dir
@@ -200,27 +201,18 @@ def ranked(df: DataFrame, field: str, descending: bool = True, as_instant: bool
 
     The range-partitioned sort is materialised once (a reliable checkpoint, so
     both passes see the same partitions).  Each row's position is its row
-    number inside its sorted partition plus the rows of all earlier partitions;
-    only one count per partition reaches the driver, never a row.
+    number inside its sorted partition plus the rows of all earlier partitions.
     """
     ordered = sort_records(df, field, descending, as_instant, tie_breakers)
     checkpoint_dir(df.sparkSession)
     with_id = ordered.withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
     part = F.shiftright("_mid", _PARTITION_SHIFT)
     local = F.col("_mid") - F.shiftleft(part, _PARTITION_SHIFT)
-    sizes = sorted((r["_p"], r["_n"]) for r in
-                   with_id.groupBy(part.alias("_p")).agg(F.count(F.lit(1)).alias("_n")).collect())
-    start, offsets = 0, {}
-    for p, n in sizes:
-        offsets[p] = start
-        start += n
-    if not offsets:
-        return with_id.select(F.lit(0).cast("bigint").alias("pos"), *ordered.columns).limit(0)
-    pairs = []
-    for p, o in offsets.items():
-        pairs += [F.lit(p), F.lit(o)]
-    base = F.element_at(F.create_map(*pairs), part)
-    return with_id.select((base + local + 1).cast("bigint").alias("pos"), *ordered.columns)
+    # One row for each partition, so a small table at any scale.
+    sizes = with_id.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    starts = sizes.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_start"))
+    return with_id.withColumn("_part", part).join(F.broadcast(starts), "_part").select(
+        (F.col("_start") + local + 1).cast("bigint").alias("pos"), *ordered.columns)
 
 
 def records_by_aid(df: DataFrame, aid: str, limit: int = 100, offset: int = 0) -> Page:

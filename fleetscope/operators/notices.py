@@ -80,7 +80,8 @@ def list_lookup(df: DataFrame, list_col: Column, index: DataFrame, out_col: str)
     # Rows with no list (most assessments) bypass the join instead of sharing one key.
     key = F.when(F.size("_list") > 0, F.col("_list"))
     per_list = per_list.withColumnRenamed("_list", "_list_key")
-    joined = lookup_join(with_list.drop(out_col), key, per_list, "_list_key")
+    # Measuring the lists would read the fact table again; adaptive execution sees their size.
+    joined = lookup_join(with_list.drop(out_col), key, per_list, "_list_key", small=False)
     return joined.drop("_list", "_list_key")
 
 

@@ -266,31 +266,29 @@ def _suspicious_only(df: DataFrame) -> DataFrame:
     return df.where(F.coalesce(F.col("is_suspicious"), F.lit(False)))
 
 
-def _tag_source(record: dict, dataset: str) -> dict | None:
-    record["source"] = dataset
-    return record
+def _to_do(record: dict, dataset: str) -> dict | None:
+    """Drop closed findings and mark the others."""
+    if (record["status"] or "").lower() == "closed":
+        return None
+    return {**record, "note": f"{record['status'] or 'unknown'}: to do"}
 
 
 def apply_transforms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A frame step that keeps suspicious software, and a per-record step that tags findings."""
-    facts = _raw_facts(spark, data_dir)
-    steps = [
-        T.Step(_suspicious_only, datasets=("applications",)),
-        T.Step(_tag_source, datasets=("vulnerabilities",), per_record=True,
-               output_schema=facts["vulnerabilities"].select("_seq", "id", "status").schema.add("source", "string")),
-    ]
-    apps = T.apply_transforms(facts["applications"].select("_seq", "id", "is_suspicious"), "applications", steps)
-    vulns = T.apply_transforms(facts["vulnerabilities"].select("_seq", "id", "status"), "vulnerabilities", steps)
-    assess = T.apply_transforms(facts["assessments"].select("_seq", "id"), "assessments", steps)
-    return (apps.select(F.lit("applications").alias("dataset"), "_seq", "id")
-            .unionByName(vulns.select(F.lit("vulnerabilities").alias("dataset"), "_seq", "id"))
-            .unionByName(assess.select(F.lit("assessments").alias("dataset"), "_seq", "id")))
+    """A frame step that keeps suspicious software, and a record step that drops and marks findings."""
+    facts = {name: df.withColumn("note", F.lit(None).cast("string")) for name, df in _raw_facts(spark, data_dir).items()}
+    steps = [T.Step(_suspicious_only, datasets=("applications",)),
+             T.Step(_to_do, datasets=("vulnerabilities",), per_record=True)]
+    columns = {"applications": ["is_suspicious"], "vulnerabilities": ["status"], "assessments": []}
+    parts = [T.apply_transforms(facts[name].select("_seq", "id", "note", *more), name, steps).select(
+        F.lit(name).alias("dataset"), "_seq", "id", "note") for name, more in columns.items()]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 APPLY_TRANSFORMS_SQL = """
-SELECT 'applications' AS dataset, _seq, id FROM applications WHERE coalesce(is_suspicious, false)
-UNION ALL SELECT 'vulnerabilities', _seq, id FROM vulnerabilities
-UNION ALL SELECT 'assessments', _seq, id FROM assessments
+SELECT 'applications' AS dataset, _seq, id, NULL AS note FROM applications WHERE coalesce(is_suspicious, false)
+UNION ALL SELECT 'vulnerabilities', _seq, id, coalesce(nullif(status, ''), 'unknown') || ': to do' FROM vulnerabilities
+WHERE coalesce(lower(status), '') <> 'closed'
+UNION ALL SELECT 'assessments', _seq, id, NULL FROM assessments
 """
 
 

@@ -109,7 +109,7 @@ def enrich(inv: Inventory, options: EnrichOptions | None = None,
         try:
             fits_broadcast(host_map)
         except Exception as exc:
-            errors.append({"dataset": "host_map", "error": f"{type(exc).__name__}: {str(exc).splitlines()[0][:500]}"})
+            errors.append({"dataset": "host_map", "error": f"{type(exc).__name__}: {exc}"})
             host_map = None
     if host_map is not None:
         apps = E.decorate_aid(apps, host_map)

@@ -8,9 +8,10 @@ beside the job as a ``*_SQL`` constant; the tests compare the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from fleetscope import session, storage
 from fleetscope.operators import enrich as E
 from fleetscope.operators import filters as Q
 from fleetscope.operators import notices as N
@@ -141,12 +142,21 @@ GROUP BY id
 """
 
 
+def _reported(df: DataFrame, job: str, flag: str) -> DataFrame:
+    """Write ``df`` and, beside it, the number of rows and of those with ``flag``, counted on the way."""
+    run_dir = session.new_run_dir(df.sparkSession, job)
+    seen = Observation()
+    df.observe(seen, F.count(F.lit(1)).alias("rows"), F.count_if(flag).alias(flag)).write.parquet(storage.join(run_dir, "rows"))
+    storage.write_json(storage.join(run_dir, "report.json"), seen.get)
+    return df.sparkSession.read.parquet(storage.join(run_dir, "rows"))
+
+
 def decorate_aid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applications with ``aid`` from the host map where ``host.id`` hits."""
     host_map = E.build_host_map(_t(spark, data_dir, "hosts"))
     out = E.decorate_aid(_t(spark, data_dir, "applications"), host_map)
-    return out.select("_seq", "id", F.col("host.id").alias("host_id"), "aid",
-                      F.col("_aid_matched").alias("matched"))
+    return _reported(out.select("_seq", "id", F.col("host.id").alias("host_id"), "aid",
+                                F.col("_aid_matched").alias("matched")), "decorate_aid", "matched")
 
 
 DECORATE_AID_SQL = f"""
@@ -288,7 +298,7 @@ WHERE id IS NOT NULL AND id <> ''
 def strip_compliance_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assessments without compliance mappings; ``changed`` marks rows that had a rule."""
     out = E.strip_compliance_mappings(_t(spark, data_dir, "assessments"))
-    return out.select("_seq", "id", F.col("_rule_changed").alias("changed"))
+    return _reported(out.select("_seq", "id", F.col("_rule_changed").alias("changed")), "strip_compliance_mappings", "changed")
 
 
 STRIP_COMPLIANCE_MAPPINGS_SQL = "SELECT _seq, id, finding.rule IS NOT NULL AS changed FROM assessments"

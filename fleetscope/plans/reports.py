@@ -182,6 +182,11 @@ SELECT (SELECT count(DISTINCT host_key) FROM r) AS total_aids,
 # --- Quality ---------------------------------------------------------------------------------
 
 def validate_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule violations of all records; the table of them and the rows that miss a required field are written."""
+    return write_validation(spark, data_dir, session.new_run_dir(spark, "validate_records"))
+
+
+def _violations(spark: SparkSession, data_dir: str) -> DataFrame:
     datasets = {n: _t(spark, data_dir, n) for n in ("applications", "vulnerabilities", "assessments", "hosts")}
     return V.validate_all(datasets)
 
@@ -213,7 +218,7 @@ VALIDATE_RECORDS_SQL = _validation_sql()
 
 def write_validation(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Write the violations table and each table's quarantined rows; returns the violations."""
-    violations = validate_records(spark, data_dir)
+    violations = _violations(spark, data_dir)
     violations.write.mode("errorifexists").parquet(storage.join(out_dir, "violations"))
     for name in ("applications", "vulnerabilities", "assessments"):
         _, bad = V.quarantine(_t(spark, data_dir, name), name)
@@ -224,12 +229,13 @@ def write_validation(spark: SparkSession, data_dir: str, out_dir: str) -> DataFr
 # --- Pages ---------------------------------------------------------------------------------------
 
 def ingest_api_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Asset records of the good pages; bad resources, error rows with the failed list, and pages
-    that carried nothing (204 included) are written beside them."""
+    """Asset records of the good pages.  Written beside them: bad resources, a row for each error page,
+    the first error of each failed dataset, and pages that carried nothing (204 included)."""
     unpacked = PG.unpack_pages(_t(spark, data_dir, "api_pages"))
     out_dir = session.new_run_dir(spark, "ingest_api_pages")
     unpacked.quarantine.write.parquet(storage.join(out_dir, "quarantine"))
-    PG.run_errors(unpacked.errors).write.parquet(storage.join(out_dir, "errors"))
+    unpacked.errors.write.parquet(storage.join(out_dir, "errors"))
+    PG.run_errors(spark.read.parquet(storage.join(out_dir, "errors"))).write.parquet(storage.join(out_dir, "failed_datasets"))
     unpacked.empty.write.parquet(storage.join(out_dir, "empty_pages"))
     return unpacked.records
 

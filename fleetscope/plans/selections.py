@@ -195,7 +195,9 @@ def scope_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = []
     for dataset, values in (("applications", SCOPE_GROUP_NAMES), ("vulnerabilities", ids),
                             ("assessments", ids)):
-        df = Q.scope_hosts(_t(spark, data_dir, dataset), dataset, values, SCOPE_TAGS, tag_prefix=TAG_PREFIX)
+        facts = _t(spark, data_dir, dataset)
+        # An empty list would mean no group condition; names that match no group select nothing.
+        df = Q.scope_hosts(facts if values else facts.limit(0), dataset, values, SCOPE_TAGS, tag_prefix=TAG_PREFIX)
         parts.append(df.select(F.lit(dataset).alias("dataset"), "_seq", "id"))
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
@@ -345,20 +347,15 @@ def select_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 SELECT_FIELDS_SQL = "SELECT id, name, version FROM applications"
 
 
-def select_facets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Findings with the CVE and host blocks, without remediation and evaluation-logic blocks."""
-    vulns = _t(spark, data_dir, "vulnerabilities")
-    return E.select_facets(vulns, "vulnerabilities", ["cve", "host_info"])
-
+#: The optional blocks that a caller asks for; each dataset's others are left out.
+REQUESTED_FACETS = {"hosts": [], "applications": ["host_info"], "vulnerabilities": ["cve", "host_info"], "assessments": ["finding.rule"]}
 
-SELECT_FACETS_SQL = """
-SELECT id, cid, aid, vulnerability_id, vulnerability_metadata_id, data_providers, created_timestamp,
-       updated_timestamp, status,
-       list_transform(apps, lambda a: CASE WHEN a IS NULL THEN NULL ELSE struct_pack(
-           vendor_normalized := a.vendor_normalized, product_name_version := a.product_name_version,
-           product_name_normalized := a.product_name_normalized, sub_status := a.sub_status,
-           remediation_info := a.remediation_info) END) AS apps,
-       suppression_info, confidence, cve, host_info, _seq, landed_at
-FROM vulnerabilities
-"""
 
+def select_facets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of the four datasets as JSON, with the optional blocks that are asked for."""
+    out = None
+    for name, facets in REQUESTED_FACETS.items():
+        rows = E.select_facets(_t(spark, data_dir, name), name, facets)
+        part = rows.select(F.lit(name).alias("dataset"), "_seq", "id", F.to_json(F.struct("*")).alias("record"))
+        out = part if out is None else out.unionByName(part)
+    return out

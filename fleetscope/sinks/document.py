@@ -83,7 +83,7 @@ def write_inventory_json(datasets: Mapping[str, DataFrame], host_map: DataFrame
                 raise
             counts[section] = 0
             failed.append(section)
-            errors.append({"dataset": section, "error": f"{type(exc).__name__}: {str(exc).splitlines()[0][:500]}"})
+            errors.append({"dataset": section, "error": f"{type(exc).__name__}: {exc}"})
             continue
         _publish_parts(scratch, doc_dir, f"{i:02d}0-{section}")
     if storage.exists(scratch_root):

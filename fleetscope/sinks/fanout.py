@@ -76,12 +76,16 @@ def write_custom(datasets: Mapping[str, DataFrame], destination: RecordDestinati
                  batch_size: int = 500) -> DataFrame:
     """Deliver each dataset in batches to ``destination``; returns records delivered per dataset.
 
-    Delivery runs in ``mapInArrow`` on the executors; each task reports how
-    many records it handed over, and only those reports reach the driver.
+    Delivery runs in ``mapInArrow`` on the executors, once and before this
+    function returns; reading the result delivers nothing again.  Each task
+    reports how many records it handed over, and the reports are written to the
+    job's output folder.  A task that Spark runs again after a failure delivers
+    its partition again, under the same partition ID.
     """
     make = destination if callable(destination) and not isinstance(destination, RecordDestination) \
         else (lambda d=destination: d)
-    session.ship_package(next(iter(datasets.values())).sparkSession)
+    spark = next(iter(datasets.values())).sparkSession
+    session.ship_package(spark)
     out = None
     for name, df in datasets.items():
         def deliver(batches: Iterator[pa.RecordBatch], dataset=name):
@@ -102,7 +106,9 @@ def write_custom(datasets: Mapping[str, DataFrame], destination: RecordDestinati
             yield pa.RecordBatch.from_pydict({"dataset": [dataset], "records": [n]})
         part = df.mapInArrow(deliver, "dataset STRING, records BIGINT")
         out = part if out is None else out.unionByName(part)
-    return out.groupBy("dataset").agg(F.sum("records").alias("records"))
+    reports = storage.join(session.new_run_dir(spark, "deliveries"), "reports")
+    out.write.parquet(reports)
+    return spark.read.parquet(reports).groupBy("dataset").agg(F.sum("records").alias("records"))
 
 
 class JsonLinesFolder(RecordDestination):

@@ -87,7 +87,7 @@ def _write_each(datasets: Mapping[str, DataFrame], write_one, errors: list[dict]
             if errors is None:
                 raise
             counts[name] = 0
-            errors.append({"dataset": name, "error": f"{type(exc).__name__}: {str(exc).splitlines()[0][:500]}"})
+            errors.append({"dataset": name, "error": f"{type(exc).__name__}: {exc}"})
     return counts
 
 

@@ -15,6 +15,10 @@ from pyarrow import fs as pafs
 
 
 def _split(path: str) -> tuple[pafs.FileSystem, str]:
+    if path.startswith("dbfs:/"):
+        return pafs.LocalFileSystem(), "/dbfs/" + path[len("dbfs:/"):].lstrip("/")  # where it is mounted
+    if path.startswith(("s3a://", "s3n://")):
+        path = "s3" + path[3:]
     if path.startswith("file:"):
         local = path[len("file:"):]
         while local.startswith("//"):
@@ -25,6 +29,20 @@ def _split(path: str) -> tuple[pafs.FileSystem, str]:
     return pafs.LocalFileSystem(), path
 
 
+def _spark_store(path: str):
+    """Spark's own file system and path object, for a store named by URI, on the driver.
+
+    Spark reads from more stores than Python does, and has their credentials.
+    """
+    from pyspark.sql import SparkSession
+
+    spark = SparkSession.getActiveSession() if ":/" in path and not path.startswith("file:") else None
+    if spark is None:
+        return None, None
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
+
+
 def join(base: str, *parts: str) -> str:
     return posixpath.join(base.rstrip("/"), *parts)
 
@@ -35,11 +53,17 @@ def makedirs(path: str) -> None:
 
 
 def exists(path: str) -> bool:
+    store, target = _spark_store(path)
+    if store is not None:
+        return store.exists(target)
     fs, p = _split(path)
     return fs.get_file_info(p).type != pafs.FileType.NotFound
 
 
 def is_file(path: str) -> bool:
+    store, target = _spark_store(path)
+    if store is not None:
+        return store.exists(target) and store.getFileStatus(target).isFile()
     fs, p = _split(path)
     return fs.get_file_info(p).type == pafs.FileType.File
 
@@ -76,6 +100,9 @@ def read_text(path: str) -> str:
 
 def list_dir(path: str) -> list[str]:
     """Names of the entries directly inside ``path`` (empty if it is absent)."""
+    store, target = _spark_store(path)
+    if store is not None:
+        return sorted(s.getPath().getName() for s in store.listStatus(target)) if store.exists(target) else []
     fs, p = _split(path)
     if fs.get_file_info(p).type == pafs.FileType.NotFound:
         return []

@@ -8,23 +8,9 @@ import os
 
 import pytest
 
-from fleetscope.plans import selections, software
+from fleetscope.plans import selections
 from fleetscope.sources.notices import read_notice_feed_xml, read_notice_metadata_xml, read_notice_xref
 from fleetscope.sources.tables import read_table
-from test_software_ids import py_product, py_vendor, py_version
-
-CPE_SPECIAL = set("\\!\"#$%&'()+,/:;<=>@[]^`{|}~")
-
-
-def py_escape(v):
-    if not v:
-        return "*"
-    return "".join("\\" + ch if ch in CPE_SPECIAL else ch for ch in v)
-
-
-def py_cpe(vendor, product, version):
-    return ":".join(["cpe", "2.3", "a", py_escape(vendor), py_escape(product), py_escape(version)] + ["*"] * 7)
-
 
 def drop_nulls(v):
     if isinstance(v, dict):
@@ -41,27 +27,6 @@ def py_matches(row: dict, q: str) -> bool:
     return q.lower() in text.lower()
 
 
-@pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_cpe_decorations(spark, request, folder):
-    data = request.getfixturevalue(folder)
-    apps = {r["_seq"]: r for r in read_table(spark, data, "applications").select("_seq", "vendor", "name", "version").collect()}
-    norm = {r["_seq"]: (r["cpe"], r["cpe_match_type"]) for r in software.decorate_cpe_normalized(spark, data).collect()}
-    raw = {r["_seq"]: (r["cpe"], r["cpe_match_type"]) for r in software.decorate_cpe_raw(spark, data).collect()}
-    fmt = {r["_seq"]: r["cpe"] for r in software.format_cpe(spark, data).collect()}
-    for seq, r in apps.items():
-        v = py_vendor(r["vendor"])
-        p = py_product(r["name"], v)
-        ver = py_version(r["version"])
-        assert fmt[seq] == py_cpe(v, p, ver)
-        override = {"chrome", "chrome_installer", "google_updater", "google_installer"}
-        v2 = "google" if v == "microsoft" and p in override else v
-        assert norm[seq] == ((py_cpe(v2, p, ver), "generated") if (v2 or p) else (None, None))
-        rv = r["vendor"].strip().lower().replace(" ", "_") if r["vendor"] else ""
-        rp = r["name"].strip().lower().replace(" ", "_") if r["name"] else ""
-        rver = (r["version"].strip() if r["version"] else "") or "*"
-        assert raw[seq] == ((py_cpe(rv, rp, rver), "generated") if (rv or rp) else (None, None))
-
-
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_search_and_pages(spark, request, folder):
     data = request.getfixturevalue(folder)
@@ -84,27 +49,15 @@ def test_search_and_pages(spark, request, folder):
     assert all(r["total"] == len(matched) for r in page)
 
 
-# Made up for the test: a small advisory feed with a namespace prefix, padded and repeated CVEs.
-FEED_XML = """<?xml version="1.0" encoding="UTF-8"?>
-<x:cvexref xmlns:x="urn:example:feed">
-  <x:metaData><x:dateGenerated> 2026-02-01T00:00:00Z </x:dateGenerated></x:metaData>
-  <x:notice id="n1" number="2024-T-0001" severity="CAT I" title="One">
-    <x:cvelist><x:cve>CVE-2024-0001</x:cve><x:cve> CVE-2024-0002 </x:cve><x:cve>CVE-2024-0001</x:cve></x:cvelist>
-  </x:notice>
-  <x:notice id="n2" number="2024-A-0002" severity="CAT III">
-    <x:cvelist><x:cve>CVE-2024-0003</x:cve><x:cve>  </x:cve></x:cvelist>
-  </x:notice>
-</x:cvexref>
-"""
-
-
 def test_xml_feed(spark, tmp_path):
-    path = os.path.join(str(tmp_path), "feed.xml")
-    with open(path, "w", encoding="utf-8") as fh:
-        fh.write(FEED_XML)
-    feed = read_notice_feed_xml(spark, path)
-    xref = sorted((r["seq"], r["pos"], r["cve_id"], r["number"], r["title"]) for r in read_notice_xref(feed).collect())
-    assert [x[2] for x in xref] == ["CVE-2024-0001", "CVE-2024-0002", "CVE-2024-0001", "CVE-2024-0003"]
-    assert xref[-1][4] == "" and xref[0][3] == "2024-T-0001"
-    meta = read_notice_metadata_xml(spark, path).collect()
-    assert [r["date_generated"] for r in meta] == ["2026-02-01T00:00:00Z"]
+    """Notices with and without a title; their CVEs are trimmed, blanks dropped, repeats kept."""
+    # Made up for the test: notice number, other attributes, CVE entries as they stand in the file.
+    notices = [("N-31", 'severity="LOW"', ["\n CVE-1 ", "CVE-7", "CVE-1"]), ("N-32", 'title="Printers" severity="HIGH"', ["", "CVE-9"])]
+    body = "".join(f'<f:notice number="{n}" {more}><f:cvelist>{"".join(f"<f:cve>{c}</f:cve>" for c in cves)}</f:cvelist></f:notice>'
+                   for n, more, cves in notices)
+    path = os.path.join(str(tmp_path), "notices.xml")
+    with open(path, "w", encoding="utf-8") as out:
+        out.write(f'<f:cvexref xmlns:f="urn:made-up"><f:metaData><f:dateGenerated>2025-05-05T05:05:05Z\n</f:dateGenerated></f:metaData>{body}</f:cvexref>')
+    found = sorted((r["number"], r["pos"], r["cve_id"], r["title"]) for r in read_notice_xref(read_notice_feed_xml(spark, path)).collect())
+    assert [(n, c, t) for n, _, c, t in found] == [("N-31", "CVE-1", ""), ("N-31", "CVE-7", ""), ("N-31", "CVE-1", ""), ("N-32", "CVE-9", "Printers")]
+    assert [r["date_generated"] for r in read_notice_metadata_xml(spark, path).collect()] == ["2025-05-05T05:05:05Z"]

@@ -1,8 +1,4 @@
-"""Filters, search and paging on a small hand-made inventory.
-
-Made up for the test: three hosts with a few applications, findings and
-assessments, mirroring the cases a query service is expected to answer.
-"""
+"""Filters, search, paging and ranking, on rows that each test makes up for its own rule."""
 
 from __future__ import annotations
 
@@ -11,94 +7,54 @@ from pyspark.sql import functions as F
 
 from fleetscope.operators import filters as Q
 
-APPS = [
-    ("app1", "agent1", "tenant1", "Chrome", "Google", "120.0", "Browser", "Application", None),
-    ("app2", "agent1", "tenant1", "Slack", "Salesforce", "4.38", "Communication", "Application", False),
-    ("app3", "agent2", "tenant1", "Mimikatz", "Unknown", "2.2", "Security", "Application", True),
-    ("app4", "agent3", "tenant2", "Firefox", "Mozilla", "121.0", "Browser", "Application", False),
-    ("app5", "agent3", "tenant2", "Notepad++", "Don Ho", "8.6", "IT management", "Application", False),
-]
-APPS_DDL = ("id STRING, aid STRING, cid STRING, name STRING, vendor STRING, version STRING, category STRING, "
-            "software_type STRING, is_suspicious BOOLEAN")
-VULNS = [
-    ("v1", "agent1", "tenant1", "CVE-2024-0001", (False,), 1),
-    ("v2", "agent2", "tenant1", "CVE-2024-0002", (True,), 2),
-    ("v3", "agent3", "tenant2", "CVE-2024-0001", (False,), 3),
-]
-VULNS_DDL = "id STRING, aid STRING, cid STRING, vulnerability_id STRING, suppression_info STRUCT<is_suppressed: BOOLEAN>, _seq BIGINT"
-ASSESS = [
-    ("s1", "agent1", "tenant1", ("fail", ("BitLocker required", "Windows", "High", "DISA STIG Windows"))),
-    ("s2", "agent2", "tenant1", ("pass", ("Firewall enabled", "Linux", "Medium", "CIS Linux"))),
-    ("s3", "agent3", "tenant2", ("unsupported", ("BitLocker required", "Windows", "High", "DISA STIG Windows"))),
-]
-ASSESS_DDL = ("id STRING, aid STRING, cid STRING, finding STRUCT<status: STRING, rule: STRUCT<name: STRING, "
-              "platform_name: STRING, severity: STRING, group_name: STRING>>")
-HOST_MAP = [("h1", "tenant1", "agent1"), ("h2", "tenant1", "agent2"), ("h3", "tenant2", "agent3")]
-
-
-@pytest.fixture()
-def apps(spark):
-    return spark.createDataFrame(APPS, APPS_DDL).withColumn("_seq", F.monotonically_increasing_id())
-
-
-@pytest.fixture()
-def vulns(spark):
-    return spark.createDataFrame(VULNS, VULNS_DDL)
-
-
-@pytest.fixture()
-def assess(spark):
-    return spark.createDataFrame(ASSESS, ASSESS_DDL)
-
 
 def ids(df):
     return sorted(r["id"] for r in df.collect())
 
 
-def test_application_filters(apps):
-    assert ids(Q.filter_applications(apps, aid="agent1")) == ["app1", "app2"]
-    assert ids(Q.filter_applications(apps, category="browser")) == ["app1", "app4"]
-    assert ids(Q.filter_applications(apps, category="browser", cid="tenant1")) == ["app1"]
-    assert ids(Q.filter_applications(apps, is_suspicious=True)) == ["app3"]
-    assert ids(Q.filter_applications(apps, is_suspicious=False)) == ["app2", "app4", "app5"]
-    assert ids(Q.filter_applications(apps, q="Chrome")) == ["app1"]
-    assert ids(Q.filter_applications(apps, q="vendor")) == ids(apps)
-    assert ids(Q.filter_applications(apps, name="")) == ids(apps)
-
-
-def test_application_pages(apps):
-    page = Q.paginate(apps, ["_seq"], limit=10, offset=3)
-    assert (page.total, page.count, page.rows.count()) == (5, 2, 2)
-    empty = Q.paginate(apps, ["_seq"], limit=10, offset=50)
-    assert (empty.count, empty.rows.count()) == (0, 0)
-    with pytest.raises(ValueError):
-        Q.paginate(apps, ["_seq"], limit=0)
-    with pytest.raises(ValueError):
-        Q.paginate(apps, ["_seq"], limit=10_001)
-    with pytest.raises(ValueError):
-        Q.paginate(apps, ["_seq"], offset=-1)
-
-
-def test_vulnerability_filters(vulns):
-    assert ids(Q.filter_vulnerabilities(vulns, vulnerability_id="CVE-2024-0001")) == ["v1", "v3"]
-    assert ids(Q.filter_vulnerabilities(vulns, is_suppressed=False)) == ["v1", "v3"]
-    assert ids(Q.filter_vulnerabilities(vulns, is_suppressed=False, cid="tenant1")) == ["v1"]
-    page = Q.records_by_aid(vulns, "agent1")
-    assert page.total == 1 and ids(page.rows) == ["v1"]
-    assert Q.records_by_aid(vulns, "unknown").total == 0
-
-
-def test_assessment_filters(assess):
-    assert ids(Q.filter_assessments(assess, status="PASS")) == ["s2"]
-    assert ids(Q.filter_assessments(assess, rule_name="BitLocker")) == ["s1", "s3"]
-    assert ids(Q.filter_assessments(assess, group_name="CIS")) == ["s2"]
-    assert ids(Q.filter_assessments(assess, rule_platform="windows", rule_severity="HIGH")) == ["s1", "s3"]
-
-
-def test_host_map_lookup(spark):
-    hm = spark.createDataFrame(HOST_MAP, "_host_map_id STRING, cid STRING, aid STRING")
-    assert Q.filter_host_map(hm, cid="tenant1").count() == 2
-    assert Q.filter_host_map(hm, aid="nobody").count() == 0
+@pytest.mark.parametrize("condition,expected", [
+    (dict(aid="h-2"), ["b", "c"]), (dict(aid="h-2", cid="t-9"), ["c"]), (dict(category="GAME"), ["a", "b"]),
+    (dict(is_suspicious=True), ["b"]), (dict(is_suspicious=False), ["c"]), (dict(name=""), ["a", "b", "c"]), (dict(q="t-9"), ["c"]),
+])
+def test_application_filters(spark, condition, expected):
+    rows = [("a", "h-1", "t-1", "Pong", "Games", None), ("b", "h-2", "t-1", "Snake", "board game", True), ("c", "h-2", "t-9", "Ledger", None, False)]
+    apps = spark.createDataFrame(rows, "id STRING, aid STRING, cid STRING, name STRING, category STRING, is_suspicious BOOLEAN")
+    assert ids(Q.filter_applications(apps, **condition)) == expected
+
+
+def test_pages_cut_the_order(spark):
+    rows = spark.range(23).select(F.col("id").alias("_seq"))
+    page = Q.paginate(rows, ["_seq"], limit=8, offset=20)
+    assert ([r["_seq"] for r in page.rows.collect()], page.total, page.count) == ([20, 21, 22], 23, 3)
+    assert Q.paginate(rows, ["_seq"], limit=8, offset=23).rows.count() == 0
+    for wrong in (dict(limit=0), dict(limit=10_001), dict(offset=-1)):
+        with pytest.raises(ValueError):
+            Q.paginate(rows, ["_seq"], **wrong)
+
+
+def test_vulnerability_filters(spark):
+    rows = [("x", "h-1", "CVE-5", None, 3), ("y", "h-1", "CVE-6", (None,), 2), ("z", "h-3", "CVE-5", (True,), 1), ("w", "h-1", "CVE-5", (False,), 0)]
+    found = spark.createDataFrame(rows, "id STRING, aid STRING, vulnerability_id STRING, suppression_info STRUCT<is_suppressed: BOOLEAN>, _seq BIGINT")
+    assert ids(Q.filter_vulnerabilities(found, vulnerability_id="CVE-5")) == ["w", "x", "z"]
+    assert ids(Q.filter_vulnerabilities(found, is_suppressed=False)) == ["w"]  # null is neither
+    assert [r["id"] for r in Q.records_by_aid(found, "h-1", limit=2).rows.collect()] == ["w", "y"]
+    assert Q.records_by_aid(found, "h-7").total == 0
+
+
+def test_assessment_filters_ignore_case(spark):
+    rows = [("p", ("Fail", ("Disk is encrypted", "macOS", "low", "Laptops"))), ("q", ("pass", ("Disk quota", "Linux", None, "Servers"))), ("r", None)]
+    found = spark.createDataFrame(rows, "id STRING, finding STRUCT<status: STRING, rule: STRUCT<name: STRING, platform_name: STRING, "
+                                        "severity: STRING, group_name: STRING>>")
+    assert ids(Q.filter_assessments(found, status="FAIL")) == ["p"]
+    assert ids(Q.filter_assessments(found, rule_name="disk")) == ["p", "q"]
+    assert ids(Q.filter_assessments(found, rule_platform="linux", group_name="server")) == ["q"]
+    assert ids(Q.filter_assessments(found, rule_severity="LOW")) == ["p"]
+
+
+def test_host_map_lookup_by_agent_and_tenant(spark):
+    entries = spark.createDataFrame([("m1", "t", "h"), ("m2", "t", "h"), ("m3", "u", "h")], "_host_map_id STRING, cid STRING, aid STRING")
+    assert Q.filter_host_map(entries, aid="h", cid="t").count() == 2
+    assert Q.filter_host_map(entries, aid="t").count() == 0
 
 
 def test_search_is_unicode_case_insensitive(spark):
