@@ -105,7 +105,11 @@ def test_validation_writes_tables(spark, sf0001, tmp_path):
     out = str(tmp_path / "v")
     violations = reports.write_validation(spark, sf0001, out)
     assert violations.count() == reports.validate_records(spark, sf0001).count()
-    assert spark.read.parquet(out + "/quarantine/vulnerabilities").count() >= 0
+    for name in ("applications", "vulnerabilities", "assessments"):
+        missing = violations.where(f"dataset = '{name}' AND rule = 'required'").select("_seq").distinct()
+        quarantined = spark.read.parquet(f"{out}/quarantine/{name}")
+        assert quarantined.select("_seq").distinct().exceptAll(missing).count() == 0
+        assert missing.exceptAll(quarantined.select("_seq").distinct()).count() == 0
 
 
 @pytest.mark.parametrize("folder", ["sf0001", "sf001"])
