@@ -79,8 +79,9 @@ def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY, id_col:
     lines = marks.select("_row", "_id", "_at", "_hash").join(roots.toDF("_hash", "_root"), "_hash", "left").withColumn(
         "_group", F.coalesce("_root", "_hash"))
     place = F.struct(F.col("_id").isNull().alias("none"), F.col("_id").alias("id"), F.col("_row").alias("row"), F.col("_at").alias("at"))
-    firsts = lines.where("_group is not null").groupBy("_group").agg(F.min(place).alias("_first"), F.count("*").alias("_n")) \
-        .where("_n > 1")
+    # A table of its own, so that Spark can split the partition of a line that is everywhere.
+    firsts = written(lines.where("_group is not null").groupBy("_group").agg(
+        F.min(place).alias("_first"), F.count("*").alias("_n")).where("_n > 1"), "first-lines")
     again = F.col("_first").isNotNull() & (place != F.col("_first"))
     return lines.join(firsts, "_group", "left").groupBy("_row", "_id").agg(
         F.count("_at").alias("n_lines"), F.sort_array(F.collect_list(F.when(again, F.col("_at")))).alias("repeated")).select(
