@@ -99,7 +99,7 @@ def judge(pages: DataFrame, rules: DataFrame, outcomes: DataFrame | None = None,
     found = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     fitting = F.array_max(F.filter("_rules", lambda r: F.col("path").startswith(r["path"])))
     ruled = written(
-        found.join(fitting_rules(found.select("host").distinct(), rules), "host", "left")
+        found.join(written(fitting_rules(found.select("host").distinct(), rules), "host-rules"), "host", "left")
         .withColumn("_rule", fitting).select("page_id", "host", "path", F.col("_rule.rule").alias("rule"),
                                              F.col("_rule.verdict").alias("_ruled")), "ruled")
     if outcomes is None:
@@ -107,7 +107,9 @@ def judge(pages: DataFrame, rules: DataFrame, outcomes: DataFrame | None = None,
                                              F.count("_ruled").alias("pages"))
     else:
         outcomes = ruled.select("host").distinct().join(outcomes, "host", "left").fillna(0, ["good", "pages"])
-    return ruled.join(reputations(outcomes, list(long_suffixes)), "host").select(
+    # As a table its size is known: if small it is broadcast, and else a host with very many pages is split.
+    judged = written(reputations(outcomes, list(long_suffixes)), "reputations")
+    return ruled.join(judged, "host").select(
         "page_id", "host", "path", "rule",
         F.coalesce("_ruled", F.when(F.col("upper") < least_good, "block").otherwise("allow")).alias("verdict"),
         F.col("mean").alias("reputation"), "upper")
