@@ -82,7 +82,11 @@ def select_fields(df: DataFrame, dataset: str, include: Iterable[str] | None = N
 # Optional nested blocks per dataset: facet name -> top-level column or
 # (column, nested field) it controls.
 FACETS = {
-    "hosts": {},
+    "hosts": {
+        "system_insights": ("system_insights",),
+        "third_party": ("third_party",),
+        "risk_factors": ("risk_factors",),
+    },
     "applications": {"host_info": ("host",)},
     "vulnerabilities": {
         "host_info": ("host_info",),
@@ -102,6 +106,18 @@ def _dropper(field: str):
     return lambda x: x.dropFields(field)
 
 
+def with_host_facets(hosts: DataFrame, host_facets: DataFrame, facets: Sequence[str]) -> DataFrame:
+    """Assets with the asked-for detail blocks, which land in a table of their own.
+
+    A host's latest delivery of details wins; a host without any gets nulls.
+    """
+    if not facets:
+        return hosts
+    last = host_facets.where(present("id")).groupBy("id").agg(F.max_by(F.struct(*facets), "_seq").alias("_last"))
+    return hosts.join(last.select(F.col("id").alias("_facet_id"), "_last.*"),
+                      F.col("id") == F.col("_facet_id"), "left").drop("_facet_id")
+
+
 def select_facets(df: DataFrame, dataset: str, facets: Sequence[str] = ()) -> DataFrame:
     """Keep the optional blocks a caller asks for and drop the others.
 
@@ -190,8 +206,8 @@ def evaluation_logic_details(assessments: DataFrame, vulnerabilities: DataFrame,
 # --- Host groups ----------------------------------------------------------------
 
 def host_group_ids(host_groups: DataFrame, name: str) -> DataFrame:
-    """IDs of the groups whose name equals ``name``, both sides trimmed; case matters."""
-    return host_groups.where(strip("name") == name.strip()).select("id").distinct()
+    """IDs of the groups stored under exactly ``name``, white space around the request left out."""
+    return host_groups.where(F.col("name") == name.strip()).select("id").distinct()
 
 
 def resolve_group_names(host_groups: DataFrame, names: Sequence[str]) -> DataFrame:

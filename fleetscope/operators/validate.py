@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructType
 
-from fleetscope.functions.text import missing
+from fleetscope.functions.text import missing, present
 from fleetscope.functions.timestamps import is_iso_date_time
 
 REQUIRED = {
@@ -107,3 +107,36 @@ def quarantine(df: DataFrame, dataset: str) -> tuple[DataFrame, DataFrame]:
         return df, df.limit(0)
     bad = F.coalesce(bad, F.lit(False))
     return df.where(~bad), df.where(bad)
+
+
+# --- Records of a finished export ---------------------------------------------------
+
+#: Rules by dataset of an export: fields a record must have, the only ones it may have, and their forms.
+EXPORT_REQUIRED = {"host_map": ("_host_map_id", "cid", "aid"), "manifest": ("generated_at", "counts")}
+EXPORT_ONLY = {"host_map": ("_host_map_id", "cid", "aid")}
+EXPORT_PATTERNS = {"applications": {"cpe": r"^cpe:2\.3:[aho]:"}}
+EXPORT_TIMESTAMPS = {"manifest": ("generated_at",)}
+
+
+def validate_export(lines: DataFrame, dataset: str, line_col: str = "line") -> DataFrame:
+    """``dataset``, the other columns of ``lines``, ``field`` and ``rule``: one row per violation.
+
+    ``line_col`` holds a record of the export as it was written, a JSON object; the
+    other columns say where it is from.  A field that is absent, null or empty is
+    missing, and so is every field of a line that is no object.
+    """
+    fields = F.col("_fields")
+
+    checks = [_violation(missing(fields[f]), f, "required") for f in EXPORT_REQUIRED.get(dataset, ())]
+    checks += [_violation(present(fields[f]) & ~fields[f].rlike(pattern), f, "pattern")
+               for f, pattern in EXPORT_PATTERNS.get(dataset, {}).items()]
+    checks += [_violation(present(fields[f]) & ~is_iso_date_time(fields[f]), f, "date-time")
+               for f in EXPORT_TIMESTAMPS.get(dataset, ())]
+    found = F.array_compact(F.array(*checks))
+    if dataset in EXPORT_ONLY:
+        more = F.array_except(F.map_keys(fields), F.array(*[F.lit(f) for f in EXPORT_ONLY[dataset]]))
+        found = F.concat(found, F.coalesce(F.transform(more, lambda f: F.struct(
+            f.alias("field"), F.lit("additional").alias("rule"))), F.array()))
+    source = [c for c in lines.columns if c != line_col]
+    return lines.withColumn("_fields", F.from_json(line_col, "map<string,string>")).select(
+        F.lit(dataset).alias("dataset"), *source, F.explode(found).alias("_v")).select("dataset", *source, "_v.field", "_v.rule")

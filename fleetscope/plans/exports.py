@@ -13,14 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope import session, storage
+from fleetscope.functions.text import present
 from fleetscope.operators import enrich as E
 from fleetscope.operators import notices as N
 from fleetscope.operators import transforms as T
-from fleetscope.plans.inventory import DEFAULT_RUN_TIME, Inventory, enrich, observed_counts, run_metadata, scoped_datasets
+from fleetscope.plans.inventory import (DEFAULT_RUN_TIME, EnrichOptions, Inventory, enrich, observed_counts, run_metadata,
+                                        scoped_datasets)
 from fleetscope.plans.inventory import export_inventory as run_export
 from fleetscope.plans.lookups import XREF_SQL
 from fleetscope.sinks import by_host, document, fanout, flat, render
 from fleetscope.sources.tables import read_table, stream_table
+from fleetscope.streaming import alerts as SA
 from fleetscope.streaming import counters as SC
 from fleetscope.streaming import export as SE
 
@@ -162,6 +165,42 @@ UNION ALL SELECT 'host_map', ({HOST_MAP_COUNT_SQL})
 """
 
 
+#: What to export of each dataset: programs, findings that are critical or known to be exploited, failed rules.
+SELECTION = {
+    "applications": "software_type = 'Application'",
+    "vulnerabilities": "cve.severity = 'CRITICAL' OR cve.is_cisa_kev",
+    "assessments": "finding.status = 'fail'",
+}
+
+
+def _on_known_agents(applications: DataFrame) -> DataFrame:
+    return applications.where(present("aid"))
+
+
+def _with_notices(findings: DataFrame) -> DataFrame:
+    return findings.where(F.size("iavm_notices") > 0)
+
+
+def export_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flat export of selected records: a filter for each dataset, then steps that see the enriched records."""
+    out = session.new_run_dir(spark, "export_selection")
+    inv = Inventory.load(spark, data_dir, SELECTION)
+    steps = [T.Step(_on_known_agents, datasets=("applications",)), T.Step(_with_notices, datasets=("vulnerabilities",))]
+    return run_export(enrich(inv, EnrichOptions(steps=steps)), storage.join(out, "export"), "jsonl", RUN_TIME,
+                      metadata=run_metadata(inv, "export_selection"))
+
+
+EXPORT_SELECTION_SQL = f"""
+WITH m AS (SELECT id AS hid, arg_max_null(aid, _seq) AS aid FROM hosts WHERE id <> '' AND aid <> '' GROUP BY id)
+SELECT 'applications' AS dataset, count(*) AS records FROM applications a LEFT JOIN m ON a.host.id = m.hid
+WHERE software_type = 'Application' AND CASE WHEN m.hid IS NOT NULL THEN m.aid ELSE a.aid END <> ''
+UNION ALL SELECT 'vulnerabilities', count(*) FROM vulnerabilities WHERE (cve.severity = 'CRITICAL' OR cve.is_cisa_kev)
+  AND CASE WHEN vulnerability_id <> '' THEN vulnerability_id ELSE cve.id END IN (SELECT cve_id FROM ({XREF_SQL}))
+UNION ALL SELECT 'assessments', count(*) FROM assessments WHERE finding.status = 'fail'
+UNION ALL SELECT 'host_map', ({HOST_MAP_COUNT_SQL})
+"""
+
+
 def zip_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-host export packed into one archive per host key; members per archive."""
     out = session.new_run_dir(spark, "zip_by_host")
@@ -344,3 +383,19 @@ SELECT CASE WHEN aid IS NULL OR aid = '' THEN '_no_aid' ELSE substr(aid, 1, 32)
        count(*) AS records
 FROM k GROUP BY 1, 2
 """
+
+
+def stream_exposure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raise the alerts of all landed findings, restart once, and return what has been raised."""
+    out = session.new_run_dir(spark, "stream_exposure_alerts")
+    target, checkpoint = storage.join(out, "alerts"), storage.join(out, "checkpoint")
+    for _ in range(2):
+        SA.start_exposure_alerts(stream_table(spark, data_dir, "vulnerabilities", FILES_PER_TRIGGER),
+                                 target, checkpoint).awaitTermination()
+    return SA.read_alerts(spark, target)
+
+
+STREAM_EXPOSURE_ALERTS_SQL = f"""
+SELECT DISTINCT aid, CASE WHEN vulnerability_id <> '' THEN vulnerability_id ELSE cve.id END AS cve_id
+FROM vulnerabilities WHERE {OPEN_SQL} AND cve.is_cisa_kev AND aid <> '' AND (vulnerability_id <> '' OR cve.id <> '')
+"""

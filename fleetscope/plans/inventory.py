@@ -17,7 +17,7 @@ of the writers.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, replace
 from typing import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -29,6 +29,7 @@ from fleetscope.operators import notices as N
 from fleetscope.operators import software_ids as S
 from fleetscope.operators.filters import scope_hosts
 from fleetscope.operators.joins import fits_broadcast
+from fleetscope.operators.transforms import Step, apply_transforms
 from fleetscope.sinks import by_host, document, fanout, flat, render
 from fleetscope.sources import scans
 from fleetscope.sources.notices import read_notice_metadata
@@ -49,13 +50,21 @@ class Inventory:
     host_groups: DataFrame | None = None
 
     @classmethod
-    def load(cls, spark: SparkSession, data_dir: str, vuln_filter: Column | str | None = None) -> "Inventory":
-        """Typed scans of a folder of tables; vulnerabilities get the open/reopen default."""
+    def load(cls, spark: SparkSession, data_dir: str,
+             filters: Mapping[str, Column | str] | None = None) -> "Inventory":
+        """Typed scans of a folder of tables, each fact dataset narrowed by its filter, if it has one.
+
+        Without a filter of their own, vulnerabilities get the open/reopen default.  Hosts are
+        never narrowed: the host map must hold every host that a record can name.
+        """
+        where = dict(filters or {})
+        if unknown := set(where) - set(FACT_DATASETS):
+            raise ValueError(f"no filter can apply to {sorted(unknown)}")
         return cls(
             hosts=scans.scan_hosts(spark, data_dir),
-            applications=scans.scan_applications(spark, data_dir),
-            vulnerabilities=scans.scan_vulnerabilities(spark, data_dir, vuln_filter),
-            assessments=scans.scan_assessments(spark, data_dir),
+            applications=scans.scan_applications(spark, data_dir, where.get("applications")),
+            vulnerabilities=scans.scan_vulnerabilities(spark, data_dir, where.get("vulnerabilities")),
+            assessments=scans.scan_assessments(spark, data_dir, where.get("assessments")),
             notice_feed=read_table(spark, data_dir, "notice_feed"),
             host_groups=read_table(spark, data_dir, "host_groups"),
         )
@@ -69,7 +78,7 @@ class EnrichOptions:
     groups: Sequence[str] = ()       # group IDs to scope to (names for applications)
     group_names: Sequence[str] = ()
     tags: Sequence[str] = ()
-    extra: dict = field(default_factory=dict)
+    steps: Sequence[Step] = ()       # the caller's own steps, over the enriched facts
 
 
 def run_metadata(inv: Inventory, command: str) -> dict:
@@ -133,6 +142,7 @@ def enrich(inv: Inventory, options: EnrichOptions | None = None,
         vulns = N.decorate_vulnerability_notices(vulns, index).drop("lookup_key")
         assess = N.decorate_assessment_notices(assess, index)
     out = {"applications": apps, "vulnerabilities": vulns, "assessments": assess}
+    out = {name: apply_transforms(df, name, opt.steps) for name, df in out.items()}
     if host_map is not None:
         out["host_map"] = host_map
     return out
@@ -183,6 +193,4 @@ def scoped_datasets(inv: Inventory, group_names: Sequence[str], tags: Sequence[s
     resolution = E.resolve_group_names(inv.host_groups, group_names)
     ids = E.require_resolved(resolution)
     names = sorted({n.strip() for n in group_names if n and n.strip()})
-    opt = options or EnrichOptions()
-    opt = EnrichOptions(opt.cpe_mode, opt.notices, opt.skip_host_map, ids, names, tags, opt.extra)
-    return enrich(inv, opt)
+    return enrich(inv, replace(options or EnrichOptions(), groups=ids, group_names=names, tags=tags))

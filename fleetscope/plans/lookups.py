@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fleetscope import session, storage
 from fleetscope.operators import enrich as E
 from fleetscope.operators import filters as Q
+from fleetscope.operators import identities as I
 from fleetscope.operators import notices as N
 from fleetscope.sources import notices as notice_sources
 from fleetscope.sources.tables import read_table
@@ -185,19 +186,35 @@ SELECT * FROM m WHERE cid = (SELECT cid FROM hosts ORDER BY _seq LIMIT 1)
 """
 
 
+def link_host_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Host IDs that are one machine, by the agents they have had in common."""
+    return I.link_host_identities(_t(spark, data_dir, "hosts"))
+
+
+LINK_HOST_IDENTITIES_SQL = """
+WITH RECURSIVE l AS (SELECT DISTINCT id, aid FROM hosts WHERE id <> '' AND aid <> ''),
+e AS (SELECT DISTINCT a.id AS x, b.id AS y FROM l a JOIN l b USING (aid)),
+r AS (SELECT DISTINCT id AS x, id AS y FROM hosts WHERE id <> '' UNION SELECT r.x, e.y FROM r JOIN e ON r.y = e.x),
+m AS (SELECT x AS host_id, min(y) AS machine_id, count(*) AS host_ids FROM r GROUP BY x)
+SELECT m.host_id, m.machine_id, m.host_ids, count(DISTINCT l.aid) AS agents
+FROM m LEFT JOIN r ON r.x = m.host_id LEFT JOIN l ON l.id = r.y GROUP BY ALL
+"""
+
+
 # --- Groups ---------------------------------------------------------------------------
 
 GROUP_NAME = "Cloud Lab"
+REQUESTED_GROUP = " Cloud Lab "
 RESOLVE_NAMES = ["Cloud Lab", " Finance ", "cloud lab", "Nonexistent", "", "  "]
 
 
 def host_group_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """IDs of the groups named 'Cloud Lab' (trimmed on both sides)."""
-    return E.host_group_ids(_t(spark, data_dir, "host_groups"), GROUP_NAME)
+    """IDs of the groups named 'Cloud Lab', which the request pads with spaces."""
+    return E.host_group_ids(_t(spark, data_dir, "host_groups"), REQUESTED_GROUP)
 
 
 HOST_GROUP_IDS_SQL = """
-SELECT DISTINCT id FROM host_groups WHERE trim(name, E' \\t\\n\\r') = 'Cloud Lab'
+SELECT DISTINCT id FROM host_groups WHERE name = 'Cloud Lab'
 """
 
 
@@ -247,14 +264,14 @@ WHERE id IN (SELECT id FROM vulnerabilities WHERE status = 'closed')
 
 
 def application_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All rows of the applications ever flagged suspicious."""
+    """All rows, whole, of the applications ever flagged suspicious."""
     apps = _t(spark, data_dir, "applications")
     ids = apps.where(F.col("is_suspicious")).select("id")
-    return E.rows_with_ids(apps, ids).select("_seq", "id")
+    return E.rows_with_ids(apps, ids)
 
 
 APPLICATION_DETAILS_SQL = """
-SELECT _seq, id FROM applications WHERE id IN (SELECT id FROM applications WHERE is_suspicious)
+SELECT * FROM applications WHERE id IN (SELECT id FROM applications WHERE is_suspicious)
 """
 
 
@@ -282,16 +299,15 @@ WHERE id IN (SELECT finding.rule.id FROM assessments WHERE finding.rule.id <> ''
 
 
 def evaluation_logic_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Evidence IDs named by assessments and by the apps of findings, with where they came from."""
-    return E.evaluation_logic_details(_t(spark, data_dir, "assessments"), _t(spark, data_dir, "vulnerabilities"))
+    """Evidence records that assessments or the apps of findings name."""
+    return E.evaluation_logic_details(_t(spark, data_dir, "assessments"), _t(spark, data_dir, "vulnerabilities"),
+                                      _t(spark, data_dir, "evaluation_logic"))
 
 
 EVALUATION_LOGIC_DETAILS_SQL = """
-SELECT DISTINCT id, source FROM (
-  SELECT finding.evaluation_logic.id AS id, 'assessments' AS source FROM assessments
-  UNION ALL
-  SELECT app.evaluation_logic.id, 'vulnerabilities' FROM (SELECT unnest(apps) AS app FROM vulnerabilities))
-WHERE id IS NOT NULL AND id <> ''
+SELECT * FROM evaluation_logic WHERE id <> '' AND id IN (
+  SELECT finding.evaluation_logic.id FROM assessments
+  UNION ALL SELECT app.evaluation_logic.id FROM (SELECT unnest(apps) AS app FROM vulnerabilities))
 """
 
 

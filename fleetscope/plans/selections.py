@@ -348,14 +348,22 @@ SELECT_FIELDS_SQL = "SELECT id, name, version FROM applications"
 
 
 #: The optional blocks that a caller asks for; each dataset's others are left out.
-REQUESTED_FACETS = {"hosts": [], "applications": ["host_info"], "vulnerabilities": ["cve", "host_info"], "assessments": ["finding.rule"]}
+REQUESTED_FACETS = {
+    "hosts": ["system_insights", "risk_factors"],
+    "applications": ["host_info"],
+    "vulnerabilities": ["cve", "host_info"],
+    "assessments": ["finding.rule"],
+}
 
 
 def select_facets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the four datasets as JSON, with the optional blocks that are asked for."""
     out = None
     for name, facets in REQUESTED_FACETS.items():
-        rows = E.select_facets(_t(spark, data_dir, name), name, facets)
+        rows = _t(spark, data_dir, name)
+        if name == "hosts":
+            rows = E.with_host_facets(rows, _t(spark, data_dir, "host_facets"), facets)
+        rows = E.select_facets(rows, name, facets)
         part = rows.select(F.lit(name).alias("dataset"), "_seq", "id", F.to_json(F.struct("*")).alias("record"))
         out = part if out is None else out.unionByName(part)
     return out

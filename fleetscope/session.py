@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from fleetscope import storage
 
@@ -72,6 +72,18 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return path
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new table under the shared output folder and return the table.
+
+    Cuts the lineage: a later stage that loses an executor rereads the table
+    instead of computing it again, and values that depend on the partitioning
+    (generated ids) no longer change.
+    """
+    path = storage.join(output_root(df.sparkSession), "tables", f"{name}-{uuid.uuid4().hex[:12]}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 _SHIPPED_CONF = "spark.fleetscope.pyfiles.shipped"
 
 

@@ -15,6 +15,12 @@ HOSTS = (
     "last_seen_timestamp STRING, groups ARRAY<STRING>, tags ARRAY<STRING>, _seq BIGINT"
 )
 
+HOST_FACETS = (
+    "id STRING, system_insights STRUCT<cpu_cores: BIGINT, memory_mb: BIGINT, disk_encrypted: BOOLEAN, "
+    "last_boot_timestamp: STRING>, third_party STRUCT<source: STRING, asset_number: STRING, criticality: STRING>, "
+    "risk_factors ARRAY<STRUCT<name: STRING, severity: STRING>>, _seq BIGINT"
+)
+
 HOST_GROUPS = (
     "id STRING, name STRING, group_type STRING, description STRING, created_timestamp STRING, _seq BIGINT"
 )
@@ -61,6 +67,11 @@ ASSESSMENTS = (
     "_seq BIGINT, landed_at TIMESTAMP"
 )
 
+EVALUATION_LOGIC = (
+    "id STRING, aid STRING, cid STRING, logic ARRAY<STRUCT<title: STRING, type: STRING, expected: STRING, "
+    "found: STRING, matched: BOOLEAN>>, _seq BIGINT"
+)
+
 RULES = (
     "id STRING, name STRING, authority STRING, platform_name STRING, benchmark_type STRING, "
     "benchmark_name STRING, severity STRING, recommendation_id STRING, group_id STRING, "
@@ -87,10 +98,12 @@ NOTICE = "STRUCT<iavm_number: STRING, iavm_severity: STRING, iavm_title: STRING>
 
 TABLES = {
     "hosts": HOSTS,
+    "host_facets": HOST_FACETS,
     "host_groups": HOST_GROUPS,
     "applications": APPLICATIONS,
     "vulnerabilities": VULNERABILITIES,
     "assessments": ASSESSMENTS,
+    "evaluation_logic": EVALUATION_LOGIC,
     "rules": RULES,
     "notice_feed": NOTICE_FEED,
     "remediations": REMEDIATIONS,
