@@ -26,9 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from xxhash import xxh3_64_intdigest
 
-from fleetscope.llm.components import components
-from fleetscope.llm.scratch import written
-from fleetscope.session import ship_package
+from fleetscope.operators.components import components
+from fleetscope.session import ship_package, written
 
 SHINGLE_WORDS, SIMILARITY = 5, 0.8
 #: Keys per document and shingles in each: a pair at similarity 0.8 shares none with a chance under 1 in 100,000.

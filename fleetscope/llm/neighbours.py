@@ -19,8 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from fleetscope.llm.scratch import written
-from fleetscope.session import ship_package
+from fleetscope.session import ship_package, written
 
 #: Vectors in a block.
 BLOCK = 4096

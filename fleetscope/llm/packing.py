@@ -23,8 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from fleetscope.llm.pretokens import WordIds, remembered
-from fleetscope.llm.scratch import written
-from fleetscope.session import ship_package
+from fleetscope.session import ship_package, written
 
 #: Pieces of one length are numbered in groups of about this size.
 GROUP_ROWS = 10_000
