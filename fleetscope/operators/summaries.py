@@ -102,28 +102,21 @@ def dataset_rank(dataset: Column) -> Column:
     return expr
 
 
-def host_first_cid(datasets: Mapping[str, DataFrame], key_length: int = 32) -> DataFrame:
-    """``(host_key, cid12)``: 12 characters of the cid of the key's first record, or 'unknown'.
-
-    Records are ordered by dataset (export order) and then ``_seq``.
-    """
-    rows = keyed_rows(datasets, key_length)
-    first = rows.groupBy("host_key").agg(
-        F.min_by("cid", F.struct(dataset_rank(F.col("dataset")), F.col("_seq"))).alias("cid"))
-    cid = F.nullif(F.col("cid"), F.lit(""))
-    return first.select("host_key", F.coalesce(F.substring(cid, 1, 12), F.lit("unknown")).alias("cid12"))
-
-
 def host_file_layout(datasets: Mapping[str, DataFrame], run_time: str, extension: str = "jsonl",
                      key_length: int = 32) -> DataFrame:
-    """``(host_key, dataset, cid12, file_name)`` of a per-host export."""
-    epoch = epoch_seconds(run_time)
-    counts = host_dataset_counts(datasets, key_length)
-    cids = host_first_cid(datasets, key_length)
-    joined = counts.join(cids, "host_key")
-    name = F.concat_ws("--", F.col("dataset"), F.col("cid12"), F.col("host_key"), F.lit(str(epoch)))
-    return joined.select("host_key", "dataset", "cid12",
-                         F.concat(name, F.lit("." + extension)).alias("file_name"))
+    """``(host_key, dataset, cid12, file_name)`` of a per-host export.
+
+    ``cid12`` is 12 characters of the cid of the key's first record, by dataset in
+    export order and then ``_seq``, or 'unknown'.
+    """
+    place = F.struct(dataset_rank(F.col("dataset")).alias("rank"), F.col("_seq"))
+    files = keyed_rows(datasets, key_length).groupBy("host_key", "dataset").agg(
+        F.min(place).alias("_first"), F.min_by("cid", place).alias("_cid"))
+    hosts = files.groupBy("host_key").agg(F.collect_list("dataset").alias("_datasets"), F.min_by("_cid", "_first").alias("_cid"))
+    cid12 = F.coalesce(F.substring(F.nullif("_cid", F.lit("")), 1, 12), F.lit("unknown"))
+    layout = hosts.select("host_key", F.explode("_datasets").alias("dataset"), cid12.alias("cid12"))
+    name = F.concat_ws("--", "dataset", "cid12", "host_key", F.lit(str(epoch_seconds(run_time))))
+    return layout.withColumn("file_name", F.concat(name, F.lit("." + extension)))
 
 
 def host_manifests(counts: DataFrame, run_time: str) -> DataFrame:

@@ -158,7 +158,7 @@ def fleet_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = export_rows(spark, data_dir)
     hits = N.host_notice_summary(rows["vulnerabilities"], rows["assessments"], _t(spark, data_dir, "notice_feed"),
                                open_only=False)
-    return A.fleet_manifest(A.host_dataset_counts(rows), hits)
+    return A.fleet_manifest(A.host_dataset_counts(rows), session.written(hits, "notice-hits"))  # it is read twice
 
 
 FLEET_MANIFEST_SQL = f"""

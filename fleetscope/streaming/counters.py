@@ -7,8 +7,9 @@ per-CVE table of severity counts (a bounded reference table, broadcast after
 a size check).  A streaming ``groupBy(host_key, kind).sum(n)`` keeps the
 running totals in the state store, whose state is one row per host key and
 kind; in update mode each micro-batch emits the keys it changed.  The updates
-are published per batch ID (a replay finds its batch already written), and
-the current state is the latest update per key.
+carry their batch ID, and the current state is the latest update per key: a
+batch that is run again after a stop adds the same totals once more, which
+changes nothing.
 """
 
 from __future__ import annotations
@@ -21,7 +22,6 @@ from fleetscope import storage
 from fleetscope.functions.keys import host_key, is_open
 from fleetscope.operators.joins import checked_broadcast
 from fleetscope.operators.notices import notice_severity_counts, vulnerability_lookup_key
-from fleetscope.streaming.export import BATCH_PREFIX, publish_batch
 
 NOTICE_KIND = "notice:"
 KIND_ARRAY = "array<struct<kind:string,n:bigint>>"
@@ -69,7 +69,7 @@ def start_host_counters(vulnerabilities: DataFrame, assessments: DataFrame, feed
     totals = host_counters(counter_pairs(vulnerabilities, assessments, feed))
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        publish_batch(batch.withColumn("_batch", F.lit(batch_id).cast("bigint")), out_dir, batch_id)
+        batch.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(out_dir)
 
     writer = (totals.writeStream.outputMode("update").foreachBatch(each)
               .option("checkpointLocation", checkpoint))
@@ -80,9 +80,8 @@ def start_host_counters(vulnerabilities: DataFrame, assessments: DataFrame, feed
 
 def current_counters(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current totals: the latest published update of every ``(host_key, kind)``."""
-    schema = "host_key STRING, kind STRING, records BIGINT, _batch BIGINT"
-    if not storage.exists(out_dir) or not any(n.startswith(BATCH_PREFIX) for n in storage.list_dir(out_dir)):
+    if not storage.exists(out_dir):
         return spark.createDataFrame([], "host_key STRING, kind STRING, records BIGINT")
-    updates = spark.read.schema(schema).json(storage.join(out_dir, f"{BATCH_PREFIX}*"))
+    updates = spark.read.schema("host_key STRING, kind STRING, records BIGINT, _batch BIGINT").parquet(out_dir)
     latest = updates.groupBy("host_key", "kind").agg(F.max_by("records", "_batch").alias("records"))
     return latest.where(F.col("records") > 0)

@@ -2,17 +2,14 @@
 
 New files landing in the findings folder are read as micro-batches; open and
 reopened findings get their advisory notices (a stream-static join against
-the broadcast notice index) and are written as JSON Lines, one folder per
-micro-batch.  A batch is first written to a private staging folder and then
-published under its batch ID with one rename; a batch that is replayed after
-a restart finds its folder already published and writes nothing, so output is
-exactly-once on top of the checkpoint's at-least-once replay.
+the broadcast notice index) and are written as JSON Lines.  Spark's file sink
+logs the files of each micro-batch under its number, and readers go by that
+log: a batch that is run again after a stop counts once, also on an object
+store, where folders can't be renamed in one step.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,24 +20,6 @@ from fleetscope.operators import notices as N
 from fleetscope.sinks import render
 from fleetscope.sources import schemas
 
-BATCH_PREFIX = "batch="
-
-
-def publish_batch(df: DataFrame, out_dir: str, batch_id: int) -> bool:
-    """Write one micro-batch as JSON Lines under ``batch=<id>``; False when already published."""
-    target = storage.join(out_dir, f"{BATCH_PREFIX}{batch_id:010d}")
-    if storage.exists(target):
-        return False
-    staging = storage.join(out_dir, f"_staging-{batch_id}-{uuid.uuid4().hex[:8]}")
-    (df.write.mode("errorifexists").option("timestampFormat", render.TIMESTAMP_FORMAT)
-     .json(staging))
-    if storage.exists(target):
-        storage.delete_dir(staging)
-        return False
-    storage.move(staging, target)
-    return True
-
-
 def enriched_findings(stream: DataFrame, feed: DataFrame) -> DataFrame:
     """Open findings of a stream with ``iavm_notices`` (null on a miss)."""
     index = N.notice_index(feed)
@@ -50,12 +29,8 @@ def enriched_findings(stream: DataFrame, feed: DataFrame) -> DataFrame:
 def start_stream_export(stream: DataFrame, feed: DataFrame, out_dir: str, checkpoint: str,
                         available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Start the incremental export; ``availableNow`` drains what has landed and stops."""
-    enriched = enriched_findings(stream, feed)
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        publish_batch(batch, out_dir, batch_id)
-
-    writer = enriched.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+    writer = (enriched_findings(stream, feed).writeStream.format("json").option("path", out_dir)
+              .option("timestampFormat", render.TIMESTAMP_FORMAT).option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
@@ -66,12 +41,11 @@ def start_stream_export(stream: DataFrame, feed: DataFrame, out_dir: str, checkp
 def read_stream_export(spark: SparkSession, out_dir: str) -> DataFrame:
     """Everything the stream has published, with the enriched findings' schema."""
     ddl = schemas.ENRICHED["vulnerabilities"]
-    if not storage.exists(out_dir) or not any(
-            n.startswith(BATCH_PREFIX) for n in storage.list_dir(out_dir)):
+    if not storage.exists(out_dir):
         return spark.createDataFrame([], ddl)
     return (spark.read.schema(ddl).option("mode", "FAILFAST")
             .option("timestampFormat", render.TIMESTAMP_FORMAT)
-            .json(storage.join(out_dir, f"{BATCH_PREFIX}*")))
+            .json(out_dir))
 
 
 def export_summary(exported: DataFrame, key_length: int = 32) -> DataFrame:

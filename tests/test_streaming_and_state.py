@@ -61,12 +61,21 @@ def test_stream_export_restart_equals_batch(spark, sf001, landing, tmp_path):
     assert streamed.count() == read_table(spark, sf001, "vulnerabilities").where(is_open("status")).count()
 
 
-def test_replayed_batch_is_not_written_twice(spark, tmp_path):
-    df = spark.createDataFrame([(1, "a")], "_seq BIGINT, id STRING")
-    out = str(tmp_path / "o")
-    assert SE.publish_batch(df, out, 7) is True
-    assert SE.publish_batch(df, out, 7) is False
-    assert spark.read.json(out).count() == 1
+def test_a_batch_that_runs_again_counts_once(spark, sf0001, tmp_path):
+    feed, findings = read_table(spark, sf0001, "notice_feed"), stream_table(spark, sf0001, "vulnerabilities")
+    assessments = stream_table(spark, sf0001, "assessments")
+    exported, counted = str(tmp_path / "exported"), str(tmp_path / "counted")
+
+    def run():
+        SE.start_stream_export(findings, feed, exported, str(tmp_path / "c1")).awaitTermination()
+        SC.start_host_counters(findings, assessments, feed, counted, str(tmp_path / "c2")).awaitTermination()
+        return rows(SE.export_summary(SE.read_stream_export(spark, exported))), rows(SC.current_counters(spark, counted))
+
+    before = run()
+    for name in ("c1", "c2"):  # as if stopped after the write and before the batch was marked as done
+        for mark in ("0", ".0.crc"):
+            os.remove(tmp_path / name / "commits" / mark)
+    assert run() == before
 
 
 def test_host_counters_restart_equals_batch(spark, sf001, landing, tmp_path):
@@ -122,8 +131,7 @@ def test_twelve_records_in_batches_of_five(spark, sf0001, tmp_path):
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
     q = SE.start_stream_export(stream_table(spark, str(tmp_path / "landing"), "vulnerabilities", 1), feed, out, ckpt)
     q.awaitTermination()
-    batches = [d for d in os.listdir(out) if d.startswith("batch=")]
-    assert len(batches) == 3
-    lines = sum(len(open(os.path.join(out, b, f)).read().splitlines())
-                for b in batches for f in os.listdir(os.path.join(out, b)) if f.endswith(".json"))
+    logged = [b for b in os.listdir(os.path.join(out, "_spark_metadata")) if b.isdigit()]
+    assert len(logged) == 3
+    lines = sum(len(open(os.path.join(out, f)).read().splitlines()) for f in os.listdir(out) if f.endswith(".json"))
     assert lines == 12
