@@ -27,25 +27,28 @@ def table_path(base_dir: str, name: str) -> str:
     return storage.join(base_dir, f"{name}.parquet")
 
 
-def is_json(path: str, depth: int = 4) -> bool:
+def is_json(path: str) -> bool:
     """A JSON Lines table: by its own suffix, or a folder whose data files are JSON.
 
-    Only the direct entries of a folder are looked at, descending into one
-    sub-folder (a partition such as ``day=...``) at a time, so the check stays
-    cheap however many files the table holds.
+    The first data file decides.  Folders (partitions such as ``day=...``) are
+    listed one at a time until there is one, so the check stays cheap however
+    many files the table holds.
     """
     if path.endswith(JSON_SUFFIXES):
         return True
-    if storage.is_file(path) or depth == 0:
-        return False
-    entries = [e for e in storage.list_dir(path) if not e.startswith(("_", "."))]
-    for entry in entries:
-        if entry.endswith((*JSON_SUFFIXES, ".json.gz")):
-            return True
-        if entry.endswith(".parquet"):
-            return False
-    folders = [e for e in entries if not storage.is_file(storage.join(path, e))]
-    return bool(folders) and is_json(storage.join(path, folders[0]), depth - 1)
+    folders = [] if storage.is_file(path) else [path]
+    while folders:
+        folder = folders.pop()
+        for entry in storage.list_dir(folder):
+            if entry.startswith(("_", ".")):
+                continue
+            if entry.endswith((*JSON_SUFFIXES, ".json.gz")):
+                return True
+            if entry.endswith(".parquet"):
+                return False
+            if not storage.is_file(storage.join(folder, entry)):
+                folders.append(storage.join(folder, entry))
+    return False
 
 
 # Tables that grow with the fleet; reference tables stay small at any scale.

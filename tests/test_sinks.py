@@ -204,20 +204,30 @@ def test_export_manifest_carries_provenance(spark, sf0001, tmp_path):
     assert set(manifest["counts"]) == {"applications", "vulnerabilities", "assessments", "host_map"}
 
 
-def test_finalize_skips_hosts_an_earlier_attempt_published(spark, tmp_path):
+def test_a_host_is_published_once_by_repeated_attempts(spark, tmp_path):
     from fleetscope.sinks.by_host import _finalize
     import pyarrow as pa
     out = str(tmp_path / "retry")
-    os.makedirs(os.path.join(out, "aaa"))
-    # The host "aaa" is already published and its staged parts are gone.
     run = _finalize(str(tmp_path / "stage"), str(tmp_path / "final"), out, 1, "jsonl", "jsonl",
                     render.DEFAULT_NAMESPACE_BASE, {"generated_at": "x"}, None)
     batch = pa.RecordBatch.from_pylist([{"host_key": "aaa", "cid12": "c",
                                          "files": [{"dataset": "applications", "records": 3, "salts": [0], "rank": 0}],
                                          "iavm": None}])
-    out_rows = list(run(iter([batch])))[0].to_pylist()
-    assert out_rows == [{"host_key": "aaa", "dataset": "applications", "records": 3,
-                         "file_name": "applications--c--aaa--1.jsonl", "members": 2}]
+    data, manifest = "applications--c--aaa--1.jsonl", "manifest--c--aaa--1.json"
+
+    def attempt(staged):
+        if staged:
+            os.makedirs(tmp_path / "stage" / "aaa" / "applications")
+            (tmp_path / "stage" / "aaa" / "applications" / "part-000000").write_text("1\n2\n3\n")
+        assert list(run(iter([batch])))[0].to_pylist() == [
+            {"host_key": "aaa", "dataset": "applications", "records": 3, "file_name": data, "members": 2}]
+        assert sorted(os.listdir(os.path.join(out, "aaa"))) == [data, manifest]
+        assert open(os.path.join(out, "aaa", data)).read() == "1\n2\n3\n"
+
+    attempt(staged=True)
+    attempt(staged=False)  # published, and the staged parts are gone
+    os.remove(os.path.join(out, "aaa", manifest))  # stopped before the last file
+    attempt(staged=True)
 
 
 def test_layout_writers_refuse_a_used_folder(spark, facts, tmp_path):
