@@ -70,9 +70,14 @@ def mark_copies(documents: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """
     added = ["keep_id", "group_size", "kept", "text_sha256"]
     columns = [c for c in documents.columns if c not in added] if with_columns else [id_col]
+    carried = F.struct(*[F.col(f"`{c}`") for c in columns])
+    return _marked(documents, carried, id_col, text_col, block_chars).select("_document.*", *added)
+
+
+def _marked(documents: DataFrame, carried: Column, id_col: str, text_col: str, block_chars: int) -> DataFrame:
+    """What :func:`mark_copies` adds, next to ``carried`` as ``_document``."""
     rows = documents.select(
-        F.struct(*[F.col(f"`{c}`") for c in columns]).alias("_document"),
-        F.col(id_col).alias("_id"), normalised(F.col(text_col)).alias("_text"))
+        carried.alias("_document"), F.col(id_col).alias("_id"), normalised(F.col(text_col)).alias("_text"))
     rows = rows.withColumns({"_length": F.length("_text"),
                              "_opening": F.expr(f"substring(_text, 1, {block_chars})")})
     # A table of its own, so that Spark can split the partition of an opening that very many share.
@@ -92,13 +97,14 @@ def mark_copies(documents: DataFrame, id_col: str = "doc_id", text_col: str = "t
     groups = members.groupBy("_identity").agg(first.alias("_first"), F.count("*").alias("_size"))
     found = members.join(groups.where("_size > 1"), "_identity").select("_row", "_first", "_size")
     return opened.join(found, "_row", "left").select(
-        "_document.*",
+        "_document",
         F.when(F.col("_first").isNull(), F.col("_id")).otherwise(F.col("_first.id")).alias("keep_id"),
         F.coalesce("_size", F.lit(1)).cast("long").alias("group_size"),
         F.coalesce(F.col("_first.row") == F.col("_row"), F.lit(True)).alias("kept"),
         "text_sha256")
 
 
-def drop_copies(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``documents`` with one row of each group of equal texts (see :func:`mark_copies`)."""
-    return mark_copies(documents, id_col, text_col).where("kept").select(*documents.columns)
+def drop_copies(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                block_chars: int = BLOCK_CHARS) -> DataFrame:
+    """``documents`` with one row of each group of equal texts (see :func:`mark_copies`), all columns as they were."""
+    return _marked(documents, F.struct("*"), id_col, text_col, block_chars).where("kept").select("_document.*")

@@ -28,7 +28,6 @@ SAMPLE_PER_LANGUAGE, LANDMARKS_PER_LANGUAGE = 300, 50
 MAX_LANGUAGES = 100
 UNDETERMINED = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
 _BATCH = 64
 
@@ -128,7 +127,7 @@ def identify(documents: DataFrame, model: LanguageModel | None, text_col: str =
         for batch in batches:
             texts = batch.column(0)
             best, score = [UNDETERMINED] * len(texts), np.zeros(len(texts))
-            lettered = [i for i, t in enumerate(texts) if t.is_valid and _LETTER.search(t.as_py())]
+            lettered = [i for i, t in enumerate(texts) if t.is_valid and any(map(str.isalpha, t.as_py()))]
             for at in range(0, len(lettered), _BATCH):
                 rows = lettered[at:at + _BATCH]
                 for i, own in zip(rows, model.scores([texts[i].as_py() for i in rows])):
@@ -140,3 +139,11 @@ def identify(documents: DataFrame, model: LanguageModel | None, text_col: str =
     schema = T.StructType([*rows.schema.fields[1:], T.StructField("lang_pred", T.StringType()),
                            T.StructField("score", T.DoubleType())])
     return rows.mapInArrow(predict, schema)
+
+
+def in_some_language(documents: DataFrame, model: LanguageModel | None, least_score: float,
+                     text_col: str = "text") -> DataFrame:
+    """``documents`` that have a letter and score at least ``least_score`` in a language, all columns as they were."""
+    rows = documents.select(F.struct("*").alias("_document"), F.col(text_col).alias("_own_text"))
+    return identify(rows, model, "_own_text", ["_document"]).where(
+        (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least_score)).select("_document.*")

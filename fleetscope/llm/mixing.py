@@ -145,12 +145,12 @@ def mix_report(documents: DataFrame, weights: DataFrame, max_copies: int = MAX_C
 
 def mix(documents: DataFrame, weights: DataFrame, max_copies: int = MAX_COPIES, id_col: str = "doc_id",
         text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """``documents`` as the mix takes them: each as often as :func:`mix_report` says."""
+    """``documents`` as the mix takes them: each as often as :func:`mix_report` says, all columns as they were."""
     _, plan = _plan(documents, weights, max_copies, id_col, text_col, source_col)
-    plan = plan.select(F.col("_key").alias("_plan_key"), "_whole", "_below", "_changed")
-    rows = documents.withColumn("_draw", _draw(F.col(id_col), F.col(text_col)))
-    return rows.join(plan, _key(F.col(source_col)) == F.col("_plan_key")).withColumn(
-        "_copy", F.explode(F.array_repeat(F.lit(0), _copies(max_copies)))).select(*documents.columns)
+    rows = documents.select(F.struct("*").alias("_document"), _key(F.col(source_col)).alias("_key"),
+                            _draw(F.col(id_col), F.col(text_col)).alias("_draw"))
+    return rows.join(plan.select("_key", "_whole", "_below", "_changed"), "_key").withColumn(
+        "_copy", F.explode(F.array_repeat(F.lit(0), _copies(max_copies)))).select("_document.*")
 
 
 def repeating_weights(documents: DataFrame, cycle: int = 3, source_col: str = "source") -> DataFrame:

@@ -296,8 +296,10 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, id_col
 
 def drop_near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, id_col: str = "doc_id",
                          text_col: str = "text") -> DataFrame:
-    """``documents`` with one document of each group of :func:`near_duplicates`."""
+    """``documents`` with one document of each group of :func:`near_duplicates`, all columns as they were."""
     dropped = near_duplicates(documents, similarity, id_col, text_col).where("not kept").select(
         F.col(id_col).alias("_id"), F.col("text_hash").alias("_hash")).distinct()
     text_hash = F.upper(F.md5(F.coalesce(F.col(text_col), F.lit("")).cast("binary")))
-    return documents.join(dropped, documents[id_col].eqNullSafe(F.col("_id")) & (text_hash == F.col("_hash")), "left_anti")
+    rows = documents.select(F.struct("*").alias("_document"), F.col(id_col).alias("_own_id"), text_hash.alias("_own_hash"))
+    same = F.col("_own_id").eqNullSafe(F.col("_id")) & (F.col("_own_hash") == F.col("_hash"))
+    return rows.join(dropped, same, "left_anti").select("_document.*")

@@ -188,6 +188,29 @@ def test_capped_targets_share_the_excess(spark):
     assert {r.source: r.target for r in mixing.capped_targets(sources).collect()} == {"a": 30, "b": 90, "c": 90}
 
 
+@pytest.mark.parametrize("operator", [
+    exact_dedup.drop_copies, near_dedup.drop_near_duplicates, lambda d: mixing.mix(d, mixing.repeating_weights(d)),
+    lambda d: language.in_some_language(d, language.learn(d, F.lit(True)), 0.3)])
+def test_columns_named_like_working_columns_stay_as_they_were(documents, operator):
+    names = ["_id", "_hash", "_text", "_key", "_draw", "_size", "_document", "kept", "score", "lang_pred", "group_size", "a.b"]
+    clashing = documents.select("doc_id", "text", "lang", "source", *[
+        F.concat_ws("/", F.lit(name), "doc_id").alias(name) for name in names])
+    found = operator(clashing)
+    assert found.columns == clashing.columns
+    left = found.collect()
+    assert left
+    for row in left:
+        own = "" if row.doc_id is None else f"/{row.doc_id}"
+        assert list(row[4:]) == [name + own for name in names]
+
+
+def test_digits_and_marks_are_no_letters(spark):
+    table = spark.createDataFrame([(1, "some words", "en"), (2, "\u00b2 \u00bd 12", None), (3, "\u0416", None)],
+                                  "doc_id long, text string, lang string")
+    found = language.identify(table, language.learn(table, F.lit(True))).collect()
+    assert {r.doc_id: r.lang_pred for r in found} == {1: "en", 2: "und", 3: "en"}
+
+
 @pytest.mark.parametrize("operator", [
     exact_dedup.mark_copies, exact_dedup.drop_copies, near_dedup.near_duplicates, near_dedup.drop_near_duplicates,
     line_dedup.repeated_lines, lambda d: mixing.mix(d, mixing.repeating_weights(d)),
