@@ -178,6 +178,13 @@ def test_by_host_file_names_match_layout(spark, facts, tmp_path):
     assert written == expected
 
 
+def test_hosts_are_assembled_by_several_tasks(spark, tmp_path):
+    df = spark.range(60).selectExpr("concat('host', id) AS aid", "id AS _seq", "'c' AS cid")
+    out = tmp_path / "many"
+    assert by_host.write_by_host({"vulnerabilities": df}, str(out), RUN).count() == 60
+    assert len(list((out / "_files").glob("part-*"))) > 1
+
+
 def test_host_bucket_lookup_reads_one_bucket(spark, facts, tmp_path):
     from fleetscope.sinks.host_buckets import read_host_rows, write_host_buckets
     path = str(tmp_path / "buckets")
