@@ -1,9 +1,10 @@
 """Repeated lines, also when they differ a little, by MinHash.
 
-A line is the set of its shingles, the characters from the start of each word
-on. Its smallest shingle hashes in order are its signature, and each two that
-follow each other make a key: of two alike lines, almost surely two such
-neighbours are common. Each line is compared with two others that share its
+A line is the set of its shingles, the five characters at each position. The
+places of its smallest shingle hashes are its anchors, and the longer piece of
+text at each anchor makes a key: of two alike lines, almost surely an anchor and
+the text around it are common, while lines that only share a language's frequent
+syllables have no key in common. Each line is compared with two others that share its
 key, the most frequent one and one at random, by exact Jaccard similarity, and
 union-find joins the links. Of each component only its first line stays.
 
@@ -13,6 +14,8 @@ three pairs are taken for equal.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,21 +23,60 @@ from fleetscope.operators.components import components
 from fleetscope.operators.joins import checked_broadcast
 from fleetscope.session import written
 
-SHINGLE_CHARS, SIMILARITY = 12, 0.8
-#: Smallest hashes of a line; at similarity 0.8 no two neighbours are common with a chance under 1 in 100.
-SIGNATURE = 8
+SHINGLE_CHARS, SIMILARITY = 5, 0.8
+#: Anchors of a line; at similarity 0.8 no key is common with a chance under 1 in 100.
+ANCHORS = 8
+#: Characters of a key, for lines of these lengths. Two alike lines always have a range in common.
+KEY_CHARS = [(8, 0, 32), (16, 24, 2**31 - 1)]
+#: Low bits of an anchor are its place, the others its shingle's hash.
+_PLACE_BITS = 28
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, also where ``use`` has it inside a loop."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _units(line: Column) -> Column:
+    """Two bytes for each character, so that a piece is found without reading what is before it."""
+    return F.encode(line, "UTF-16BE")
+
+
+def _piece_hash(units: Column, at: Column, chars: int) -> Column:
+    return F.xxhash64(F.substring(units, at * 2 + 1, F.lit(2 * chars)))
 
 
-def shingle_hashes(line: Column, chars: int = SHINGLE_CHARS) -> Column:
-    """Sorted distinct hashes of what starts at each word, ``chars`` long or to the line's end."""
-    starts = F.regexp_extract_all(line, F.lit(rf"(?:^| )(?=([^ ].{{0,{chars - 1}}}))"), F.lit(1))
-    return F.sort_array(F.array_distinct(F.transform(starts, lambda s: F.xxhash64(s))))
+def _places(units: Column) -> Column:
+    """Where shingles start, from 0; a shorter line is one shingle."""
+    return F.sequence(F.lit(0), F.greatest((F.octet_length(units) / 2).cast("int") - SHINGLE_CHARS, F.lit(0)))
 
 
-def neighbour_keys(smallest: Column) -> Column:
-    """A key for each two hashes that follow each other; a single hash is one."""
-    return F.transform(F.sequence(F.lit(1), F.greatest(F.size(smallest) - 1, F.lit(1))),
-                       lambda i: F.xxhash64(F.slice(smallest, i, F.lit(2))))
+def shingle_hashes(line: Column) -> Column:
+    """Distinct hashes of the shingles at every position."""
+    return _with(_units(line), lambda u: F.array_distinct(F.transform(_places(u), lambda at: _piece_hash(u, at, SHINGLE_CHARS))))
+
+
+def anchors(units: Column) -> Column:
+    """Places of the smallest shingle hashes."""
+    marked = F.transform(_places(units), lambda at: F.shiftleft(F.shiftright(
+        _piece_hash(units, at, SHINGLE_CHARS), _PLACE_BITS), _PLACE_BITS).bitwiseOR(at.cast("long")))
+    # Few of a long line's hashes are small enough to matter, so only those are sorted.
+    few = F.lit(-2.0**63) + F.lit(2.0**64 * 5 * ANCHORS) / F.octet_length(units) * 2
+    small = _with(marked, lambda m: _with(F.filter(m, lambda x: x < few), lambda s: F.when(F.size(s) >= ANCHORS, s).otherwise(m)))
+    return F.transform(F.slice(F.sort_array(small), 1, ANCHORS),
+                       lambda x: x.bitwiseAND(F.lit(2**_PLACE_BITS - 1)).cast("int"))
+
+
+def line_keys(line: Column) -> Column:
+    """Distinct hashes of the text at each anchor, or of the last piece that is long enough."""
+    def keys(units: Column, places: Column) -> Column:
+        length = (F.octet_length(units) / 2).cast("int")
+        return F.array_distinct(F.concat(*[
+            F.when(length.between(least, most), F.transform(places, lambda at: _piece_hash(
+                units, F.least(at, F.greatest(length - chars, F.lit(0))), chars))).otherwise(F.array().cast("array<bigint>"))
+            for chars, least, most in KEY_CHARS]))
+
+    return _with(_units(line), lambda u: _with(anchors(u), lambda places: keys(u, places)))
 
 
 def lines_of(documents: DataFrame, text_col: str, *columns: str) -> DataFrame:
@@ -43,11 +85,18 @@ def lines_of(documents: DataFrame, text_col: str, *columns: str) -> DataFrame:
     return rows.withColumn("_hash", F.when(F.trim("_line") != "", F.xxhash64("_line")))
 
 
+def alike(links: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """The pairs ``a, b`` of ``links`` whose lines, ``_hash, _line`` in ``texts``, have this Jaccard similarity."""
+    sets = F.struct(shingle_hashes(F.col("_a")).alias("a"), shingle_hashes(F.col("_b")).alias("b"))
+    is_alike = _with(sets, lambda s: _with(F.size(F.array_intersect(s["a"], s["b"])), lambda common: common >= similarity * (
+        F.size(s["a"]) + F.size(s["b"]) - common)))
+    return links.join(texts.toDF("a", "_a"), "a").join(texts.toDF("b", "_b"), "b").where(is_alike).select("a", "b")
+
+
 def similar_lines(marks: DataFrame, documents: DataFrame, text_col: str, similarity: float) -> DataFrame:
     """Pairs ``a, b`` of hashes of different lines that are alike, enough of them to connect their groups."""
-    distinct = marks.where("_hash is not null").groupBy("_hash").agg(
-        F.first("_smallest").alias("_smallest"), F.count("*").alias("_n"))
-    keyed = distinct.select("_hash", "_n", F.explode(neighbour_keys(F.col("_smallest"))).alias("_key"))
+    distinct = marks.where("_hash is not null").groupBy("_hash").agg(F.first("_keys").alias("_keys"), F.count("*").alias("_n"))
+    keyed = distinct.select("_hash", "_n", F.explode("_keys").alias("_key"))
     at_random = F.max(F.col("_hash").bitwiseXOR(F.col("_key"))).bitwiseXOR(F.col("_key"))
     hubs = keyed.groupBy("_key").agg(F.max(F.struct("_n", "_hash"))["_hash"].alias("_frequent"),
                                      at_random.alias("_random"), F.count("*").alias("_lines")).where("_lines > 1")
@@ -55,11 +104,9 @@ def similar_lines(marks: DataFrame, documents: DataFrame, text_col: str, similar
         F.col("_hash").alias("a"), F.explode(F.array("_frequent", "_random")).alias("b")).where("a != b").select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-links")
     ends = written(links.select(F.col("a").alias("_hash")).union(links.select("b")).distinct(), "line-ends")
-    sets = written(lines_of(documents, text_col).join(checked_broadcast(ends), "_hash").select(
-        "_hash", shingle_hashes(F.col("_line")).alias("_set")).groupBy("_hash").agg(F.first("_set").alias("_set")), "line-sets")
-    common = F.size(F.array_intersect("_a", "_b"))
-    return links.join(sets.toDF("a", "_a"), "a").join(sets.toDF("b", "_b"), "b").where(
-        common >= similarity * (F.size("_a") + F.size("_b") - common)).select("a", "b")
+    texts = written(lines_of(documents, text_col).join(checked_broadcast(ends), "_hash").groupBy("_hash").agg(
+        F.first("_line").alias("_line")), "line-texts")
+    return alike(links, texts, similarity)
 
 
 def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY, id_col: str = "doc_id",
@@ -74,7 +121,7 @@ def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY, id_col:
     documents = documents.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
     rows = documents.withColumn("_row", F.monotonically_increasing_id())
     marks = written(lines_of(rows, "_text", "_row", "_id").select(
-        "_row", "_id", "_at", "_hash", F.slice(shingle_hashes(F.col("_line")), 1, SIGNATURE).alias("_smallest")), "lines")
+        "_row", "_id", "_at", "_hash", F.when(F.col("_hash").isNotNull(), line_keys(F.col("_line"))).alias("_keys")), "lines")
     roots = components(similar_lines(marks, documents, "_text", similarity))
     lines = marks.select("_row", "_id", "_at", "_hash").join(roots.toDF("_hash", "_root"), "_hash", "left").withColumn(
         "_group", F.coalesce("_root", "_hash"))

@@ -154,6 +154,16 @@ def test_repeated_lines_leave_the_first(spark):
     assert spark.range(1).select(line_dedup.without_lines(text, F.array(F.lit(1)))).first()[0] == "a\nc"
 
 
+def test_lines_are_compared_over_their_whole_length(spark):
+    sentence = "The old bridge over the river was closed for repairs in May"
+    unspaced = "".join(chr(0x4E00 + 37 * k % 5000) for k in range(80))
+    lines = ["https://example.com/river/stone-window", "https://example.com/market?candle=17&forest=2",
+             "See https://example.com/garden-paper-silver", "See https://example.com/morning/letters/4711",
+             sentence, sentence.replace("closed", "cloned"), unspaced, unspaced[:40] + "x" + unspaced[41:], "short line", "short line."]
+    found = line_dedup.repeated_lines(spark.createDataFrame([(1, "\n".join(lines))], "doc_id long, text string"))
+    assert found.first().repeated == [5, 7, 9]
+
+
 def test_languages_of_held_out_texts(spark):
     made_up = {"xx": "bada kolo miru tasa neko".split(), "yy": "strengst plochten grufft wrelst zwirn".split()}
     chosen = random.Random(4)
