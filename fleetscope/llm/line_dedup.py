@@ -4,9 +4,12 @@ A line is the set of its shingles, the five characters at each position. The
 places of its smallest shingle hashes are its anchors, and the longer piece of
 text at each anchor makes a key: of two alike lines, almost surely an anchor and
 the text around it are common, while lines that only share a language's frequent
-syllables have no key in common. Each line is compared with two others that share its
-key, the most frequent one and one at random, by exact Jaccard similarity, and
-union-find joins the links. Of each component only its first line stays.
+syllables have no key in common. Each line is first compared with two others that
+share its key, the most frequent one and one at random, by exact Jaccard similarity,
+and union-find joins the links. Then all lines that share a key and are not joined
+yet are compared with each other. Where many such lines share a key, as with a
+passage that is in many lines, they first get stricter keys, runs of their smallest
+shingle hashes, and enough of them. Of each component only its first line stays.
 
 Lines are told apart by 64-bit hashes, so among 10^10 different lines about
 three pairs are taken for equal.
@@ -28,6 +31,9 @@ SHINGLE_CHARS, SIMILARITY = 5, 0.8
 ANCHORS = 8
 #: Characters of a key, for lines of these lengths. Two alike lines always have a range in common.
 KEY_CHARS = [(8, 0, 32), (16, 24, 2**31 - 1)]
+#: Lines that share a key and are compared as they are; more get runs of so many of their smallest hashes as keys.
+#: At similarity 0.8 no run is common with a chance under 1 in 100.
+FEW_LINES, RUN, SMALLEST = 16, 6, 80
 #: Low bits of an anchor are its place, the others its shingle's hash.
 _PLACE_BITS = 28
 
@@ -85,12 +91,21 @@ def lines_of(documents: DataFrame, text_col: str, *columns: str) -> DataFrame:
     return rows.withColumn("_hash", F.when(F.trim("_line") != "", F.xxhash64("_line")))
 
 
+def run_keys(line: Column) -> Column:
+    """A key for each ``RUN`` of the smallest hashes that follow each other; fewer hashes are one."""
+    return _with(F.slice(F.sort_array(shingle_hashes(line)), 1, SMALLEST), lambda smallest: F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size(smallest) - RUN + 1, F.lit(1))), lambda i: F.xxhash64(F.slice(smallest, i, RUN))))
+
+
 def alike(links: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """The pairs ``a, b`` of ``links`` whose lines, ``_hash, _line`` in ``texts``, have this Jaccard similarity."""
+    """The pairs ``a, b`` of ``links`` whose lines, ``_hash, _line, _size`` in ``texts``, have this Jaccard similarity."""
     sets = F.struct(shingle_hashes(F.col("_a")).alias("a"), shingle_hashes(F.col("_b")).alias("b"))
     is_alike = _with(sets, lambda s: _with(F.size(F.array_intersect(s["a"], s["b"])), lambda common: common >= similarity * (
         F.size(s["a"]) + F.size(s["b"]) - common)))
-    return links.join(texts.toDF("a", "_a"), "a").join(texts.toDF("b", "_b"), "b").where(is_alike).select("a", "b")
+    # Sets of too different sizes cannot be alike.
+    may_be = F.least("_size_a", "_size_b") >= similarity * F.greatest("_size_a", "_size_b")
+    return links.join(texts.toDF("a", "_a", "_size_a"), "a").join(texts.toDF("b", "_b", "_size_b"), "b").where(
+        may_be & is_alike).select("a", "b")
 
 
 def similar_lines(marks: DataFrame, documents: DataFrame, text_col: str, similarity: float) -> DataFrame:
@@ -100,13 +115,34 @@ def similar_lines(marks: DataFrame, documents: DataFrame, text_col: str, similar
     at_random = F.max(F.col("_hash").bitwiseXOR(F.col("_key"))).bitwiseXOR(F.col("_key"))
     hubs = keyed.groupBy("_key").agg(F.max(F.struct("_n", "_hash"))["_hash"].alias("_frequent"),
                                      at_random.alias("_random"), F.count("*").alias("_lines")).where("_lines > 1")
-    links = written(keyed.join(hubs, "_key").select(
-        F.col("_hash").alias("a"), F.explode(F.array("_frequent", "_random")).alias("b")).where("a != b").select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-links")
-    ends = written(links.select(F.col("a").alias("_hash")).union(links.select("b")).distinct(), "line-ends")
+    shared = written(keyed.join(hubs, "_key").select("_key", "_hash", "_frequent", "_random"), "line-keys")
+    links = written(shared.select(F.col("_hash").alias("a"), F.explode(F.array("_frequent", "_random")).alias("b")).where(
+        "a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-links")
+    ends = written(shared.select("_hash").distinct(), "line-ends")
     texts = written(lines_of(documents, text_col).join(checked_broadcast(ends), "_hash").groupBy("_hash").agg(
-        F.first("_line").alias("_line")), "line-texts")
-    return alike(links, texts, similarity)
+        F.first("_line").alias("_line")).withColumn("_size", F.size(shingle_hashes(F.col("_line")))), "line-texts")
+    found = written(alike(links, texts, similarity), "similar-lines")
+    rest = written(unjoined_pairs(shared.select("_key", "_hash"), components(found), texts).join(links, ["a", "b"], "left_anti"),
+                   "line-pairs")
+    return found.union(alike(rest, texts, similarity))
+
+
+def unjoined_pairs(keyed: DataFrame, roots: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of lines that share a key, ``_key, _hash`` in ``keyed``, and are in different components."""
+    def unjoined(grouped: DataFrame) -> DataFrame:
+        keys = grouped.groupBy("_key").agg(F.min("_group").alias("_least"), F.max("_group").alias("_most"),
+                                           F.count("*").alias("_lines")).where("_least != _most")
+        return written(grouped.join(keys.select("_key", "_lines"), "_key"), "unjoined-lines")
+
+    def pairs(lines: DataFrame) -> DataFrame:
+        lines = lines.select("_key", "_hash", "_group")
+        return lines.toDF("_key", "a", "_a").join(lines.toDF("_key", "b", "_b"), "_key").where("a < b and _a != _b").select("a", "b")
+
+    lines = unjoined(keyed.join(roots.toDF("_hash", "_root"), "_hash", "left").select(
+        "_key", "_hash", F.coalesce("_root", "_hash").alias("_group")))
+    many = lines.where(F.col("_lines") > FEW_LINES).select("_hash", "_group").distinct().join(texts, "_hash")
+    stricter = unjoined(many.select(F.explode(run_keys(F.col("_line"))).alias("_key"), "_hash", "_group"))
+    return pairs(lines.where(F.col("_lines") <= FEW_LINES)).union(pairs(stricter)).distinct()
 
 
 def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY, id_col: str = "doc_id",

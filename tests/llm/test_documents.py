@@ -164,6 +164,16 @@ def test_lines_are_compared_over_their_whole_length(spark):
     assert found.first().repeated == [5, 7, 9]
 
 
+@pytest.mark.parametrize("pairs", [5, 20])
+def test_all_lines_that_share_a_key_are_compared(spark, pairs):
+    lines = [prose(k, 20) + end for k in range(pairs) for end in ("", " end")]
+    table = spark.createDataFrame([(1, "\n".join(lines))], "doc_id long, text string")
+    marks = line_dedup.lines_of(table, "text").withColumn("_keys", F.array(F.lit(1).cast("long")))
+    number = {r["_hash"]: r["_at"] for r in marks.collect()}
+    found = line_dedup.similar_lines(marks, table, "text", 0.8).collect()
+    assert {frozenset((number[r.a], number[r.b])) for r in found} == {frozenset((2 * k, 2 * k + 1)) for k in range(pairs)}
+
+
 def test_languages_of_held_out_texts(spark):
     made_up = {"xx": "bada kolo miru tasa neko".split(), "yy": "strengst plochten grufft wrelst zwirn".split()}
     chosen = random.Random(4)
