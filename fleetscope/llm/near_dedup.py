@@ -36,7 +36,7 @@ KEYS, PER_KEY = 18, 3
 BINS = 128
 #: Estimates below this are no candidates: over four standard deviations under the threshold.
 LEAST_ESTIMATE = 0.62
-#: Texts of a bucket that are compared in one piece, and links of each to its most similar ones.
+#: Texts of a bucket that are compared in one task, and links of each to its most similar ones.
 BLOCK, NEAREST = 4096, 2
 _MULTIPLIERS = np.random.default_rng(7).integers(1, 2**63, KEYS, np.uint64) * np.uint64(2) + np.uint64(1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -193,9 +193,15 @@ def candidate_links(texts: DataFrame) -> DataFrame:
     """``_same, _keys, _signature`` of distinct texts to distinct candidate pairs ``a, b``."""
     buckets = texts.select("_same", "_signature", F.posexplode("_keys").alias("_band", "_key"))
     sizes = buckets.groupBy("_band", "_key").agg(F.count("*").alias("_size")).where("_size > 1")
-    # A larger bucket is dealt over several tasks, anew for each hash function, so that texts meet in others.
-    block = F.pmod(F.xxhash64("_same", "_band"), F.ceil(F.col("_size") / BLOCK))
-    shared = buckets.join(sizes, ["_band", "_key"]).select("_band", "_key", block.alias("_block"), "_same", "_signature")
+    # A larger bucket is cut into blocks, and each two blocks meet in a task of their own, so that all texts meet.
+    # A spanning forest of the whole bucket lies within the forests of these pieces.
+    blocks = F.when(F.col("_size") > BLOCK, F.ceil(F.col("_size") / (BLOCK / 2))).otherwise(1)
+    own = F.pmod(F.xxhash64("_same", "_band"), F.col("_blocks"))
+    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1), lambda k: (k != F.col("_own")) | (F.col("_blocks") == 1))
+    shared = buckets.join(sizes.withColumn("_blocks", blocks), ["_band", "_key"]).withColumn("_own", own).select(
+        "_band", "_key", "_same", "_signature", "_own", "_blocks", F.explode(others).alias("_other")).select(
+        "_band", "_key", (F.least("_own", "_other") * F.col("_blocks") + F.greatest("_own", "_other")).alias("_block"),
+        "_same", "_signature")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_groups(batches, 3):

@@ -142,6 +142,15 @@ def test_near_duplicates_equal_all_pairs(documents, spark):
     assert near_dedup.drop_near_duplicates(documents).columns == documents.columns
 
 
+def test_all_texts_of_a_large_bucket_meet(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK", 8)
+    chosen = random.Random(8)
+    signatures = [bytes(chosen.randrange(1, 256) for _ in range(near_dedup.BINS)) for _ in range(30)]
+    texts = [(bytes([k, copy]), [1], signature) for k, signature in enumerate(signatures) for copy in (0, 1)]
+    found = near_dedup.candidate_links(spark.createDataFrame(texts, "_same binary, _keys array<long>, _signature binary"))
+    assert {(bytes(r.a), bytes(r.b)) for r in found.collect()} == {(bytes([k, 0]), bytes([k, 1])) for k in range(30)}
+
+
 def test_repeated_lines_leave_the_first(spark):
     line = prose(3, 30)
     alike = line + " end"
