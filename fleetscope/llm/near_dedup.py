@@ -12,7 +12,8 @@ Equal texts are one node throughout. Inside a bucket of candidates, each text
 is linked to the most similar ones and along a maximum spanning tree of
 estimated similarity, not to all others: the tree connects what any links above
 the threshold connect, with a number of links that grows with the bucket and not
-with its square.
+with its square. Only candidates that verified links have not joined are then
+compared with all others of their bucket.
 """
 
 from __future__ import annotations
@@ -189,20 +190,28 @@ def sketched(documents: DataFrame) -> DataFrame:
     return rows.mapInArrow(make, schema)
 
 
-def candidate_links(texts: DataFrame) -> DataFrame:
-    """``_same, _keys, _signature`` of distinct texts to distinct candidate pairs ``a, b``."""
-    buckets = texts.select("_same", "_signature", F.posexplode("_keys").alias("_band", "_key"))
-    sizes = buckets.groupBy("_band", "_key").agg(F.count("*").alias("_size")).where("_size > 1")
+def meeting(texts: DataFrame) -> DataFrame:
+    """``_same, _keys, _signature, _group`` to sorted rows ``_band, _key, _block, _same, _signature, _group``.
+
+    Texts that share the first three are to be compared; keys of a single group are left out.
+    """
+    buckets = texts.select("_same", "_signature", "_group", F.posexplode("_keys").alias("_band", "_key"))
+    sizes = buckets.groupBy("_band", "_key").agg(F.count("*").alias("_size"), F.min("_group").alias("_least"), F.max("_group").alias(
+        "_most")).where("_least != _most").select("_band", "_key", "_size")
     # A larger bucket is cut into blocks, and each two blocks meet in a task of their own, so that all texts meet.
     # A spanning forest of the whole bucket lies within the forests of these pieces.
     blocks = F.when(F.col("_size") > BLOCK, F.ceil(F.col("_size") / (BLOCK / 2))).otherwise(1)
     own = F.pmod(F.xxhash64("_same", "_band"), F.col("_blocks"))
     others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1), lambda k: (k != F.col("_own")) | (F.col("_blocks") == 1))
-    shared = buckets.join(sizes.withColumn("_blocks", blocks), ["_band", "_key"]).withColumn("_own", own).select(
-        "_band", "_key", "_same", "_signature", "_own", "_blocks", F.explode(others).alias("_other")).select(
+    return buckets.join(sizes.withColumn("_blocks", blocks), ["_band", "_key"]).withColumn("_own", own).select(
+        "_band", "_key", "_same", "_signature", "_group", "_own", "_blocks", F.explode(others).alias("_other")).select(
         "_band", "_key", (F.least("_own", "_other") * F.col("_blocks") + F.greatest("_own", "_other")).alias("_block"),
-        "_same", "_signature")
+        "_same", "_signature", "_group").repartition("_band", "_key", "_block").sortWithinPartitions(
+        "_band", "_key", "_block", "_same")
 
+
+def candidate_links(texts: DataFrame) -> DataFrame:
+    """``_same, _keys, _signature`` of distinct texts to distinct candidate pairs ``a, b``."""
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_groups(batches, 3):
             columns = [rows.column(k).to_numpy() for k in range(3)]
@@ -222,8 +231,28 @@ def candidate_links(texts: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [same.take(pa.array(np.concatenate(side))) for side in (left, right)], ["a", "b"])
 
-    return shared.repartition("_band", "_key", "_block").sortWithinPartitions("_band", "_key", "_block", "_same") \
-        .mapInArrow(link, "a binary, b binary") \
+    return meeting(texts.withColumn("_group", F.xxhash64("_same"))).mapInArrow(link, "a binary, b binary") \
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def unjoined_links(texts: DataFrame, roots: DataFrame) -> DataFrame:
+    """All candidate pairs ``a, b`` of texts that verified links, with components ``node, root``, have not joined."""
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in whole_groups(batches, 3):
+            columns = [rows.column(k).to_numpy() for k in range(3)]
+            same, group = rows.column(3).combine_chunks(), rows.column(5).to_numpy()
+            signatures = np.frombuffer(b"".join(rows.column(4).to_pylist()), np.uint8).reshape(-1, BINS)
+            changed = np.flatnonzero(np.any([c[1:] != c[:-1] for c in columns], axis=0)) + 1
+            for start, end in zip(np.concatenate([[0], changed]), np.append(changed, len(signatures))):
+                for one in range(start, end - 1):
+                    others = one + 1 + np.flatnonzero(group[one + 1:end] != group[one])
+                    others = others[estimates(signatures[others], signatures[one]) >= LEAST_ESTIMATE]
+                    if len(others):
+                        yield pa.RecordBatch.from_arrays(
+                            [same.take(pa.array(np.full(len(others), one))), same.take(pa.array(others))], ["a", "b"])
+
+    grouped = texts.join(roots.toDF("_same", "_root"), "_same", "left").withColumn("_group", F.xxhash64(F.coalesce("_root", "_same")))
+    return meeting(grouped).mapInArrow(link, "a binary, b binary") \
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
@@ -288,7 +317,11 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, id_col
     texts = marks.groupBy("_same").agg(F.min("_id").alias("_id"), F.first("_keys").alias("_keys"),
                                        F.first("_signature").alias("_signature"))
     links = written(candidate_links(texts), "candidates")
-    roots = components(verified(links, with_hash(rows), texts.select("_same", "_id"), similarity))
+    chosen = texts.select("_same", "_id")
+    found = written(verified(links, with_hash(rows), chosen, similarity), "near-links")
+    # A rejected candidate may have stood before a real near copy, so what is not joined yet is compared in full.
+    rest = written(unjoined_links(texts, components(found)).join(links, ["a", "b"], "left_anti"), "candidates")
+    roots = components(found.union(verified(rest, with_hash(rows), chosen, similarity)))
     members = marks.select("_id", "_same").join(roots, F.col("_same") == F.col("node"), "left").select(
         "_id", "_same", F.coalesce("root", "_same").alias("_class"))
     members = written(members, "members")

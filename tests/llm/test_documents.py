@@ -151,6 +151,14 @@ def test_all_texts_of_a_large_bucket_meet(spark, monkeypatch):
     assert {(bytes(r.a), bytes(r.b)) for r in found.collect()} == {(bytes([k, 0]), bytes([k, 1])) for k in range(30)}
 
 
+def test_candidates_that_were_not_joined_are_all_compared(spark):
+    texts = [(bytes([k]), [1], bytes([7]) * near_dedup.BINS) for k in range(6)]
+    table = spark.createDataFrame(texts, "_same binary, _keys array<long>, _signature binary")
+    roots = spark.createDataFrame([(bytes([k]), bytes([0])) for k in range(3)], "node binary, root binary")
+    found = {(r.a[0], r.b[0]) for r in near_dedup.unjoined_links(table, roots).collect()}
+    assert found == {(a, b) for b in range(3, 6) for a in range(b)}
+
+
 def test_repeated_lines_leave_the_first(spark):
     line = prose(3, 30)
     alike = line + " end"
