@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetscope.llm import (exact_dedup, language, line_dedup, mixing, near_dedup, neighbours, packing, token_counts,
-                            url_filter)
+from fleetscope.llm import (alignment, decontamination, exact_dedup, language, line_dedup, mixing, near_dedup, neighbours,
+                            packing, token_counts, url_filter)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -84,3 +84,14 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of each document that repeat another of the corpus, the same or alike."""
     return line_dedup.repeated_lines(table(spark, data_dir, "documents"))
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold ten consecutive words of a benchmark item."""
+    return decontamination.summary(decontamination.find_passages(
+        table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark")))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the tokens of two tokenizers end together, and how common these pairs of tokens are."""
+    return alignment.summary(table(spark, data_dir, "documents"), tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model"))
