@@ -39,6 +39,8 @@ BINS = 128
 LEAST_ESTIMATE = 0.62
 #: Texts of a bucket that are compared in one task, and links of each to its most similar ones.
 BLOCK, NEAREST = 4096, 2
+#: Texts of a bucket that are aligned with each other in one task.
+ALIGNED_BLOCK = 512
 _MULTIPLIERS = np.random.default_rng(7).integers(1, 2**63, KEYS, np.uint64) * np.uint64(2) + np.uint64(1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -190,35 +192,47 @@ def sketched(documents: DataFrame) -> DataFrame:
     return rows.mapInArrow(make, schema)
 
 
-def meeting(texts: DataFrame) -> DataFrame:
-    """``_same, _keys, _signature, _group`` to sorted rows ``_band, _key, _block, _same, _signature, _group``.
+def shared_keys(texts: DataFrame) -> DataFrame:
+    """``_same, _keys, _group`` to rows ``_band, _key, _same, _group, _size`` of keys that texts of several groups share."""
+    keyed = texts.select("_same", "_group", F.posexplode("_keys").alias("_band", "_key"))
+    sizes = keyed.groupBy("_band", "_key").agg(F.count("*").alias("_size"), F.min("_group").alias("_least"), F.max("_group").alias(
+        "_most")).where("_least != _most").select("_band", "_key", "_size")
+    return keyed.join(sizes, ["_band", "_key"])
+
 
-    Texts that share the first three are to be compared; keys of a single group are left out.
+def meeting(places: DataFrame, block: int) -> DataFrame:
+    """Rows with ``_band, _key, _size, _same`` to sorted rows ``_band, _key, _block, _same`` and the others' columns.
+
+    Texts that share the first three are to be compared. A larger bucket is cut
+    into blocks, and each two blocks meet in a task of their own, so that all texts
+    meet. A spanning forest of the whole bucket lies within the forests of these pieces.
     """
-    buckets = texts.select("_same", "_signature", "_group", F.posexplode("_keys").alias("_band", "_key"))
-    sizes = buckets.groupBy("_band", "_key").agg(F.count("*").alias("_size"), F.min("_group").alias("_least"), F.max("_group").alias(
-        "_most")).where("_least != _most").select("_band", "_key", "_size")
-    # A larger bucket is cut into blocks, and each two blocks meet in a task of their own, so that all texts meet.
-    # A spanning forest of the whole bucket lies within the forests of these pieces.
-    blocks = F.when(F.col("_size") > BLOCK, F.ceil(F.col("_size") / (BLOCK / 2))).otherwise(1)
+    blocks = F.when(F.col("_size") > block, F.ceil(F.col("_size") / (block / 2))).otherwise(1)
     own = F.pmod(F.xxhash64("_same", "_band"), F.col("_blocks"))
     others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1), lambda k: (k != F.col("_own")) | (F.col("_blocks") == 1))
-    return buckets.join(sizes.withColumn("_blocks", blocks), ["_band", "_key"]).withColumn("_own", own).select(
-        "_band", "_key", "_same", "_signature", "_group", "_own", "_blocks", F.explode(others).alias("_other")).select(
+    more = [c for c in places.columns if c not in ("_band", "_key", "_size", "_same")]
+    return places.withColumn("_blocks", blocks).withColumn("_own", own).withColumn("_other", F.explode(others)).select(
         "_band", "_key", (F.least("_own", "_other") * F.col("_blocks") + F.greatest("_own", "_other")).alias("_block"),
-        "_same", "_signature", "_group").repartition("_band", "_key", "_block").sortWithinPartitions(
-        "_band", "_key", "_block", "_same")
+        "_same", *more).repartition("_band", "_key", "_block").sortWithinPartitions("_band", "_key", "_block", "_same")
+
+
+def buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
+    """Sorted rows of :func:`meeting`, with the first and last row (not included) of each bucket."""
+    for rows in whole_groups(batches, 3):
+        columns = [rows.column(k).to_numpy() for k in range(3)]
+        changed = np.flatnonzero(np.any([c[1:] != c[:-1] for c in columns], axis=0)) + 1
+        yield rows, np.concatenate([[0], changed]), np.append(changed, rows.num_rows)
+
+
+def _signatures(column: pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, BINS)
 
 
 def candidate_links(texts: DataFrame) -> DataFrame:
     """``_same, _keys, _signature`` of distinct texts to distinct candidate pairs ``a, b``."""
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in whole_groups(batches, 3):
-            columns = [rows.column(k).to_numpy() for k in range(3)]
-            same = rows.column(3).combine_chunks()
-            signatures = np.frombuffer(b"".join(rows.column(4).to_pylist()), np.uint8).reshape(-1, BINS)
-            changed = np.flatnonzero(np.any([c[1:] != c[:-1] for c in columns], axis=0)) + 1
-            starts, ends = np.concatenate([[0], changed]), np.append(changed, len(signatures))
+        for rows, starts, ends in buckets(batches):
+            same, signatures = rows.column(3).combine_chunks(), _signatures(rows.column(4))
             pairs = starts[ends - starts == 2]
             one, two = signatures[pairs], signatures[pairs + 1]
             alike = np.count_nonzero((one == two) & (one > 0), axis=1) / np.maximum(np.count_nonzero(one | two, axis=1), 1)
@@ -231,29 +245,72 @@ def candidate_links(texts: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [same.take(pa.array(np.concatenate(side))) for side in (left, right)], ["a", "b"])
 
-    return meeting(texts.withColumn("_group", F.xxhash64("_same"))).mapInArrow(link, "a binary, b binary") \
+    places = shared_keys(texts.withColumn("_group", F.xxhash64("_same"))).drop("_group")
+    return meeting(places.join(texts.select("_same", "_signature"), "_same"), BLOCK).mapInArrow(link, "a binary, b binary") \
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def unjoined_links(texts: DataFrame, roots: DataFrame) -> DataFrame:
-    """All candidate pairs ``a, b`` of texts that verified links, with components ``node, root``, have not joined."""
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in whole_groups(batches, 3):
-            columns = [rows.column(k).to_numpy() for k in range(3)]
-            same, group = rows.column(3).combine_chunks(), rows.column(5).to_numpy()
-            signatures = np.frombuffer(b"".join(rows.column(4).to_pylist()), np.uint8).reshape(-1, BINS)
-            changed = np.flatnonzero(np.any([c[1:] != c[:-1] for c in columns], axis=0)) + 1
-            for start, end in zip(np.concatenate([[0], changed]), np.append(changed, len(signatures))):
+def unjoined_places(texts: DataFrame, roots: DataFrame) -> DataFrame:
+    """Where texts still have candidates that verified links, with components ``node, root``, have not joined to them.
+
+    Returns ``_band, _key, _same, _group``. Of several keys that two texts share, they meet at the first one only.
+    """
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, starts, ends in buckets(batches):
+            group, keys, signatures = rows.column(4).to_numpy(), _all_keys(rows.column(5)), _signatures(rows.column(6))
+            is_open = np.zeros(rows.num_rows, bool)
+            for start, end in zip(starts.tolist(), ends.tolist()):
                 for one in range(start, end - 1):
-                    others = one + 1 + np.flatnonzero(group[one + 1:end] != group[one])
-                    others = others[estimates(signatures[others], signatures[one]) >= LEAST_ESTIMATE]
-                    if len(others):
-                        yield pa.RecordBatch.from_arrays(
-                            [same.take(pa.array(np.full(len(others), one))), same.take(pa.array(others))], ["a", "b"])
+                    others = _to_compare(rows.column(0)[one].as_py(), group, keys, signatures, one, end)
+                    is_open[one] |= len(others) > 0
+                    is_open[others] = True
+            yield from rows.filter(pa.array(is_open)).select(["_band", "_key", "_same", "_group"]).to_batches()
 
     grouped = texts.join(roots.toDF("_same", "_root"), "_same", "left").withColumn("_group", F.xxhash64(F.coalesce("_root", "_same")))
-    return meeting(grouped).mapInArrow(link, "a binary, b binary") \
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return meeting(shared_keys(grouped).join(texts.select("_same", "_keys", "_signature"), "_same"), BLOCK).mapInArrow(
+        find, "_band int, _key long, _same binary, _group long").distinct()
+
+
+def _all_keys(column: pa.ChunkedArray) -> np.ndarray:
+    return column.combine_chunks().flatten().to_numpy().reshape(len(column), -1)
+
+
+def _to_compare(band: int, group: np.ndarray, keys: np.ndarray, signatures: np.ndarray, one: int, end: int) -> np.ndarray:
+    """The rows after ``one`` whose texts may be near copies of its text, are in another group and share no earlier key."""
+    others = one + 1 + np.flatnonzero(group[one + 1:end] != group[one])
+    others = others[estimates(signatures[others], signatures[one]) >= LEAST_ESTIMATE]
+    return others[~np.any(keys[others, :band] == keys[one, :band], axis=1)]
+
+
+def unjoined_links(places: DataFrame, texts: DataFrame, found: DataFrame, similarity: float) -> DataFrame:
+    """Near copies ``a, b`` among the texts at ``places``, compared where they meet; enough of them to connect their groups.
+
+    ``found`` has ``_same, _shingles``, ``texts`` ``_same, _keys, _signature``.
+    """
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, starts, ends in buckets(batches):
+            same, group = rows.column(3), rows.column(4).to_numpy().copy()
+            keys, signatures = _all_keys(rows.column(5)), _signatures(rows.column(6))
+            sequences = [np.frombuffer(x.as_py(), np.uint32) for x in rows.column(7)]
+            labelled = [np.sort(with_occurrences(x.astype(np.uint64))) for x in sequences]
+            a, b = [], []
+            for start, end in zip(starts.tolist(), ends.tolist()):
+                for one in range(start, end - 1):
+                    for other in _to_compare(rows.column(0)[one].as_py(), group, keys, signatures, one, end).tolist():
+                        if group[one] == group[other]:  # joined meanwhile
+                            continue
+                        total = len(labelled[one]) + len(labelled[other])
+                        common = len(np.intersect1d(labelled[one], labelled[other], assume_unique=True))
+                        # No alignment matches more shingles than both texts have.
+                        if common >= similarity * (total - common) and aligned_similarity(sequences[one], sequences[other], similarity) >= similarity:
+                            group[group == group[other]] = group[one]
+                            a.append(one)
+                            b.append(other)
+            yield pa.RecordBatch.from_arrays([same.take(pa.array(side, pa.int64())).combine_chunks() for side in (a, b)], ["a", "b"])
+
+    sizes = places.groupBy("_band", "_key").agg(F.count("*").alias("_size"))
+    rows = places.join(sizes, ["_band", "_key"]).join(texts.select("_same", "_keys", "_signature"), "_same").join(found, "_same")
+    return meeting(rows, ALIGNED_BLOCK).mapInArrow(align, "a binary, b binary")
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
@@ -274,8 +331,8 @@ def whole_groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Ta
         yield held.combine_chunks()
 
 
-def verified(links: DataFrame, texts: DataFrame, chosen: DataFrame, similarity: float) -> DataFrame:
-    """The pairs ``a, b`` whose texts align to ``similarity`` or more.
+def shingle_table(ends: DataFrame, texts: DataFrame, chosen: DataFrame) -> DataFrame:
+    """``_same, _shingles`` of each ``_same`` in ``ends``.
 
     ``texts`` has ``_id, _same, _text``; ``chosen`` the one ``_id`` whose row stands for each ``_same``.
     """
@@ -285,6 +342,14 @@ def verified(links: DataFrame, texts: DataFrame, chosen: DataFrame, similarity:
             found = [shingles(_words(t.as_py(), hashes)).astype(np.uint32).tobytes() for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["_same", "_shingles"])
 
+    ends = chosen.join(ends.distinct(), "_same").select(F.col("_same").alias("_end"), F.col("_id").alias("_end_id"))
+    found = texts.join(ends, (F.col("_same") == F.col("_end")) & F.col("_id").eqNullSafe(F.col("_end_id"))) \
+        .select("_same", "_text").mapInArrow(shingled, "_same binary, _shingles binary")
+    return written(found.groupBy("_same").agg(F.first("_shingles").alias("_shingles")), "shingles")
+
+
+def verified(links: DataFrame, texts: DataFrame, chosen: DataFrame, similarity: float) -> DataFrame:
+    """The pairs ``a, b`` whose texts, found as in :func:`shingle_table`, align to ``similarity`` or more."""
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             a, b = batch.column(2), batch.column(3)
@@ -292,11 +357,7 @@ def verified(links: DataFrame, texts: DataFrame, chosen: DataFrame, similarity:
                                         similarity) >= similarity for x, y in zip(a, b)]
             yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
-    ends = links.select(F.col("a").alias("_same")).union(links.select("b")).distinct()
-    ends = chosen.join(ends, "_same").select(F.col("_same").alias("_end"), F.col("_id").alias("_end_id"))
-    found = texts.join(ends, (F.col("_same") == F.col("_end")) & F.col("_id").eqNullSafe(F.col("_end_id"))) \
-        .select("_same", "_text").mapInArrow(shingled, "_same binary, _shingles binary")
-    found = written(found.groupBy("_same").agg(F.first("_shingles").alias("_shingles")), "shingles")
+    found = shingle_table(links.select(F.col("a").alias("_same")).union(links.select("b")), texts, chosen)
     return links.join(found.toDF("a", "_a"), "a").join(found.toDF("b", "_b"), "b").select("a", "b", "_a", "_b") \
         .mapInArrow(aligned, "a binary, b binary")
 
@@ -320,8 +381,9 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, id_col
     chosen = texts.select("_same", "_id")
     found = written(verified(links, with_hash(rows), chosen, similarity), "near-links")
     # A rejected candidate may have stood before a real near copy, so what is not joined yet is compared in full.
-    rest = written(unjoined_links(texts, components(found)).join(links, ["a", "b"], "left_anti"), "candidates")
-    roots = components(found.union(verified(rest, with_hash(rows), chosen, similarity)))
+    places = written(unjoined_places(texts, components(found)), "unjoined-texts")
+    sequences = shingle_table(places.select("_same"), with_hash(rows), chosen)
+    roots = components(found.union(unjoined_links(places, texts, sequences, similarity)))
     members = marks.select("_id", "_same").join(roots, F.col("_same") == F.col("node"), "left").select(
         "_id", "_same", F.coalesce("root", "_same").alias("_class"))
     members = written(members, "members")

@@ -6,6 +6,7 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -151,12 +152,21 @@ def test_all_texts_of_a_large_bucket_meet(spark, monkeypatch):
     assert {(bytes(r.a), bytes(r.b)) for r in found.collect()} == {(bytes([k, 0]), bytes([k, 1])) for k in range(30)}
 
 
-def test_candidates_that_were_not_joined_are_all_compared(spark):
-    texts = [(bytes([k]), [1], bytes([7]) * near_dedup.BINS) for k in range(6)]
-    table = spark.createDataFrame(texts, "_same binary, _keys array<long>, _signature binary")
-    roots = spark.createDataFrame([(bytes([k]), bytes([0])) for k in range(3)], "node binary, root binary")
-    found = {(r.a[0], r.b[0]) for r in near_dedup.unjoined_links(table, roots).collect()}
-    assert found == {(a, b) for b in range(3, 6) for a in range(b)}
+def test_candidates_that_were_not_joined_are_all_compared(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "ALIGNED_BLOCK", 4)  # so that the texts meet in several tasks
+    names = [bytes([k]) for k in range(8)]
+    keys = [[7, 1] if k < 7 else [8, 1] for k in range(8)]  # the last one shares only the second key
+    table = spark.createDataFrame([(n, k, bytes([7]) * near_dedup.BINS) for n, k in zip(names, keys)],
+                                  "_same binary, _keys array<long>, _signature binary")
+    roots = spark.createDataFrame([(names[k], names[0]) for k in range(3)], "node binary, root binary")
+    places = near_dedup.unjoined_places(table, roots)
+    assert {(r._band, r._same[0]) for r in places.collect()} == {*((0, k) for k in range(7)), *((1, k) for k in range(8))}
+    # Shingles of the texts: 2 is like 5, and 4 like 7; all others differ.
+    made = {k: np.arange(40, dtype=np.uint32) + 100 * {5: 2, 7: 4}.get(k, k) for k in range(8)}
+    made[5][3] = made[7][20] = 9999
+    found = spark.createDataFrame([(names[k], made[k].tobytes()) for k in range(8)], "_same binary, _shingles binary")
+    links = near_dedup.unjoined_links(places, table, found, 0.8)
+    assert {frozenset((r.a[0], r.b[0])) for r in links.collect()} == {frozenset((2, 5)), frozenset((4, 7))}
 
 
 def test_repeated_lines_leave_the_first(spark):
@@ -191,6 +201,29 @@ def test_all_lines_that_share_a_key_are_compared(spark, pairs):
     assert {frozenset((number[r.a], number[r.b])) for r in found} == {frozenset((2 * k, 2 * k + 1)) for k in range(pairs)}
 
 
+def test_every_language_is_learnt(spark):
+    # 150 languages made up for this test, each of its own few syllables.
+    chosen = random.Random(5)
+    def text(k):
+        own = random.Random(k)
+        syllables = ["".join(own.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(3)) for _ in range(12)]
+        return " ".join(chosen.choice(syllables) + chosen.choice(syllables) for _ in range(60))
+
+    table = spark.createDataFrame([(4 * k + j, text(k), f"l{k:03}") for k in range(150) for j in range(4)], "doc_id long, text string, lang string")
+    found = language.identify(table, language.learn(table, F.col("doc_id") % 4 != 0)).where("doc_id % 4 = 0")
+    assert found.where("lang_pred = lang").count() == 150
+
+
+def test_texts_in_no_learnt_language_are_rejected(spark):
+    chosen = random.Random(6)
+    learnt = [(k, prose(k, 60).translate({ord(c): None for c in "0123456789"}), "en") for k in range(30)]
+    letters = " ".join("".join(chosen.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(6)) for _ in range(50))
+    model = language.learn(spark.createDataFrame(learnt, "doc_id long, text string, lang string"), F.lit(True))
+    texts = [(1, "river stone"), (2, "A garden."), (3, letters), (4, "Это текст на другом языке"), (5, "OK"), (6, None), (7, "42")]
+    kept = language.in_some_language(spark.createDataFrame(texts, "doc_id long, text string"), model)
+    assert {r.doc_id for r in kept.collect()} == {1, 2, 5}
+
+
 def test_languages_of_held_out_texts(spark):
     made_up = {"xx": "bada kolo miru tasa neko".split(), "yy": "strengst plochten grufft wrelst zwirn".split()}
     chosen = random.Random(4)
@@ -227,7 +260,7 @@ def test_capped_targets_share_the_excess(spark):
 
 @pytest.mark.parametrize("operator", [
     exact_dedup.drop_copies, near_dedup.drop_near_duplicates, lambda d: mixing.mix(d, mixing.repeating_weights(d)),
-    lambda d: language.in_some_language(d, language.learn(d, F.lit(True)), 0.3)])
+    lambda d: language.in_some_language(d, language.learn(d, F.lit(True)))])
 def test_columns_named_like_working_columns_stay_as_they_were(documents, operator):
     names = ["_id", "_hash", "_text", "_key", "_draw", "_size", "_document", "kept", "score", "lang_pred", "group_size", "a.b"]
     clashing = documents.select("doc_id", "text", "lang", "source", *[
