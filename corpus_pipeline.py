@@ -13,13 +13,10 @@ from fleetscope.llm import exact_dedup, language, mixing, near_dedup, packing
 from fleetscope.llm.queries import table, tokenizer
 from fleetscope.session import written
 
-#: Of 1; a text that no language's classifier scores higher is in none of them.
-LEAST_LANGUAGE_SCORE = 0.3
-
 
 def identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in some language: they have a letter, and a language's classifier at least comes close."""
-    return language.in_some_language(docs, language.learn(docs, F.lit(True)), LEAST_LANGUAGE_SCORE)
+    """Documents in one of the languages that the labelled ones have."""
+    return language.in_some_language(docs, language.learn(docs, F.lit(True)))
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
