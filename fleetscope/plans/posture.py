@@ -35,7 +35,7 @@ def compliance_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     frameworks = rows.select("id", "aid", "status", F.explode("mappings").alias("m"))
     controls = frameworks.select("id", "aid", "status", "m.framework", "m.version", F.explode("m.controls").alias("c")).select(
         "id", "aid", "status", "framework", "version", F.col("c.control").alias("control")).where(
-        "framework IS NOT NULL AND control IS NOT NULL").distinct()
+        present("framework") & present("control")).distinct()
     passed, failed = F.count_if(F.col("status") == "pass"), F.count_if(F.col("status") == "fail")
     return controls.groupBy("framework", "version", "control").agg(
         passed.alias("passed"), failed.alias("failed"), (F.count(F.lit(1)) - passed - failed).alias("other"),
@@ -43,14 +43,14 @@ def compliance_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
         "pass_rate", F.try_divide("passed", F.col("passed") + F.col("failed")))
 
 
-_LATEST_SQL = "SELECT * FROM {} WHERE id <> '' QUALIFY row_number() OVER (PARTITION BY id ORDER BY _seq DESC) = 1"
+LATEST_SQL = "SELECT * FROM {} WHERE id <> '' QUALIFY row_number() OVER (PARTITION BY id ORDER BY _seq DESC) = 1"
 
 COMPLIANCE_SCORECARD_SQL = f"""
-WITH l AS ({_LATEST_SQL.format("assessments")}),
+WITH l AS ({LATEST_SQL.format("assessments")}),
 m AS (SELECT id, aid, lower(finding.status) AS status, unnest(finding.rule.compliance_mappings) AS m FROM l),
 c AS (SELECT id, aid, status, m.framework AS framework, m.version AS version, unnest(m.controls) AS c FROM m),
 d AS (SELECT DISTINCT id, nullif(aid, '') AS aid, status, framework, version, c.control AS control FROM c
-      WHERE framework IS NOT NULL AND c.control IS NOT NULL)
+      WHERE framework <> '' AND c.control <> '')
 SELECT framework, version, control, count(*) FILTER (status = 'pass') AS passed, count(*) FILTER (status = 'fail') AS failed,
        count(*) FILTER (coalesce(status, '') NOT IN ('pass', 'fail')) AS other,
        count(DISTINCT aid) FILTER (status = 'fail') AS failed_hosts,
@@ -76,7 +76,7 @@ def remediation_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REMEDIATION_PLAN_SQL = f"""
-WITH l AS (SELECT * FROM ({_LATEST_SQL.format("vulnerabilities")}) WHERE lower(status) IN ('open', 'reopen')),
+WITH l AS (SELECT * FROM ({LATEST_SQL.format("vulnerabilities")}) WHERE lower(status) IN ('open', 'reopen')),
 a AS (SELECT id, aid, cve, unnest(apps) AS app FROM l),
 f AS (SELECT DISTINCT id, nullif(aid, '') AS aid, coalesce(upper(cve.severity) = 'CRITICAL', false) AS critical,
              app.remediation_info.recommended_id AS rid FROM a),
@@ -102,7 +102,7 @@ def notice_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 NOTICE_EXPOSURE_SQL = f"""
 WITH l AS (SELECT id, nullif(aid, '') AS aid, coalesce(nullif(vulnerability_id, ''), cve.id) AS cve
-           FROM ({_LATEST_SQL.format("vulnerabilities")}) WHERE lower(status) IN ('open', 'reopen')),
+           FROM ({LATEST_SQL.format("vulnerabilities")}) WHERE lower(status) IN ('open', 'reopen')),
 n AS (SELECT number, arg_max_null(severity, seq) AS severity, arg_max_null(title, seq) AS title
       FROM notice_feed WHERE number IS NOT NULL GROUP BY number),
 c AS (SELECT number, unnest(cves) AS cve FROM notice_feed),
