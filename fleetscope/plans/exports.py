@@ -11,8 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from fleetscope import session, storage
+from fleetscope.functions.keys import is_open
 from fleetscope.functions.text import present
 from fleetscope.operators import enrich as E
 from fleetscope.operators import notices as N
@@ -21,7 +23,7 @@ from fleetscope.plans.inventory import (DEFAULT_RUN_TIME, EnrichOptions, Invento
                                         scoped_datasets)
 from fleetscope.plans.inventory import export_inventory as run_export
 from fleetscope.plans.lookups import XREF_SQL
-from fleetscope.sinks import by_host, document, fanout, flat, render
+from fleetscope.sinks import by_host, document, fanout, flat, refresh, render
 from fleetscope.sources.tables import read_table, stream_table
 from fleetscope.streaming import alerts as SA
 from fleetscope.streaming import counters as SC
@@ -143,6 +145,52 @@ def export_by_host_xml(spark: SparkSession, data_dir: str) -> DataFrame:
 EXPORT_BY_HOST_XML_SQL = EXPORT_BY_HOST_SQL
 
 
+REFRESH_FROM, REFRESH_TO = "2025-12-01T00:00:00Z", "2025-12-02T00:00:00Z"
+
+
+def facts_as_of(spark: SparkSession, data_dir: str, instant: str) -> tuple[dict[str, DataFrame], DataFrame]:
+    """The enriched facts that were current at an instant, and the notice hits of their hosts."""
+    def current(name: str) -> DataFrame:
+        rows = _t(spark, data_dir, name).where(present("id") & (F.col("landed_at") <= F.lit(instant).cast("timestamp")))
+        last = Window.partitionBy("id").orderBy(F.desc("_seq"))
+        return rows.withColumn("_place", F.row_number().over(last)).where("_place = 1").drop("_place")
+
+    inv = Inventory(_t(spark, data_dir, "hosts"), current("applications"), current("vulnerabilities").where(is_open("status")),
+                    current("assessments"), _t(spark, data_dir, "notice_feed"))
+    return {name: df for name, df in enrich(inv).items() if name != "host_map"}, _hits(inv)
+
+
+def refresh_host_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A per-host export of one day brought up to the next, rewriting only the hosts that changed."""
+    export = refresh.HostExport(spark, storage.join(session.new_run_dir(spark, "refresh_host_export"), "by_host"))
+    for instant in (REFRESH_FROM, REFRESH_TO):
+        facts, hits = facts_as_of(spark, data_dir, instant)
+        changes = export.bring_up_to(facts, instant, hits)
+    return changes
+
+
+_AS_OF_SQL = """
+  SELECT '{d}' AS dataset, _seq, {key} AS aid FROM (SELECT * FROM {d} WHERE id <> '' AND landed_at <= '{at}'
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY _seq DESC) = 1) r {more}"""
+
+
+def _as_of_sql(at: str) -> str:
+    parts = [("applications", "CASE WHEN m.hid IS NOT NULL THEN m.maid ELSE r.aid END", "LEFT JOIN m ON r.host.id = m.hid"),
+             ("vulnerabilities", "r.aid", f"WHERE {OPEN_SQL}"), ("assessments", "r.aid", "")]
+    rows = " UNION ALL ".join(_AS_OF_SQL.format(d=d, key=key, at=at, more=more) for d, key, more in parts)
+    return f"""SELECT CASE WHEN aid <> '' THEN substr(aid, 1, 32) ELSE '_no_aid' END AS host_key, count(*) AS records,
+  list_sort(list(dataset || _seq)) AS ids FROM ({rows}) GROUP BY 1"""
+
+
+REFRESH_HOST_EXPORT_SQL = f"""
+WITH m AS (SELECT id AS hid, arg_max_null(aid, _seq) AS maid FROM hosts WHERE id <> '' AND aid <> '' GROUP BY id),
+a AS ({_as_of_sql(REFRESH_FROM)}), b AS ({_as_of_sql(REFRESH_TO)})
+SELECT host_key, CASE WHEN a.ids IS NULL THEN 'added' WHEN b.ids IS NULL THEN 'removed' WHEN a.ids = b.ids THEN 'kept' ELSE 'rewritten' END AS action,
+       coalesce(b.records, 0) AS records
+FROM a FULL JOIN b USING (host_key)
+"""
+
+
 def scoped_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flat export of the hosts in two named groups with the 'prod' tag."""
     out = session.new_run_dir(spark, "scoped_export")
