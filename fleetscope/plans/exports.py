@@ -25,6 +25,7 @@ from fleetscope.plans.inventory import export_inventory as run_export
 from fleetscope.plans.lookups import XREF_SQL
 from fleetscope.sinks import by_host, document, fanout, flat, refresh, render
 from fleetscope.sources.tables import read_table, stream_table
+from fleetscope.streaming import agents
 from fleetscope.streaming import alerts as SA
 from fleetscope.streaming import counters as SC
 from fleetscope.streaming import export as SE
@@ -447,3 +448,21 @@ STREAM_EXPOSURE_ALERTS_SQL = f"""
 SELECT DISTINCT aid, CASE WHEN vulnerability_id <> '' THEN vulnerability_id ELSE cve.id END AS cve_id
 FROM vulnerabilities WHERE {OPEN_SQL} AND cve.is_cisa_kev AND aid <> '' AND (vulnerability_id <> '' OR cve.id <> '')
 """
+
+
+def stream_software_agents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take in all landed software and hosts, restart once, and return the current agent of each program."""
+    out = session.new_run_dir(spark, "stream_software_agents")
+    target, checkpoint = storage.join(out, "updates"), storage.join(out, "checkpoint")
+    for _ in range(2):
+        streams = [stream_table(spark, data_dir, name, FILES_PER_TRIGGER) for name in ("applications", "hosts")]
+        agents.start_software_agents(*streams, target, checkpoint).awaitTermination()
+    return agents.current_software(spark, target)
+
+
+STREAM_SOFTWARE_AGENTS_SQL = """
+WITH m AS (SELECT id AS hid, arg_max_null(aid, _seq) AS maid FROM hosts WHERE id <> '' AND aid <> '' GROUP BY id),
+l AS (SELECT * FROM applications WHERE id <> '' QUALIFY row_number() OVER (PARTITION BY id ORDER BY _seq DESC) = 1)
+SELECT l.id, l._seq, l.host.id AS host_id, CASE WHEN m.hid IS NOT NULL THEN m.maid ELSE l.aid END AS aid
+FROM l LEFT JOIN m ON l.host.id = m.hid
+"""
