@@ -72,24 +72,27 @@ def write_inventory_json(datasets: Mapping[str, DataFrame], host_map: DataFrame
         sections.append("host_map")
         frames["host_map"] = host_map
     counts: dict[str, int] = {}
-    failed = []
-    for i, section in enumerate(sections, start=1):
-        scratch = storage.join(scratch_root, f"{section}-{i}")
-        try:
-            counts[section] = _write_section(frames[section], section, scratch)
-        except Exception as exc:
-            # A failed section is written empty and reported, as long as some data section succeeded.
-            if errors is None:
-                raise
-            counts[section] = 0
-            failed.append(section)
-            errors.append({"dataset": section, "error": f"{type(exc).__name__}: {exc}"})
-            continue
-        _publish_parts(scratch, doc_dir, f"{i:02d}0-{section}")
-    if storage.exists(scratch_root):
-        storage.delete_dir(scratch_root)
-    if failed and all(s in failed for s in ARRAY_SECTIONS if s in sections):
-        raise RuntimeError(f"every data section failed: {failed}")
+    failed, parts = [], {}
+    try:
+        for i, section in enumerate(sections, start=1):
+            scratch = storage.join(scratch_root, f"{section}-{i}")
+            try:
+                counts[section] = _write_section(frames[section], section, scratch)
+                parts[scratch] = f"{i:02d}0-{section}"
+            except Exception as exc:
+                # A failed section is written empty and reported, as long as some data section succeeded.
+                if errors is None:
+                    raise
+                counts[section] = 0
+                failed.append(section)
+                errors.append({"dataset": section, "error": f"{type(exc).__name__}: {exc}"})
+            if failed and all(s in failed for s in ARRAY_SECTIONS if s in sections):
+                raise RuntimeError(f"every data section failed: {failed}")
+        for scratch, prefix in parts.items():
+            _publish_parts(scratch, doc_dir, prefix)
+    finally:
+        if storage.exists(scratch_root):
+            storage.delete_dir(scratch_root)
 
     head = {"generated_at": iso_text(run_time), "counts": counts}
     head_text = json.dumps(head, ensure_ascii=False)[:-1]

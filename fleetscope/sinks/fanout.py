@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from typing import Callable, Iterable, Iterator, Mapping, Sequence
+import json
+from copy import copy
+from dataclasses import dataclass
+from typing import Callable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
 
 from fleetscope import session, storage
 from fleetscope.sinks import flat, render
@@ -58,74 +61,123 @@ def write_fanout(datasets: Mapping[str, DataFrame], out_dir: str, formats: Seque
 class RecordDestination:
     """A user's destination: receives batches of records of one dataset on an executor.
 
-    Subclasses implement ``open(dataset, partition_id)``, ``write_batch(records)``
-    and ``close()``; an instance is created per task, so it must be picklable.
+    Subclasses implement ``open(dataset, partition_id, attempt)``, ``write_batch(records)``
+    and ``close()``; each task has a copy of its own, so it must be picklable. Spark may
+    run a task again, or twice at once. A destination that keeps what an attempt wrote
+    apart until ``commit`` delivers every record exactly once: ``close`` returns a token of
+    the attempt, and ``commit`` gets those of one successful attempt for each partition,
+    after all have ended. One that delivers in ``write_batch`` may deliver a partition again.
     """
 
-    def open(self, dataset: str, partition_id: int) -> None:
+    def open(self, dataset: str, partition_id: int, attempt: int) -> None:
         pass
 
     def write_batch(self, records: list[dict]) -> None:
         raise NotImplementedError
 
-    def close(self) -> None:
+    def close(self) -> str | None:
         pass
 
+    def commit(self, dataset: str, tokens: list[str]) -> None:
+        """Deliver what these attempts wrote; runs once per dataset, on the driver."""
+
+    def abort(self, dataset: str, tokens: list[str]) -> None:
+        """Drop what these attempts wrote: the dataset failed."""
+
+
+@dataclass
+class Delivered(WriterCommitMessage):
+    """What one attempt has handed over."""
+    records: int
+    token: str | None
+
+
+class DeliveryWriter(DataSourceArrowWriter):
+    """Delivers one dataset under Spark's commit protocol."""
+
+    def __init__(self, make: Callable[[], RecordDestination], dataset: str, batch_size: int, report: str):
+        self.make, self.dataset, self.batch_size, self.report = make, dataset, batch_size, report
+
+    def write(self, batches: Iterator[pa.RecordBatch]) -> Delivered:
+        from pyspark import TaskContext
+        task = TaskContext.get()
+        destination, n = self.make(), 0
+        destination.open(self.dataset, task.partitionId() if task else 0, task.taskAttemptId() if task else 0)
+        try:
+            for batch in batches:
+                for start in range(0, batch.num_rows, self.batch_size):
+                    records = batch.slice(start, self.batch_size).to_pylist()
+                    destination.write_batch(records)
+                    n += len(records)
+        finally:
+            token = destination.close()
+        return Delivered(n, token)
+
+    def commit(self, messages: list[Delivered | None]) -> None:
+        done = [m for m in messages if m is not None]
+        self.make().commit(self.dataset, [m.token for m in done if m.token is not None])
+        storage.write_json(self.report, {"dataset": self.dataset, "records": sum(m.records for m in done)})
+
+    def abort(self, messages: list[Delivered | None]) -> None:
+        self.make().abort(self.dataset, [m.token for m in messages if m is not None and m.token is not None])
+
 
 def write_custom(datasets: Mapping[str, DataFrame], destination: RecordDestination | Callable[[], RecordDestination],
                  batch_size: int = 500) -> DataFrame:
     """Deliver each dataset in batches to ``destination``; returns records delivered per dataset.
 
-    Delivery runs in ``mapInArrow`` on the executors, once and before this
-    function returns; reading the result delivers nothing again.  Each task
-    reports how many records it handed over, and the reports are written to the
-    job's output folder.  A task that Spark runs again after a failure delivers
-    its partition again, under the same partition ID.
+    Delivery runs on the executors, once and before this function returns; reading
+    the result delivers nothing again. See :class:`RecordDestination` for what happens
+    when a task fails.
     """
     make = destination if callable(destination) and not isinstance(destination, RecordDestination) \
-        else (lambda d=destination: d)
+        else (lambda d=destination: copy(d))
     spark = next(iter(datasets.values())).sparkSession
     session.ship_package(spark)
-    out = None
-    for name, df in datasets.items():
-        def deliver(batches: Iterator[pa.RecordBatch], dataset=name):
-            from pyspark import TaskContext
-            ctx = TaskContext.get()
-            dest = make()
-            dest.open(dataset, ctx.partitionId() if ctx else 0)
-            n = 0
-            try:
-                for batch in batches:
-                    recs = batch.to_pylist()
-                    for i in range(0, len(recs), batch_size):
-                        chunk = recs[i:i + batch_size]
-                        dest.write_batch(chunk)
-                        n += len(chunk)
-            finally:
-                dest.close()
-            yield pa.RecordBatch.from_pydict({"dataset": [dataset], "records": [n]})
-        part = df.mapInArrow(deliver, "dataset STRING, records BIGINT")
-        out = part if out is None else out.unionByName(part)
-    reports = storage.join(session.new_run_dir(spark, "deliveries"), "reports")
-    out.write.parquet(reports)
-    return spark.read.parquet(reports).groupBy("dataset").agg(F.sum("records").alias("records"))
+    reports = session.new_run_dir(spark, "deliveries")
+    rows = []
+    for number, (name, df) in enumerate(datasets.items()):
+        report = storage.join(reports, f"{number}.json")
+        delivery = DeliveryWriter(make, name, batch_size, report)
+
+        class Delivery(DataSource):
+            @classmethod
+            def name(cls) -> str:
+                return "fleetscope_delivery"
+
+            def writer(self, schema, overwrite: bool, own=delivery) -> DataSourceArrowWriter:
+                return own
+
+        spark.dataSource.register(Delivery)
+        df.write.format("fleetscope_delivery").mode("append").save()
+        rows.append((name, json.loads(storage.read_text(report))["records"]))
+    return spark.createDataFrame(rows, "dataset STRING, records BIGINT")
 
 
 class JsonLinesFolder(RecordDestination):
-    """Example destination: one JSON Lines file per dataset and task in a folder."""
+    """Example destination: one JSON Lines file per dataset and partition in a folder, each delivered exactly once."""
 
     def __init__(self, folder: str):
         self.folder = folder
-        self._out = None
+        self._out = self._path = None
 
-    def open(self, dataset: str, partition_id: int) -> None:
-        self._out = storage.open_output(storage.join(self.folder, dataset, f"part-{partition_id:05d}.jsonl"))
+    def open(self, dataset: str, partition_id: int, attempt: int) -> None:
+        self._path = storage.join(self.folder, "_attempts", dataset, f"part-{partition_id:05d}.jsonl.{attempt}")
+        self._out = storage.open_output(self._path)
 
     def write_batch(self, records: list[dict]) -> None:
-        import json
         for r in records:
             self._out.write((json.dumps(r, ensure_ascii=False, default=str) + "\n").encode("utf-8"))
 
-    def close(self) -> None:
-        if self._out is not None:
-            self._out.close()
+    def close(self) -> str:
+        self._out.close()
+        return self._path
+
+    def commit(self, dataset: str, tokens: list[str]) -> None:
+        storage.makedirs(storage.join(self.folder, dataset))
+        for path in tokens:
+            storage.move(path, storage.join(self.folder, dataset, path.rsplit("/", 1)[1].rsplit(".", 1)[0]))
+
+    def abort(self, dataset: str, tokens: list[str]) -> None:
+        for path in tokens:
+            storage.delete_file(path)

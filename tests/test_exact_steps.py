@@ -88,3 +88,29 @@ def test_stores_that_only_spark_reads(spark, tmp_path):
     (tmp_path / "a.txt").write_text("x")
     assert storage.exists("viewfs://made-up/in/a.txt") and storage.is_file("viewfs://made-up/in/a.txt")
     assert storage.list_dir("viewfs://made-up/in") == ["a.txt"] and not storage.exists("viewfs://made-up/in/b")
+
+
+def test_attempts_that_are_repeated_or_fail_deliver_nothing_twice(spark, tmp_path):
+    import pyarrow as pa
+    from pyspark.sql import functions as F
+
+    folder, report = str(tmp_path / "out"), str(tmp_path / "report.json")
+    writer = fanout.DeliveryWriter(lambda: fanout.JsonLinesFolder(folder), "things", 2, report)
+    batches = [pa.RecordBatch.from_pydict({"id": [1, 2, 3]})]
+    attempts = []
+    for number in (1, 2):  # the same partition twice, as after a lost executor
+        class Numbered(fanout.JsonLinesFolder):
+            def open(self, dataset, partition_id, attempt, number=number):
+                super().open(dataset, partition_id, number)
+        writer.make = lambda kind=Numbered: kind(folder)
+        attempts.append(writer.write(iter(batches)))
+    writer.commit(attempts[1:])
+    assert [p.read_text().count("\n") for p in (tmp_path / "out" / "things").iterdir()] == [3]
+
+    broken = spark.range(0, 100, 1, 4).select(F.when(F.col("id") == 99, F.raise_error(F.lit("made up for this test"))).otherwise(F.col("id")).alias("id"))
+    with pytest.raises(Exception):
+        fanout.write_custom({"others": broken}, fanout.JsonLinesFolder(folder))
+    assert not (tmp_path / "out" / "others").exists()
+    found = fanout.write_custom({"others": spark.range(0, 100, 1, 4)}, fanout.JsonLinesFolder(folder)).first()
+    assert (found.dataset, found.records) == ("others", 100)
+    assert sum(p.read_text().count("\n") for p in (tmp_path / "out" / "others").iterdir()) == 100

@@ -40,14 +40,18 @@ def test_snapshot_without_manifest_loads_nothing(spark, tmp_path):
     assert snapshot.read_snapshot(spark, root) == {}
 
 
-def test_snapshot_fails_on_malformed_line(spark, tmp_path):
+@pytest.mark.parametrize("line", ['{"id": "a2", ', '{"id":"b"} garbage', '{"id":"b"}{"id":"c"}', '{"id":"b"},{"id":"c"}', '{"id":"b","is_suspicious":"yes"}',
+                                  '["b"]', "null", "5", '{"id":"b","_seq":"x"}'])
+def test_snapshot_fails_on_malformed_line(spark, tmp_path, line):
+    # The malformed lines are made up for this test.
     root = str(tmp_path / "bad")
     write(os.path.join(root, "manifest.json"), json.dumps(MANIFEST))
-    # Made up for the test: a truncated record.
-    write(os.path.join(root, "applications.jsonl"), '{"id": "a1"}\n{"id": "a2", \n')
+    write(os.path.join(root, "applications.jsonl"), '{"id": "a1"}\n' + line + "\n")
     loaded = snapshot.read_snapshot(spark, root)
     with pytest.raises(Exception):
         loaded["applications"].collect()
+    with pytest.raises(Exception):
+        snapshot.snapshot_counts(spark, loaded).collect()
 
 
 def test_host_map_extract_last_row_wins(spark):
