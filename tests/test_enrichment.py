@@ -12,12 +12,16 @@ FEED_DDL = ("seq BIGINT, feed_file STRING, date_generated STRING, notice_id STRI
             "severity STRING, title STRING, cves ARRAY<STRING>")
 
 
+ROUTER, LOADER = "2031-B-0107", "2031-A-0110"
+
+
 @pytest.fixture()
 def feed(spark):
+    """Three notices made up for these tests; the last revises the first."""
     return spark.createDataFrame([
-        (0, "f1.xml", " 2026-01-10 ", "n0", "2024-T-0001", "CAT I", "T one",
-         ["CVE-2024-0001", " CVE-2024-0002 ", "CVE-2024-0003", ""]),
-        (1, "f1.xml", " 2026-01-10 ", "n1", "2024-A-0002", "CAT III", None, ["CVE-2024-0003", "CVE-2024-0004"]),
+        (3, "winter.xml", None, "w-9", ROUTER, "CAT II", "Router firmware", ["CVE-2031-7001"]),
+        (4, "winter.xml", None, "w-10", LOADER, "CAT I", None, ["CVE-2031-7002", "CVE-2031-7001", "CVE-2031-7003\t"]),
+        (5, "spring.xml", "2031-04-02", "s-1", ROUTER, "CAT II", "Router firmware, revised", [" ", "CVE-2031-7002"]),
     ], FEED_DDL)
 
 
@@ -26,11 +30,9 @@ def notices_of(row):
 
 
 def test_notice_index(feed):
-    idx = {r["cve_id"]: [n["iavm_number"] for n in r["notices"]] for r in N.notice_index(feed).collect()}
-    assert idx == {"CVE-2024-0001": ["2024-T-0001"], "CVE-2024-0002": ["2024-T-0001"],
-                   "CVE-2024-0003": ["2024-T-0001", "2024-A-0002"], "CVE-2024-0004": ["2024-A-0002"]}
-    titles = {r["cve_id"]: r["notices"][-1]["iavm_title"] for r in N.notice_index(feed).collect()}
-    assert titles["CVE-2024-0004"] == ""
+    index = {r["cve_id"]: [(n["iavm_number"], n["iavm_title"]) for n in r["notices"]] for r in N.notice_index(feed).collect()}
+    assert index == {"CVE-2031-7001": [(ROUTER, "Router firmware"), (LOADER, "")],
+                     "CVE-2031-7002": [(LOADER, ""), (ROUTER, "Router firmware, revised")], "CVE-2031-7003": [(LOADER, "")]}
 
 
 def test_empty_feed_gives_empty_index(spark):
@@ -38,63 +40,64 @@ def test_empty_feed_gives_empty_index(spark):
 
 
 def test_xref_keeps_positions(feed):
-    rows = sorted((r["seq"], r["pos"], r["cve_id"]) for r in read_notice_xref(feed).collect())
-    assert rows[:3] == [(0, 0, "CVE-2024-0001"), (0, 1, "CVE-2024-0002"), (0, 2, "CVE-2024-0003")]
+    rows = sorted((r["seq"], r["cve_id"]) for r in read_notice_xref(feed).orderBy("seq", "pos").collect())
+    assert rows == [(3, "CVE-2031-7001"), (4, "CVE-2031-7001"), (4, "CVE-2031-7002"), (4, "CVE-2031-7003"), (5, "CVE-2031-7002")]
+    listed = [r["cve_id"] for r in read_notice_xref(feed).where("seq = 4").orderBy("pos").collect()]
+    assert listed == ["CVE-2031-7002", "CVE-2031-7001", "CVE-2031-7003"]
 
 
 VULN_DDL = "_seq BIGINT, id STRING, aid STRING, vulnerability_id STRING, status STRING, cve STRUCT<id: STRING>"
 
 
 def test_vulnerability_notices(spark, feed):
-    vulns = spark.createDataFrame([
-        (1, "v1", "a", "CVE-2024-0001", "open", None),
-        (2, "v2", "a", "CVE-2024-0003", "open", None),
-        (3, "v3", "a", "", "open", ("CVE-2024-0004",)),
-        (4, "v4", "a", "CVE-9999-0000", "open", ("CVE-2024-0001",)),
-        (5, "v5", "a", "cve-2024-0001", "open", None),
+    findings = spark.createDataFrame([
+        (1, "both", "h", "CVE-2031-7001", "open", ("CVE-2031-7003",)),
+        (2, "nested", "h", None, "open", ("CVE-2031-7003",)),
+        (3, "unlisted", "h", "CVE-2031-7999", "open", ("CVE-2031-7003",)),
+        (4, "lower case", "h", "cve-2031-7001", "open", None),
+        (5, "none", "h", "", "open", None),
     ], VULN_DDL)
-    out = {r["id"]: notices_of(r) for r in N.decorate_vulnerability_notices(vulns, N.notice_index(feed)).collect()}
-    assert out == {"v1": ["2024-T-0001"], "v2": ["2024-T-0001", "2024-A-0002"], "v3": ["2024-A-0002"],
-                   "v4": None, "v5": None}
+    out = {r["id"]: notices_of(r) for r in N.decorate_vulnerability_notices(findings, N.notice_index(feed)).collect()}
+    assert out == {"both": [ROUTER, LOADER], "nested": [LOADER], "unlisted": None, "lower case": None, "none": None}
 
 
 ASSESS_DDL = "_seq BIGINT, id STRING, aid STRING, finding STRUCT<rule: STRUCT<cve_ids: ARRAY<STRING>>>"
 
 
 def test_assessment_notices(spark, feed):
-    assess = spark.createDataFrame([
-        (1, "a1", "x", ((["CVE-2024-0001", "CVE-2024-0004"],),)),
-        (2, "a2", "x", ((["CVE-2024-0001", "CVE-2024-0003"],),)),
-        (3, "a3", "x", ((["CVE-2024-0003", "CVE-2024-0003"],),)),
-        (4, "a4", "x", (([],),)),
-        (5, "a5", "x", ((None,),)),
-        (6, "a6", "x", None),
-        (7, "a7", "x", ((["CVE-0000-0000"],),)),
+    def rule(*cves):
+        return ((list(cves),),)
+
+    assessments = spark.createDataFrame([
+        (1, "in list order", "h", rule("CVE-2031-7003", "CVE-2031-7002")),
+        (2, "one CVE twice", "h", rule("CVE-2031-7003", "CVE-2031-7999", "CVE-2031-7003")),
+        (3, "unlisted", "h", rule("CVE-2031-7999")),
+        (4, "empty", "h", rule()),
+        (5, "no list", "h", ((None,),)),
+        (6, "no finding", "h", None),
     ], ASSESS_DDL)
-    out = {r["id"]: notices_of(r) for r in N.decorate_assessment_notices(assess, N.notice_index(feed)).collect()}
-    assert out["a1"] == ["2024-T-0001", "2024-A-0002"]
-    assert out["a2"] == ["2024-T-0001", "2024-T-0001", "2024-A-0002"]
-    assert out["a3"] == ["2024-T-0001", "2024-A-0002"] * 2
-    assert out["a4"] is None and out["a5"] is None and out["a6"] is None and out["a7"] is None
+    out = {r["id"]: notices_of(r) for r in N.decorate_assessment_notices(assessments, N.notice_index(feed)).collect()}
+    assert out == {"in list order": [LOADER, LOADER, ROUTER], "one CVE twice": [LOADER, LOADER],
+                   "unlisted": None, "empty": None, "no list": None, "no finding": None}
 
 
 def test_lookup_notices_gives_empty_list(spark, feed):
-    cves = spark.createDataFrame([("CVE-2024-0001",), ("CVE-0000-0000",)], "cve_id STRING")
-    out = {r["cve_id"]: r["notices"] for r in N.lookup_notices(cves, N.notice_index(feed)).collect()}
-    assert out["CVE-0000-0000"] == [] and len(out["CVE-2024-0001"]) == 1
+    cves = spark.createDataFrame([("CVE-2031-7002",), ("CVE-2031-7999",)], "cve_id STRING")
+    out = {r["cve_id"]: len(r["notices"]) for r in N.lookup_notices(cves, N.notice_index(feed)).collect()}
+    assert out == {"CVE-2031-7002": 2, "CVE-2031-7999": 0}
 
 
 def test_host_notice_summary_counts_occurrences(spark, feed):
-    vulns = spark.createDataFrame([
-        (1, "v1", "aaa", "CVE-2024-0001", "open", None),
-        (2, "v2", "aaa", "CVE-2024-0001", "reopen", None),
-        (3, "v3", "aaa", "CVE-2024-0004", "Open", None),
-        (4, "v4", "aaa", "CVE-2024-0004", "closed", None),
-        (5, "v5", "", "CVE-2024-0003", "open", None),
+    findings = spark.createDataFrame([
+        (1, "a", "h1", "CVE-2031-7001", "OPEN", None),
+        (2, "b", "h1", "CVE-2031-7003", "reopen", None),
+        (3, "c", "h1", "CVE-2031-7003", "closed", None),
+        (4, "d", None, "CVE-2031-7002", "open", None),
+        (5, "e", "h2", "CVE-2031-7999", "open", None),
     ], VULN_DDL)
-    assess = spark.createDataFrame([], ASSESS_DDL)
-    out = {(r["host_key"], r["severity"]): r["hits"] for r in N.host_notice_summary(vulns, assess, feed).collect()}
-    assert out == {("aaa", "CAT I"): 2, ("aaa", "CAT III"): 1, ("_no_aid", "CAT I"): 1, ("_no_aid", "CAT III"): 1}
+    none = spark.createDataFrame([], ASSESS_DDL)
+    out = {(r["host_key"], r["severity"]): r["hits"] for r in N.host_notice_summary(findings, none, feed).collect()}
+    assert out == {("h1", "CAT I"): 2, ("h1", "CAT II"): 1, ("_no_aid", "CAT I"): 1, ("_no_aid", "CAT II"): 1}
 
 
 HOSTS_DDL = "id STRING, aid STRING, cid STRING, _seq BIGINT"

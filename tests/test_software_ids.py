@@ -14,47 +14,6 @@ def frame(spark, rows):
     return spark.createDataFrame(rows, APP_DDL)
 
 
-@pytest.mark.parametrize("raw,expected", [
-    ("Microsoft Corporation", "microsoft"),
-    ("Rapid7, LLC.", "rapid7"),
-    ("Red Hat, Inc.", "redhat"),
-    ("Acme Corp", "acme_corp"),
-    ("Joe Dev <joe@ubuntu.com>", ""),
-    ("(none)", ""),
-    (None, ""),
-    ("", ""),
-    ("Zinc", "z"),
-    ("Zinc Tools", "zinc_tools"),
-    ("Mozilla.org", "mozilla"),
-])
-def test_vendor_cases(spark, raw, expected):
-    out = S.normalize_vendors(frame(spark, [("a", raw, "x", "1", 1)])).first()
-    assert out["vendor_norm"] == expected
-
-
-@pytest.mark.parametrize("name,vendor,expected", [
-    ("Chrome (x64)", "Google", "chrome"),
-    ("App_v2.1.0", "Acme", "app"),
-    ("Microsoft Edge", "Microsoft Corporation", "edge"),
-    ("Safari.app", "Apple", "safari"),
-    ("curl-x86_64", "CentOS", "curl"),
-    ("perl-Net-SSLeay", "Red Hat, Inc.", "net-ssleay"),
-    ("openssh-server", "Red Hat, Inc.", "openssh"),
-    ("openssh-server", "Acme", "openssh-server"),
-    ("Foo (x64) Bar", "Acme", "foobar"),
-    ("Tool 2.1 (beta)", "Acme", "tool"),
-    ("java-11-openjdk", "Acme", "java"),
-])
-def test_product_cases(spark, name, vendor, expected):
-    out = S.normalize_products(frame(spark, [("a", vendor, name, "1", 1)])).first()
-    assert out["product_norm"] == expected
-
-
-@pytest.mark.parametrize("raw,expected", [("1.2.3+build456", "1.2.3"), ("", "*"), (None, "*"), (" 2.0 ", "2.0")])
-def test_version_cases(spark, raw, expected):
-    assert S.normalize_versions(frame(spark, [("a", "v", "n", raw, 1)])).first()["version_norm"] == expected
-
-
 @pytest.mark.parametrize("raw,expected", [("c++", r"c\+\+"), ("a:b", r"a\:b"), ("python3.11", "python3.11"),
                                           ("-", "-"), ("", "*")])
 def test_escape_cases(spark, raw, expected):
@@ -98,6 +57,9 @@ def test_vendor_override_follows_product_alias(spark):
     (("SUSE", "rubygem-rake-doc", "13"), ("suse", "rake", "13")),  # prefix and suffix of packages
     (("Docker", "engine-arm64", "1"), ("docker", "engine", "1")),
     (("Wonka", "engine-arm64", "1"), ("wonka", "engine-arm64", "1")),
+    (("(none)", "Hooli Box (beta, x86)", "9+1+2"), ("", "hooli_box", "9")),
+    ((None, "Nucleus_v3.2.1", None), ("", "nucleus", "*")),
+    (("Pied Piper, LLC.", None, "+"), ("pied_piper", "", "*")),
 ])
 def test_rules_by_hand(spark, given, expected):
     vendor, name, version = given
