@@ -30,8 +30,8 @@ from pyspark.sql import types as T
 
 from fleetscope.session import ship_package, written
 
-#: Characters of texts that are aligned at once, but for longer texts.
-BATCH_CHARS = 4_000_000
+#: Characters of texts, and links, that are worked on at once, but for longer texts.
+BATCH_CHARS = BATCH_LINKS = 500_000
 #: How the byte-level tokenizer splits text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -146,7 +146,7 @@ def aligned_batch(texts: list[str], first: ByteTokens, second: PieceTokens) -> d
     none = np.empty(0, np.uint32)
     a = _Side([ids if fit else none for ids, fit in zip(one, fits)], first.names)
     b = _Side([ids if fit else none for ids, fit in zip(two, fits)], second.names)
-    links = a.ends("a").join(b.ends("b"), ["text", "end"], join_type="inner").sort_by("a_at")
+    links = a.ends("a").join(b.ends("b"), ["text", "end"], join_type="inner", use_threads=False).sort_by("a_at")
     of_text = np.bincount(links["text"].to_numpy(), minlength=len(texts)).astype(np.int64)
     a_ends, b_ends = links["a_at"].to_numpy(), links["b_at"].to_numpy()
     digests = [hashlib.sha256(x).hexdigest() if fit else "" for x, fit in zip(_group_texts(a, b, a_ends, b_ends), fits)] if fits.any() else [
@@ -157,6 +157,14 @@ def aligned_batch(texts: list[str], first: ByteTokens, second: PieceTokens) -> d
             "links": pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(of_text)]).astype(np.int32)), pa.array(pairs))}
 
 
+def _slices(batch: pa.RecordBatch, sizes: pa.Array, most: int) -> Iterator[pa.RecordBatch]:
+    """The rows in slices that have about ``most`` of these sizes together, or are one row."""
+    changes = np.flatnonzero(np.diff(np.cumsum(sizes.to_numpy()) // most)) + 1
+    for start, end in pairwise([0, *changes.tolist(), batch.num_rows]):
+        if start < end:
+            yield batch.slice(start, end - start)
+
+
 def align(documents: DataFrame, first_path: str, second_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Align a byte-level and a sentencepiece tokenizer over each text.
 
@@ -171,12 +179,7 @@ def align(documents: DataFrame, first_path: str, second_path: str, id_col: str =
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, second = _loaded(ByteTokens, first_path), _loaded(PieceTokens, second_path)
         for batch in batches:
-            chars = np.cumsum(pc.fill_null(pc.utf8_length(batch.column(1)), 0).to_numpy())
-            cuts = [0, *(np.flatnonzero(np.diff(chars // BATCH_CHARS)) + 1).tolist(), batch.num_rows]
-            for start, end in pairwise(cuts):
-                if start == end:
-                    continue
-                rows = batch.slice(start, end - start)
+            for rows in _slices(batch, pc.fill_null(pc.utf8_length(batch.column(1)), 0), BATCH_CHARS):
                 columns = aligned_batch([t or "" for t in rows.column(1).to_pylist()], first, second)
                 yield pa.RecordBatch.from_arrays([rows.column(0), *(x if isinstance(x, pa.Array) else pa.array(x) for x in columns.values())],
                                                  ["id", *columns])
@@ -191,8 +194,10 @@ def pair_counts(aligned: DataFrame) -> DataFrame:
     """How often each two tokens are linked: ``a, b, links`` and ``is_best``, whether no other ``a`` has more links with ``b``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = pa.table({"link": pc.list_flatten(batch.column(0))}).group_by("link").aggregate([([], "count_all")])
-            yield from counts.rename_columns(["link", "n"]).combine_chunks().to_batches()
+            for rows in _slices(batch, pc.list_value_length(batch.column(0)), BATCH_LINKS):
+                links = pa.table({"link": pc.list_flatten(rows.column(0))})
+                counts = links.group_by("link", use_threads=False).aggregate([([], "count_all")])
+                yield from counts.rename_columns(["link", "n"]).combine_chunks().to_batches()
 
     counts = aligned.select("links").mapInArrow(count, "link long, n long").groupBy("link").agg(F.sum("n").alias("links")).select(
         F.shiftright("link", 32).cast("int").alias("a"), F.col("link").bitwiseAND(0xFFFFFFFF).cast("int").alias("b"), "links")
@@ -208,13 +213,15 @@ def link_scores(aligned: DataFrame, counts: DataFrame) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch.column(len(others))
-            links = pa.table({"text": pc.list_parent_indices(lists), "link": pc.list_flatten(lists)})
-            found = links.join(shared.value, "link", join_type="inner").group_by("text").aggregate([("best", "sum"), ("links", "sum")])
-            sums = np.zeros((2, batch.num_rows), np.int64)
-            sums[:, found["text"].to_numpy()] = found["best_sum"].to_numpy(), found["links_sum"].to_numpy()
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pc.cast(pc.list_value_length(lists), pa.int64()), *map(pa.array, sums)],
-                                             schema.names)
+            for rows in _slices(batch, pc.list_value_length(batch.column(len(others))), BATCH_LINKS):
+                lists = rows.column(len(others))
+                links = pa.table({"text": pc.list_parent_indices(lists), "link": pc.list_flatten(lists)})
+                found = links.join(shared.value, "link", join_type="inner", use_threads=False).group_by("text", use_threads=False).aggregate(
+                    [("best", "sum"), ("links", "sum")])
+                sums = np.zeros((2, rows.num_rows), np.int64)
+                sums[:, found["text"].to_numpy()] = found["best_sum"].to_numpy(), found["links_sum"].to_numpy()
+                yield pa.RecordBatch.from_arrays([*rows.columns[:-1], pc.cast(pc.list_value_length(lists), pa.int64()), *map(pa.array, sums)],
+                                                 schema.names)
 
     schema = T.StructType([*others, *(T.StructField(name, T.LongType()) for name in ("n_links", "n_best", "count_sum"))])
     return aligned.select(*[f.name for f in others], "links").mapInArrow(score, schema)
