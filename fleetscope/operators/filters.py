@@ -74,12 +74,16 @@ def _set(v) -> bool:
     return v is not None and v != ""
 
 
+def record_text(df: DataFrame) -> Column:
+    """A record's compact JSON form in lower case."""
+    return F.lower(F.to_json(F.struct(*[F.col(c) for c in df.columns])))
+
+
 def search_records(df: DataFrame, q: str | None) -> DataFrame:
     """Rows whose compact JSON form (key names included, nulls omitted) contains ``q``, any case."""
     if not _set(q):
         return df
-    text = F.lower(F.to_json(F.struct(*[F.col(c) for c in df.columns])))
-    return df.where(text.contains(q.lower()))
+    return df.where(record_text(df).contains(q.lower()))
 
 
 def filter_applications(df: DataFrame, *, q: str | None = None, aid: str | None = None,
