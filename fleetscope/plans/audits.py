@@ -11,12 +11,14 @@ from fleetscope.functions.text import blank_to_null, missing, present
 from fleetscope.functions.timestamps import ISO_DATE_TIME, is_iso_date_time, parse_instant
 from fleetscope.operators import activity, networks, quantiles, references, watchlist
 from fleetscope.operators.joins import checked_broadcast
+from fleetscope.operators.search_index import SearchIndex
 from fleetscope.operators.software_ids import normalize_products
 from fleetscope.plans.posture import LATEST_SQL, latest
-from fleetscope.session import written
+from fleetscope.session import new_run_dir, written
 from fleetscope.sources.tables import read_table
 
 SEARCHED = ("hosts", "applications", "vulnerabilities", "assessments", "evaluation_logic")
+SEARCH_TERMS = ("CVE-2024-1", "finance")
 
 
 def search_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +26,16 @@ def search_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     return watchlist.search_watchlist(read_table(spark, data_dir, "watchlist"), {name: read_table(spark, data_dir, name) for name in SEARCHED})
 
 
+def search_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Findings with one CVE or host name anywhere in their record, by an index of the findings."""
+    index = SearchIndex.build(read_table(spark, data_dir, "vulnerabilities"), new_run_dir(spark, "search-index"))
+    found = None
+    for term in SEARCH_TERMS:
+        rows = index.search(term).select(F.lit(term).alias("term"), "_seq", "id")
+        found = rows if found is None else found.unionByName(rows)
+    return found
+
+
 def network_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hosts and current findings of each planned network, and of the hosts outside all of them."""
     plan = written(networks.read_networks(read_table(spark, data_dir, "networks")), "networks")

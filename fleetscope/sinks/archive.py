@@ -2,8 +2,8 @@
 
 ``zip_each`` turns files a writer has just produced into one-member
 ``name.zip`` archives.  The file list is metadata; the compression itself runs
-as a Spark job, one task per slice of files, each streaming bytes from the
-source into the archive.  A failure in any archive fails the job.
+as a Spark job, one task per file, each streaming bytes from the source into the
+archive.  A failure in any archive fails the job.
 """
 
 from __future__ import annotations
@@ -48,7 +48,7 @@ def _zip_task(batches: Iterator[pa.RecordBatch]):
         yield pa.RecordBatch.from_pydict({"path": paths, "archive": [_zip_one(p) for p in paths]})
 
 
-def zip_each(spark: SparkSession, files: list[str], result_dir: str, files_per_task: int = 64) -> DataFrame:
+def zip_each(spark: SparkSession, files: list[str], result_dir: str) -> DataFrame:
     """Zip each of ``files`` (written by the caller in this run) into its own archive, in parallel.
 
     The originals are removed once their archive is complete.  Returns
@@ -58,7 +58,7 @@ def zip_each(spark: SparkSession, files: list[str], result_dir: str, files_per_t
         return spark.createDataFrame([], "path STRING, archive STRING")
     session.ship_package(spark)
     listing = spark.createDataFrame([(f,) for f in files], "path STRING")
-    slices = max(1, (len(files) + files_per_task - 1) // files_per_task)
-    out = listing.repartition(slices).mapInArrow(_zip_task, "path STRING, archive STRING")
+    # By range, so that each of as many tasks as files gets one; dealt by hash, some would get several.
+    out = listing.repartitionByRange(len(files), "path").mapInArrow(_zip_task, "path STRING, archive STRING")
     out.write.parquet(result_dir)
     return spark.read.parquet(result_dir)

@@ -150,6 +150,12 @@ def open_input(path: str):
     return fs.open_input_stream(p, compression=None)
 
 
+def open_random(path: str):
+    """A file that can be read from any place, as archives need."""
+    fs, p = _split(path)
+    return fs.open_input_file(p)
+
+
 def concat(parts: Iterable[str], target: str) -> None:
     """Stream several files, in the given order, into one target file."""
     with open_output(target) as out:
