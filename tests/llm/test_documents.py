@@ -253,6 +253,40 @@ def test_a_mix_meets_its_targets(documents):
     assert mixing.mix(documents, weights).count() == sum(r.copies for r in found)
 
 
+def test_sources_and_languages_meet_their_targets_together(spark):
+    draw = random.Random(5)
+    table = [(i, prose(i, draw.randrange(1, 30)), draw.choice(["en", "en", "de", None]), draw.choice("aabc")) for i in range(3000)]
+    documents = spark.createDataFrame(table, "doc_id long, text string, lang string, source string")
+    sources, languages = {"a": 1.0, "b": 1.5, "c": 1.5}, {"en": 2.0, "de": 2.0, None: 1.0}
+    found = {r.doc_id: r for r in mixing.mix_report(
+        documents, spark.createDataFrame(list(sources.items()), "source string, weight double"),
+        others={"lang": spark.createDataFrame(list(languages.items()), "lang string, weight double")}).collect()}
+    words, taken = Counter(), Counter()
+    for i, text, lang, source in table:
+        words[source, lang] += len(text.split())
+        taken[source, lang] += found[i].taken
+    total = sum(words.values())
+    # The dual solved plainly, all unknowns at once: Newton steps with the whole curvature matrix.
+    cells, groups = list(words), [*sources, *languages]
+    member = np.array([[g == s for g in sources] + [g == l for g in languages] for s, l in cells], float)
+    size = np.array([words[c] for c in cells], float)
+    target = np.array([total * w / 4 for w in sources.values()] + [total * w / 5 for w in languages.values()])
+    dual = np.zeros(len(groups))
+    for _ in range(50):
+        given = size * np.exp(member @ dual)
+        dual += np.linalg.pinv(member.T @ (given[:, None] * member)) @ (target - member.T @ given)
+    assert np.abs(member.T @ given - target).max() < 1e-6 * total
+    assert np.abs([taken[c] for c in cells] - given).max() < 10
+    assert found[0].target == pytest.approx(total * sources[table[0][3]] / 4)
+
+
+def test_targets_that_contradict_each_other_end_the_steps(spark):
+    documents = spark.createDataFrame([(i, "a b c", "xy"[i % 2], "ab"[i % 2]) for i in range(100)], "doc_id long, text string, lang string, source string")
+    found = mixing.mix_report(documents, spark.createDataFrame([("a", 1.0), ("b", 3.0)], "source string, weight double"),
+                              others={"lang": spark.createDataFrame([("x", 3.0), ("y", 1.0)], "lang string, weight double")}).collect()
+    assert len(found) == 100 and all(r.taken <= 9 for r in found)
+
+
 def test_capped_targets_share_the_excess(spark):
     sources = spark.createDataFrame([("a", 10, 5.0), ("b", 100, 1.0), ("c", 100, 1.0)], "source string, source_size long, weight double")
     assert {r.source: r.target for r in mixing.capped_targets(sources).collect()} == {"a": 30, "b": 90, "c": 90}
