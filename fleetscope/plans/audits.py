@@ -18,7 +18,7 @@ from fleetscope.session import new_run_dir, written
 from fleetscope.sources.tables import read_table
 
 SEARCHED = ("hosts", "applications", "vulnerabilities", "assessments", "evaluation_logic")
-SEARCH_TERMS = ("CVE-2024-1", "finance")
+SEARCH_TERMS = ("CVE-2024-1", "chrome")
 
 
 def search_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +27,7 @@ def search_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Findings with one CVE or host name anywhere in their record, by an index of the findings."""
+    """Findings with one of the terms anywhere in their record, field names included, by an index of the findings."""
     index = SearchIndex.build(read_table(spark, data_dir, "vulnerabilities"), new_run_dir(spark, "search-index"))
     found = None
     for term in SEARCH_TERMS:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fleetscope import session
 from fleetscope.operators.filters import search_records
 from fleetscope.operators.search_index import SearchIndex
+from fleetscope.plans import audits
 from fleetscope.sources.tables import read_table
 from helpers import rows
 
@@ -34,3 +35,9 @@ def test_only_records_with_all_pieces_are_candidates(spark):
 def test_an_empty_table_has_an_index(spark):
     index = SearchIndex.build(spark.createDataFrame([], "_seq long, id string"), session.new_run_dir(spark, "search-index"))
     assert index.search("term").count() == index.search("a").count() == 0
+
+
+def test_terms_are_found_in_the_findings(spark, odd):
+    records, found = read_table(spark, odd, "vulnerabilities"), audits.search_findings(spark, odd)
+    for term in audits.SEARCH_TERMS:
+        assert rows(found.where(F.col("term") == term).select("_seq", "id")) == rows(search_records(records, term).select("_seq", "id"))
