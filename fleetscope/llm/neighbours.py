@@ -1,7 +1,8 @@
 """Nearest neighbours by a block matrix join.
 
 Vectors are scaled to length 1, rounded to 8-bit integers and packed into
-blocks. Each block of queries meets each block of candidates, and the product of
+blocks. Parts of the candidates and of the queries, each of bounded size, meet in a
+task. There each block of queries meets each block of candidates, and the product of
 their integer matrices gives all cosines of the tile, up to an error that the
 rounding residues bound. Only pairs that can still be among the nearest within
 that bound are computed again from the original vectors. Heaps merge the
@@ -25,6 +26,8 @@ from fleetscope.session import ship_package, written
 BLOCK = 4096
 #: Sums of 8-bit products up to this length are exact in single precision.
 _EXACT = 1024
+#: Bytes of vectors, about, that a task holds at once of the candidates and of the queries.
+GROUP_BYTES = 64 << 20
 
 
 def usable(vector: Column) -> Column:
@@ -101,6 +104,12 @@ def packed(vectors: DataFrame, id_col: str, vector_col: str, copies: int | None)
     return rows.mapInArrow(pack, "dims int, ids binary, vectors binary")
 
 
+def blocks_of(cell: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Ids and vectors of each packed block."""
+    for dims, ids, vectors in zip(*(cell.column(name) for name in ("dims", "ids", "vectors"))):
+        yield np.frombuffer(ids.as_buffer(), "<i8"), np.frombuffer(vectors.as_buffer(), "<f8").reshape(-1, dims.as_py())
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "vec_id",
             vector_col: str = "embedding") -> DataFrame:
     """The ``k`` vectors with the largest cosine to each query, nearest first.
@@ -113,37 +122,30 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "v
     """
     spark = vectors.sparkSession
     ship_package(spark)
-    candidates = written(packed(vectors, id_col, vector_col, k + 1), "vectors").withColumn(
-        "strip", F.monotonically_increasing_id())
-    asked = written(packed(queries, id_col, vector_col, None), "queries").withColumn(
-        "part", F.monotonically_increasing_id())
-    strips = max(1, min(candidates.count(), 4 * spark.sparkContext.defaultParallelism))
-    strip = F.pmod(F.xxhash64("strip"), F.lit(strips)).cast("int")
-    tiles = candidates.select("dims", "ids", "vectors", strip.alias("strip")).join(
-        asked.select("dims", "part", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"),
-                     F.explode(F.sequence(F.lit(0), F.lit(strips - 1))).alias("strip")), ["dims", "strip"])
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, heaps = None, {}
-
-        def found() -> pa.RecordBatch:
-            rows = sorted((query, -i, score) for query, heap in heaps.items() for score, i in heap)
-            return pa.RecordBatch.from_arrays(
-                [pa.array([r[n] for r in rows], kind) for n, kind in enumerate((pa.int64(), pa.int64(), pa.float64()))],
-                ["query_id", "id", "score"])
-
-        for batch in batches:
-            for row in batch.to_pylist():
-                if row["part"] != part:
-                    if heaps:
-                        yield found()
-                    part, heaps = row["part"], {}
-                query_ids, ids = (np.frombuffer(row[c], "<i8") for c in ("query_ids", "ids"))
-                asked, own = (np.frombuffer(row[c], "<f8").reshape(-1, row["dims"]) for c in ("queries", "vectors"))
+    candidates = written(packed(vectors, id_col, vector_col, k + 1), "vectors")
+    asked = written(packed(queries, id_col, vector_col, None), "queries")
+
+    def parts(blocks: DataFrame, least: int) -> int:
+        """How many parts of ``GROUP_BYTES`` the blocks make, ``least`` at least if there are as many blocks."""
+        count, size = blocks.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("vectors")), F.lit(0))).first()
+        return max(1, min(count, max(least, -(-size // GROUP_BYTES))))
+
+    def dealt(blocks: DataFrame, own: str, own_parts: int, other: str, other_parts: int) -> DataFrame:
+        """Each block in a part of its own side, once for every part of the other side."""
+        part = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(own_parts)).cast("int")
+        return blocks.withColumn(own, part).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_parts - 1))))
+
+    strips, rounds = parts(candidates, 4 * spark.sparkContext.defaultParallelism), parts(asked, 1)
+
+    def search(near: pa.Table, asking: pa.Table) -> pa.Table:
+        found = []
+        for query_ids, wanted in blocks_of(asking):
+            heaps = {}
+            for ids, own in blocks_of(near):
                 least = np.array([heaps[q][0][0] if len(heaps.get(q, ())) == k else -np.inf for q in query_ids.tolist()])
-                rows, near, scores = tile(query_ids, asked, ids, own, k, least)
+                rows, others, scores = tile(query_ids, wanted, ids, own, k, least)
                 # The heap's top is the worst: the smallest score, of equal ones the largest id.
-                for query, i, score in zip(query_ids[rows].tolist(), near.tolist(), scores.tolist()):
+                for query, i, score in zip(query_ids[rows].tolist(), others.tolist(), scores.tolist()):
                     heap, item = heaps.setdefault(query, []), (score, -i)
                     if item in heap:
                         continue
@@ -151,10 +153,14 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "v
                         heapq.heappush(heap, item)
                     elif item > heap[0]:
                         heapq.heapreplace(heap, item)
-        if heaps:
-            yield found()
-
-    merged = tiles.sortWithinPartitions("part").mapInArrow(search, "query_id long, id long, score double").distinct()
+            found += [(query, -i, score) for query, heap in heaps.items() for score, i in heap]
+        return pa.Table.from_arrays([pa.array([r[n] for r in found], kind) for n, kind in enumerate((pa.int64(), pa.int64(), pa.float64()))],
+                                    ["query_id", "id", "score"])
+
+    # Both sides of a cell are dealt by a shuffle; a join could choose to send all copies of the queries through the driver.
+    cell = ["dims", "strip", "round"]
+    merged = dealt(candidates, "strip", strips, "round", rounds).groupBy(*cell).cogroup(
+        dealt(asked, "round", rounds, "strip", strips).groupBy(*cell)).applyInArrow(search, "query_id long, id long, score double").distinct()
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return merged.withColumn("rank", rank).where(F.col("rank") <= k).select(
         "query_id", "rank", F.col("id").alias(id_col), "score")

@@ -53,6 +53,16 @@ def test_neighbours_equal_all_pairs(spark):
     assert neighbours.nearest(table.limit(0), table.limit(0)).collect() == []
 
 
+def test_neighbours_broadcast_no_queries(spark, monkeypatch):
+    rows = [(i, [1.0, i / 7]) for i in range(40)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(5)
+    whole = sorted(neighbours.nearest(table, table).collect())
+    monkeypatch.setattr(neighbours, "GROUP_BYTES", 200)  # several parts of queries
+    found = neighbours.nearest(table, table)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(found.collect()) == whole and len(whole) == 200
+
+
 def test_rules_and_reputations(spark):
     pages = [(1, "http://Www.Good.example/a?x#y"), (2, "https://bad.test/x"), (3, "https://sub.bad.test/keep/1"), (4, None),
              (5, "no scheme"), (6, "x://bad.test"), (7, "http://a.b.test#z"), (8, "http://127.0.0.1:80/x"), (8, "http://127.0.0.1:80/x")]
