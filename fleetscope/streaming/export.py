@@ -27,10 +27,12 @@ def enriched_findings(stream: DataFrame, feed: DataFrame) -> DataFrame:
 
 
 def start_stream_export(stream: DataFrame, feed: DataFrame, out_dir: str, checkpoint: str,
-                        available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+                        available_now: bool = True, processing_time: str | None = None,
+                        compression: str | None = None) -> StreamingQuery:
     """Start the incremental export; ``availableNow`` drains what has landed and stops."""
     writer = (enriched_findings(stream, feed).writeStream.format("json").option("path", out_dir)
-              .option("timestampFormat", render.TIMESTAMP_FORMAT).option("checkpointLocation", checkpoint))
+              .option("timestampFormat", render.TIMESTAMP_FORMAT).option("compression", compression or "none")
+              .option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:

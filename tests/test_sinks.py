@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 import os
 import xml.etree.ElementTree as ET
@@ -317,3 +318,29 @@ def test_failed_host_map_sends_applications_to_no_aid(spark, sf0001, tmp_path):
     landed_without_aid = inv.applications.where("aid IS NULL OR aid = ''").count()
     got = {r["host_key"]: r["records"] for r in files.collect()}
     assert got["_no_aid"] == landed_without_aid
+
+
+def test_compressed_exports_hold_the_same_text(spark, facts, tmp_path):
+    small = {k: v.limit(40).repartition(3).cache() for k, v in facts.items()}
+    plain, packed = str(tmp_path / "plain"), str(tmp_path / "packed")
+    for out, compression in ((plain, None), (packed, "gzip")):
+        flat.write_jsonl(small, f"{out}/jsonl", RUN, compression=compression)
+        flat.write_xml(small, f"{out}/xml", RUN, compression=compression)
+        document.write_inventory_json(small, None, f"{out}/document", RUN, compression=compression)
+        by_host.write_by_host(small, f"{out}/hosts", RUN, compression=compression).collect()
+        by_host.write_by_host(small, f"{out}/hosts-xml", RUN, "xml", compression=compression).collect()
+    files = [f for f in storage.list_files(packed) if not any(part.startswith(("_", ".")) for part in f[len(packed):].split("/")[2:-1])]
+    data = [f for f in files if not f.rsplit("/", 1)[1].startswith(("_", ".", "manifest"))]
+    assert data and all(f.endswith((".gz", ".parquet")) for f in data)
+    for name in small:
+        for kind in ("jsonl", "xml"):
+            texts = ["".join(sorted(storage.read_text(f) for f in document.document_files(f"{out}/{kind}/{name}.{kind}")))
+                     for out in (plain, packed)]
+            assert texts[0] == texts[1]
+    # Files in a row are one gzip file of the whole document.
+    whole = gzip.decompress(b"".join(storage.read_bytes(f) for f in document.document_files(f"{packed}/document")))
+    assert json.loads(whole) == json.loads(document.read_document_text(f"{plain}/document"))
+    for kind in ("hosts", "hosts-xml"):
+        own = {f[len(plain):]: storage.read_text(f) for f in storage.list_files(f"{plain}/{kind}") if "--" in f}
+        found = {f[len(packed):].removesuffix(".gz"): storage.read_text(f) for f in storage.list_files(f"{packed}/{kind}") if "--" in f}
+        assert own and found == own
