@@ -13,7 +13,7 @@ from fleetscope.operators import activity, networks, quantiles, references, watc
 from fleetscope.operators.joins import checked_broadcast
 from fleetscope.operators.search_index import SearchIndex
 from fleetscope.operators.software_ids import normalize_products
-from fleetscope.plans.posture import LATEST_SQL, latest
+from fleetscope.plans.posture import LATEST_ROWS, latest
 from fleetscope.session import new_run_dir, written
 from fleetscope.sources.tables import read_table
 
@@ -64,10 +64,10 @@ WITH t AS (SELECT seq, name, split_part(trim(cidr), '/', 1) AS a, split_part(tri
 n AS (SELECT len, ({_NUMBER.format("a")}) // (1::BIGINT << (32 - len)) * (1::BIGINT << (32 - len)) AS start, arg_min_null(name, seq) AS name
       FROM t GROUP BY ALL),
 h AS (SELECT id, nullif(aid, '') AS aid, CASE WHEN regexp_full_match(external_ip, '{_ADDRESS}') THEN external_ip END AS ip
-      FROM ({LATEST_SQL.format("hosts")})),
+      FROM ({LATEST_ROWS.format("hosts")})),
 p AS (SELECT h.id, h.aid, arg_max(n.start, n.len) AS start, max(n.len) AS len
       FROM h LEFT JOIN n ON ({_NUMBER.format("h.ip")}) BETWEEN n.start AND n.start + (1::BIGINT << (32 - n.len)) - 1 GROUP BY ALL),
-v AS (SELECT aid, upper(cve.severity) = 'CRITICAL' AS critical FROM ({LATEST_SQL.format("vulnerabilities")})
+v AS (SELECT aid, upper(cve.severity) = 'CRITICAL' AS critical FROM ({LATEST_ROWS.format("vulnerabilities")})
       WHERE lower(status) IN ('open', 'reopen') AND aid <> ''),
 s AS (SELECT start, len, count(*) AS findings, count(*) FILTER (critical) AS critical
       FROM (SELECT DISTINCT start, len, aid FROM p) JOIN v USING (aid) GROUP BY ALL),
@@ -159,7 +159,7 @@ def remediation_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 REMEDIATION_TIMES_SQL = f"""
 WITH l AS (SELECT coalesce(nullif(upper(cve.severity), ''), 'UNKNOWN') AS severity, created_timestamp AS a, updated_timestamp AS b
-           FROM ({LATEST_SQL.format("vulnerabilities")}) WHERE lower(status) = 'closed'),
+           FROM ({LATEST_ROWS.format("vulnerabilities")}) WHERE lower(status) = 'closed'),
 t AS (SELECT severity, try_cast(a AS TIMESTAMPTZ) AS a, try_cast(b AS TIMESTAMPTZ) AS b FROM l
       WHERE regexp_full_match(a, '{ISO_DATE_TIME[1:-2]}') AND regexp_full_match(b, '{ISO_DATE_TIME[1:-2]}')),
 d AS (SELECT severity, date_trunc('month', b AT TIME ZONE 'UTC')::DATE AS month, (epoch_us(b) - epoch_us(a)) / 86400000000 AS days

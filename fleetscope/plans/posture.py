@@ -43,10 +43,10 @@ def compliance_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
         "pass_rate", F.try_divide("passed", F.col("passed") + F.col("failed")))
 
 
-LATEST_SQL = "SELECT * FROM {} WHERE id <> '' QUALIFY row_number() OVER (PARTITION BY id ORDER BY _seq DESC) = 1"
+LATEST_ROWS = "SELECT * FROM {} WHERE id <> '' QUALIFY row_number() OVER (PARTITION BY id ORDER BY _seq DESC) = 1"
 
 COMPLIANCE_SCORECARD_SQL = f"""
-WITH l AS ({LATEST_SQL.format("assessments")}),
+WITH l AS ({LATEST_ROWS.format("assessments")}),
 m AS (SELECT id, aid, lower(finding.status) AS status, unnest(finding.rule.compliance_mappings) AS m FROM l),
 c AS (SELECT id, aid, status, m.framework AS framework, m.version AS version, unnest(m.controls) AS c FROM m),
 d AS (SELECT DISTINCT id, nullif(aid, '') AS aid, status, framework, version, c.control AS control FROM c
@@ -76,7 +76,7 @@ def remediation_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REMEDIATION_PLAN_SQL = f"""
-WITH l AS (SELECT * FROM ({LATEST_SQL.format("vulnerabilities")}) WHERE lower(status) IN ('open', 'reopen')),
+WITH l AS (SELECT * FROM ({LATEST_ROWS.format("vulnerabilities")}) WHERE lower(status) IN ('open', 'reopen')),
 a AS (SELECT id, aid, cve, unnest(apps) AS app FROM l),
 f AS (SELECT DISTINCT id, nullif(aid, '') AS aid, coalesce(upper(cve.severity) = 'CRITICAL', false) AS critical,
              app.remediation_info.recommended_id AS rid FROM a),
@@ -102,7 +102,7 @@ def notice_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 NOTICE_EXPOSURE_SQL = f"""
 WITH l AS (SELECT id, nullif(aid, '') AS aid, coalesce(nullif(vulnerability_id, ''), cve.id) AS cve
-           FROM ({LATEST_SQL.format("vulnerabilities")}) WHERE lower(status) IN ('open', 'reopen')),
+           FROM ({LATEST_ROWS.format("vulnerabilities")}) WHERE lower(status) IN ('open', 'reopen')),
 n AS (SELECT number, arg_max_null(severity, seq) AS severity, arg_max_null(title, seq) AS title
       FROM notice_feed WHERE number IS NOT NULL GROUP BY number),
 c AS (SELECT number, unnest(cves) AS cve FROM notice_feed),
