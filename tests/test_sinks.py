@@ -12,6 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetscope import storage
+from fleetscope.operators import notices
+from fleetscope.operators.joins import BROADCAST_ROWS_CONF
 from fleetscope.sinks import by_host, document, fanout, flat, render
 from fleetscope.sources.tables import read_table
 from helpers import rows
@@ -108,6 +110,31 @@ def test_by_host_layout(spark, facts, tmp_path):
     assert not [d for d in os.listdir(out) if d.startswith("_staging")]
 
 
+@pytest.mark.parametrize("fmt", ["jsonl", "xml"])
+@pytest.mark.parametrize("most", ["1000", "1"])
+def test_by_host_adds_notices_itself(spark, tmp_path, fmt, most):
+    feed = spark.createDataFrame([(1, "N1", "CAT I", "One", ["c1", "c2", "c1"]), (2, "N2", None, "T & <two>", ["c1"])],
+                                 "seq INT, number STRING, severity STRING, title STRING, cves ARRAY<STRING>")
+    found = spark.createDataFrame(
+        [(i, f"host{i % 3}", "c", "c9" if i == 4 else "c1" if i % 2 else None, (("c2" if i % 4 else None),)) for i in range(40)],
+        "_seq BIGINT, aid STRING, cid STRING, vulnerability_id STRING, cve STRUCT<id: STRING>")
+    checked = spark.createDataFrame(
+        [(i, f"host{i % 4}", "c", ((([["c2", "c1", "c2"], ["c1"], ["c9", "c8"], [], None][i % 5]),),)) for i in range(20)],
+        "_seq BIGINT, aid STRING, cid STRING, finding STRUCT<rule: STRUCT<cve_ids: ARRAY<STRING>>>")
+    index = notices.notice_index(feed)
+    complete = {"vulnerabilities": notices.decorate_vulnerability_notices(found, index).drop("lookup_key"),
+                "assessments": notices.decorate_assessment_notices(checked, index)}
+    by_host.write_by_host(complete, str(tmp_path / "before"), RUN, fmt)
+    spark.conf.set(BROADCAST_ROWS_CONF, most)
+    try:
+        by_host.write_by_host({"vulnerabilities": found, "assessments": checked}, str(tmp_path / "after"), RUN, fmt, notices=index)
+    finally:
+        spark.conf.unset(BROADCAST_ROWS_CONF)
+    before, after = ({p.relative_to(tmp_path / run): p.read_text() for p in (tmp_path / run).rglob(f"[!m]*--*.{fmt}")} for run in ("before", "after"))
+    assert len(before) == 7 and before == after
+    assert sum(text.count("CAT I") for text in after.values()) > 20
+
+
 def test_zip_by_host_and_unsafe_keys(spark, tmp_path):
     df = spark.createDataFrame([("1", "aaa", "c", 1), ("2", "../x/y", "c", 2), ("3", None, None, 3)],
                                "id STRING, aid STRING, cid STRING, _seq BIGINT")
