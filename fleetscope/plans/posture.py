@@ -16,6 +16,7 @@ from fleetscope.operators import enrich as E
 from fleetscope.operators import filters as Q
 from fleetscope.operators.joins import checked_broadcast
 from fleetscope.operators.notices import vulnerability_lookup_key
+from fleetscope.session import written
 from fleetscope.sources.notices import read_notice_xref
 from fleetscope.sources.tables import read_table
 
@@ -87,6 +88,21 @@ SELECT *, row_number() OVER (ORDER BY findings DESC, remediation_id) AS rank FRO
 """
 
 
+def hosts_of_notices(found: DataFrame, listed: DataFrame) -> DataFrame:
+    """``number, hosts``: the different ``aid`` of the findings, ``_cve, aid``, whose CVE a notice lists (``number, _cve``).
+
+    Many notices list the same CVE, so findings are not repeated for each of them. Each CVE's hosts
+    are bits, and a notice's hosts are the bits of its CVEs taken together.
+    """
+    known = found.where("aid IS NOT NULL")
+    hosts = written(known.select("aid").distinct().withColumn("_host", F.monotonically_increasing_id()), "numbered-hosts")
+    bits = known.join(hosts, "aid").select("_cve", F.bitmap_bucket_number("_host").alias("_bucket"), F.bitmap_bit_position("_host").alias("_bit"))
+    # Dealt out first, so that a CVE's bits are set in one place and not once in each task that has some of its findings.
+    per_cve = bits.repartition("_cve", "_bucket").groupBy("_cve", "_bucket").agg(F.bitmap_construct_agg("_bit").alias("_bits"))
+    per_notice = per_cve.join(checked_broadcast(listed), "_cve").groupBy("number", "_bucket").agg(F.bitmap_or_agg("_bits").alias("_bits"))
+    return per_notice.groupBy("number").agg(F.sum(F.bitmap_count("_bits")).alias("hosts"))
+
+
 def notice_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current findings and hosts that each advisory notice still affects, cleared notices included."""
     feed = read_table(spark, data_dir, "notice_feed")
@@ -94,9 +110,10 @@ def notice_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max_by(F.struct("severity", "title"), "seq").alias("_last")).select("number", "_last.*")
     listed = read_notice_xref(feed.where("number IS NOT NULL")).select("number", F.col("cve_id").alias("_cve")).distinct()
     found = latest(read_table(spark, data_dir, "vulnerabilities"), aid=blank_to_null(F.col("aid")), status=F.col("status"),
-                   _cve=vulnerability_lookup_key())
-    affected = found.where(is_open("status")).join(checked_broadcast(listed), "_cve").select("number", "id", "aid").distinct()
-    counts = affected.groupBy("number").agg(F.count_distinct("id").alias("findings"), F.count_distinct("aid").alias("hosts"))
+                   _cve=vulnerability_lookup_key()).where(is_open("status"))
+    found = written(found.join(checked_broadcast(listed.select("_cve").distinct()), "_cve", "left_semi").select("_cve", "aid"), "listed-findings")
+    findings = listed.join(found.groupBy("_cve").agg(F.count(F.lit(1)).alias("_n")), "_cve").groupBy("number").agg(F.sum("_n").alias("findings"))
+    counts = findings.join(hosts_of_notices(found, listed), "number", "left")
     return notices.join(counts, "number", "left").fillna(0, ["findings", "hosts"])
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.operators import summaries as A
 from fleetscope.operators import validate as V
-from fleetscope.plans import reports
+from fleetscope.plans import posture, reports
 from fleetscope.sources import pages as PG
 from fleetscope.sources.tables import read_table
 
@@ -118,3 +118,13 @@ def test_flagship_totals_are_consistent(spark, request, folder):
     df = lookups.host_notice_summary(spark, request.getfixturevalue(folder))
     assert df.where("hits <= 0").count() == 0
     assert df.select("host_key", "severity").distinct().count() == df.count()
+
+
+def test_hosts_of_notices_do_not_repeat_findings_per_notice(spark):
+    # 40 notices list the same CVEs; an agent with findings of several of them is one host.
+    found = [(f"c{i % 3}", None if i % 7 == 0 else f"a{i % 50}") for i in range(600)]
+    listed = [(f"n{n}", f"c{c}") for n in range(40) for c in range(n % 4)]
+    result = posture.hosts_of_notices(spark.createDataFrame(found, "_cve STRING, aid STRING"),
+                                      spark.createDataFrame(listed, "number STRING, _cve STRING"))
+    expected = {n: len({aid for cve, aid in found if aid and (n, cve) in listed}) for n, _ in listed}
+    assert {r["number"]: r["hosts"] for r in result.collect()} == expected
