@@ -32,6 +32,14 @@ def test_only_records_with_all_pieces_are_candidates(spark):
     assert one.columns == records.columns and len(one.inputFiles()) < len(index.records.inputFiles())
 
 
+def test_a_piece_that_many_records_have_is_one_row_of_marks(spark):
+    records = spark.range(3000).select(F.col("id").alias("_seq"), F.concat(F.lit("text "), "id").alias("id")).coalesce(1)
+    index = SearchIndex.build(records, session.new_run_dir(spark, "search-index"))
+    assert index.marks.groupBy("piece", "file").count().agg(F.max("count")).first()[0] == 1
+    assert index.candidates("text ").agg(F.sum(F.bit_count("marks"))).first()[0] == 3000
+    assert index.search("text 299").count() == 11
+
+
 def test_an_empty_table_has_an_index(spark):
     index = SearchIndex.build(spark.createDataFrame([], "_seq long, id string"), session.new_run_dir(spark, "search-index"))
     assert index.search("term").count() == index.search("a").count() == 0
