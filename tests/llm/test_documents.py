@@ -201,6 +201,16 @@ def test_all_lines_that_share_a_key_are_compared(spark, pairs):
     assert {frozenset((number[r.a], number[r.b])) for r in found} == {frozenset((2 * k, 2 * k + 1)) for k in range(pairs)}
 
 
+def test_only_lines_that_may_be_alike_are_paired(spark):
+    lines = [prose(k, 20 + 3 * k) + end for k in range(20) for end in ("", " end")]
+    texts = line_dedup.lines_of(spark.createDataFrame([("\n".join(lines),)], "text string"), "text").select("_hash", "_line")
+    number = {r["_hash"]: lines.index(r["_line"]) for r in texts.collect()}
+    keyed = texts.select(F.lit(1).cast("long").alias("_key"), "_hash")
+    none = spark.createDataFrame([], "node long, root long")
+    found = line_dedup.unjoined_pairs(keyed, none, texts, line_dedup.sketches(texts), 0.8).collect()
+    assert {frozenset((number[r.a], number[r.b])) for r in found} == {frozenset((2 * k, 2 * k + 1)) for k in range(20)}
+
+
 def test_every_language_is_learnt(spark):
     # 150 languages made up for this test, each of its own few syllables.
     chosen = random.Random(5)
